@@ -11,7 +11,7 @@ from epilake.operators import analytics as A
 from epilake.operators import datasets as D
 from epilake.operators import revisions as R
 from epilake.operators.relational import bounded_broadcast
-from epilake.plans.datasets import FIPS5_SQL
+from epilake.plans.datasets import ISO_DATE_SQL, LOAD_CASES_SQL, fips_sql
 from epilake.session import read_feed
 
 
@@ -169,10 +169,10 @@ def tests_increase_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
 CASES_LATEST_REVISION_SQL = f"""
 SELECT date, county, state, fips, cases, deaths, ingested_at FROM (
   SELECT TRY_CAST(CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN date END AS DATE) AS date,
-         county, state, {FIPS5_SQL.format(x='fips')} AS fips, cases, deaths, ingested_at,
+         county, state, {fips_sql('fips', 5)} AS fips, cases, deaths, ingested_at,
          row_number() OVER (
            PARTITION BY TRY_CAST(CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN date END AS DATE), state, county
-           ORDER BY ingested_at DESC, cases DESC, deaths DESC NULLS LAST, {FIPS5_SQL.format(x='fips')} DESC NULLS LAST) AS rn
+           ORDER BY ingested_at DESC, cases DESC, deaths DESC NULLS LAST, {fips_sql('fips', 5)} DESC NULLS LAST) AS rn
   FROM county_cases)
 WHERE rn = 1 AND date IS NOT NULL
 """
@@ -193,3 +193,174 @@ SELECT s.Code AS code, CAST(year(i.date) AS INTEGER) AS year, CAST(month(i.date)
 FROM inc i JOIN state_codes s ON i.state = s.State JOIN pop p ON i.state = p.State
 GROUP BY s.Code, year(i.date), month(i.date), p.population
 """
+
+_REV = f"({CASES_LATEST_REVISION_SQL})"
+
+# Reference SQL of the day-over-day changes per county.
+DAILY_INCREASE_SQL = f"""
+SELECT date, state, county, cases, deaths,
+  CASE WHEN cases IS NOT NULL THEN cases - coalesce(last_value(cases IGNORE NULLS) OVER w, 0) END AS new_cases,
+  CASE WHEN deaths IS NOT NULL THEN deaths - coalesce(last_value(deaths IGNORE NULLS) OVER w, 0) END AS new_deaths
+FROM {_REV}
+WINDOW w AS (PARTITION BY state, county ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+# Reference SQL of weekly county trends.
+COUNTY_TREND_SQL = f"""
+WITH inc AS ({DAILY_INCREASE_SQL}),
+f AS (SELECT state, county, min(fips) AS fips FROM {_REV} GROUP BY state, county)
+SELECT i.state, i.county, f.fips, CAST(date_trunc('week', i.date) AS DATE) AS week_start,
+       CAST(sum(i.new_cases) AS BIGINT) AS new_cases, CAST(sum(i.new_deaths) AS BIGINT) AS new_deaths
+FROM inc i JOIN f ON i.state = f.state AND i.county = f.county
+GROUP BY i.state, i.county, f.fips, date_trunc('week', i.date)
+"""
+
+# Reference SQL of weekly state trends from both facts.
+STATE_TREND_SQL = f"""
+WITH ct AS ({COUNTY_TREND_SQL}),
+cases AS (
+  SELECT s.Code AS code, ct.week_start, CAST(sum(ct.new_cases) AS BIGINT) AS new_cases,
+         CAST(sum(ct.new_deaths) AS BIGINT) AS new_deaths
+  FROM ct JOIN state_codes s ON ct.state = s.State GROUP BY s.Code, ct.week_start),
+t AS (
+  SELECT DISTINCT CASE WHEN regexp_matches(CAST(date AS VARCHAR), '^[0-9]{{8}}$')
+           THEN TRY_CAST(substr(CAST(date AS VARCHAR), 1, 4) || '-' || substr(CAST(date AS VARCHAR), 5, 2) || '-'
+                         || substr(CAST(date AS VARCHAR), 7, 2) AS DATE) END AS d,
+         state, totalTestResults, positive, death
+  FROM state_tests),
+ti AS (
+  SELECT state, d,
+    CASE WHEN totalTestResults IS NOT NULL THEN totalTestResults - coalesce(last_value(totalTestResults IGNORE NULLS) OVER w, 0) END AS nt,
+    CASE WHEN positive IS NOT NULL THEN positive - coalesce(last_value(positive IGNORE NULLS) OVER w, 0) END AS np,
+    CASE WHEN death IS NOT NULL THEN death - coalesce(last_value(death IGNORE NULLS) OVER w, 0) END AS nd
+  FROM t WHERE d IS NOT NULL
+  WINDOW w AS (PARTITION BY state ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+tests AS (
+  SELECT state AS code, CAST(date_trunc('week', d) AS DATE) AS week_start, CAST(sum(nt) AS BIGINT) AS new_tests,
+         CAST(sum(np) AS BIGINT) AS new_positives, CAST(sum(nd) AS BIGINT) AS new_test_deaths
+  FROM ti GROUP BY state, date_trunc('week', d))
+SELECT coalesce(c.code, t.code) AS code, coalesce(c.week_start, t.week_start) AS week_start,
+       c.new_cases, c.new_deaths, t.new_tests, t.new_positives, t.new_test_deaths
+FROM cases c FULL OUTER JOIN tests t ON c.code = t.code AND c.week_start = t.week_start
+"""
+
+_POP = f"(SELECT {fips_sql('Id2', 5)} AS fips, Population_Estimate_2018 AS population FROM county_population)"
+
+# Reference SQL of weekly county trends per 100,000 residents.
+PER_CAPITA_SQL = f"""
+SELECT ct.*, p.population,
+  CASE WHEN p.population <> 0 THEN ct.new_cases * 100000.0 / p.population END AS cases_per_100k,
+  CASE WHEN p.population <> 0 THEN ct.new_deaths * 100000.0 / p.population END AS deaths_per_100k
+FROM ({COUNTY_TREND_SQL}) ct LEFT JOIN {_POP} p ON ct.fips = p.fips
+"""
+
+# Reference SQL of total test results.
+TOTAL_TEST_RESULTS_SQL = """
+SELECT date, state, positive, negative, coalesce(positive + negative, positive, negative) AS total_test_results
+FROM state_tests
+"""
+
+# Reference SQL of falling cumulative totals.
+CUMULATIVE_DECREASE_REPORT_SQL = f"""
+SELECT state, county, date, previous_cases, cases, previous_cases - cases AS decrease FROM (
+  SELECT state, county, date, cases, lag(cases) OVER (PARTITION BY state, county ORDER BY date) AS previous_cases
+  FROM {_REV}) WHERE cases < previous_cases
+"""
+
+# Reference SQL of delivery delays by state and month.
+LATE_ARRIVALS_BY_STATE_SQL = f"""
+SELECT state, CAST(date_trunc('month', d) AS DATE) AS month_start, count(*) AS rows,
+       count(*) FILTER (WHERE delay > 2) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days
+FROM (SELECT state, {ISO_DATE_SQL.format(x='date')} AS d,
+             date_diff('day', {ISO_DATE_SQL.format(x='date')}, CAST(ingested_at AS DATE)) AS delay
+      FROM county_cases)
+WHERE d IS NOT NULL GROUP BY state, date_trunc('month', d)
+"""
+
+# Reference SQL of the seven-day average of new cases.
+COUNTY_ROLLING_AVERAGE_SQL = f"""
+SELECT date, state, county, new_cases,
+       avg(new_cases) OVER w AS avg7, CAST(count(new_cases) OVER w AS INTEGER) AS days7
+FROM ({DAILY_INCREASE_SQL})
+WINDOW w AS (PARTITION BY state, county ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+"""
+
+# Reference SQL of each county's latest rates.
+COUNTY_LATEST_PER_CAPITA_SQL = f"""
+SELECT r.state, r.county, r.fips, r.date, r.cases, r.deaths, p.population,
+  CASE WHEN p.population <> 0 THEN r.cases * 100000.0 / p.population END AS cases_per_100k,
+  CASE WHEN p.population <> 0 THEN r.deaths * 100000.0 / p.population END AS deaths_per_100k
+FROM (SELECT *, row_number() OVER (PARTITION BY state, county ORDER BY date DESC) AS rn FROM {_REV}) r
+LEFT JOIN {_POP} p ON r.fips = p.fips
+WHERE r.rn = 1
+"""
+
+# Reference SQL of the top five counties by latest case rate per state.
+TOP_COUNTIES_PER_STATE_SQL = f"""
+SELECT state, CAST(rank AS INTEGER) AS rank, county, fips, cases, population, cases_per_100k FROM (
+  SELECT *, row_number() OVER (PARTITION BY state ORDER BY cases_per_100k DESC, county ASC) AS rank
+  FROM ({COUNTY_LATEST_PER_CAPITA_SQL}) WHERE cases_per_100k IS NOT NULL)
+WHERE rank <= 5
+"""
+
+# Reference SQL of forecasts against reported deaths.
+FORECAST_VS_ACTUAL_SQL = f"""
+SELECT f.countyfips, f.predicted_date, f.predicted_deaths, r.deaths AS actual_deaths,
+       f.predicted_deaths - r.deaths AS error
+FROM (SELECT DISTINCT {fips_sql('countyfips', 5)} AS countyfips,
+             {ISO_DATE_SQL.format(x='predicted_date')} AS predicted_date, predicted_deaths
+      FROM county_forecasts) f
+LEFT JOIN {_REV} r ON r.fips = f.countyfips AND r.date = f.predicted_date
+WHERE f.countyfips IS NOT NULL AND f.predicted_date IS NOT NULL
+"""
+
+# Reference SQL of latest case rates by poverty band.
+POVERTY_BAND_CASE_RATES_SQL = f"""
+SELECT band, count(*) AS counties, CAST(sum(population) AS BIGINT) AS population, CAST(sum(cases) AS BIGINT) AS cases,
+       sum(cases) * 100000.0 / sum(population) AS cases_per_100k
+FROM (
+  SELECT l.population, l.cases,
+         CASE WHEN p.PCTPOVALL_2018 < 10 THEN 'low' WHEN p.PCTPOVALL_2018 < 20 THEN 'mid' ELSE 'high' END AS band
+  FROM ({COUNTY_LATEST_PER_CAPITA_SQL}) l
+  JOIN (SELECT *, {fips_sql('FIPStxt', 5)} AS fips5 FROM poverty_estimates) p ON l.fips = p.fips5
+  WHERE p.fips5 NOT LIKE '%000' AND l.population > 0)
+GROUP BY band
+"""
+
+# Reference SQL of the loaded cases with population and calendar columns.
+ENRICH_FACTS_SQL = f"""
+WITH c AS ({LOAD_CASES_SQL}),
+t AS (SELECT DISTINCT date AS d FROM c WHERE date IS NOT NULL)
+SELECT c.*, p.population AS pop_estimate_2018,
+       CAST(day(t.d) AS INTEGER) AS day, CAST(weekofyear(t.d) AS INTEGER) AS week,
+       CAST(month(t.d) AS INTEGER) AS month, CAST(year(t.d) AS INTEGER) AS year,
+       CAST(dayofweek(t.d) AS INTEGER) AS weekday
+FROM c LEFT JOIN {_POP} p ON c.fips = p.fips LEFT JOIN t ON c.date = t.d
+"""
+
+# Reference SQL of the tests feed's disagreeing increase columns.
+TESTS_INCREASE_AUDIT_SQL = """
+WITH t AS (
+  SELECT DISTINCT CASE WHEN regexp_matches(CAST(date AS VARCHAR), '^[0-9]{8}$')
+           THEN TRY_CAST(substr(CAST(date AS VARCHAR), 1, 4) || '-' || substr(CAST(date AS VARCHAR), 5, 2) || '-'
+                         || substr(CAST(date AS VARCHAR), 7, 2) AS DATE) END AS d,
+         state, positive, positiveIncrease, negative, negativeIncrease, death, deathIncrease,
+         hospitalizedCumulative, hospitalizedIncrease, totalTestResults, totalTestResultsIncrease
+  FROM state_tests),
+c AS (
+  SELECT state, d,
+    positive - coalesce(last_value(positive IGNORE NULLS) OVER w, 0) AS c_positive, positiveIncrease,
+    negative - coalesce(last_value(negative IGNORE NULLS) OVER w, 0) AS c_negative, negativeIncrease,
+    death - coalesce(last_value(death IGNORE NULLS) OVER w, 0) AS c_death, deathIncrease,
+    hospitalizedCumulative - coalesce(last_value(hospitalizedCumulative IGNORE NULLS) OVER w, 0) AS c_hosp, hospitalizedIncrease,
+    totalTestResults - coalesce(last_value(totalTestResults IGNORE NULLS) OVER w, 0) AS c_total, totalTestResultsIncrease
+  FROM t WHERE d IS NOT NULL
+  WINDOW w AS (PARTITION BY state ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT state, d AS date, measure, reported, computed FROM (
+  SELECT state, d, 'positive' AS measure, positiveIncrease AS reported, c_positive AS computed FROM c
+  UNION ALL SELECT state, d, 'negative', negativeIncrease, c_negative FROM c
+  UNION ALL SELECT state, d, 'death', deathIncrease, c_death FROM c
+  UNION ALL SELECT state, d, 'hospitalizedCumulative', hospitalizedIncrease, c_hosp FROM c
+  UNION ALL SELECT state, d, 'totalTestResults', totalTestResultsIncrease, c_total FROM c)
+WHERE reported IS NOT NULL AND computed IS NOT NULL AND reported <> computed
+"""

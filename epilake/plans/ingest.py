@@ -13,7 +13,7 @@ from epilake.operators import revisions as R
 from epilake.session import read_feed, work_dir
 from epilake.sinks.lake import merge_upsert, replace_table
 from epilake.plans.analyses import CASES_LATEST_REVISION_SQL
-from epilake.plans.datasets import FIPS5_SQL
+from epilake.plans.datasets import fips_sql
 
 
 def split_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
@@ -67,7 +67,7 @@ CASES_FEED_VALIDATION_SQL = f"""
 SELECT c.*, CASE
   WHEN TRY_CAST(CASE WHEN regexp_matches(c.date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN c.date END AS DATE) IS NULL THEN 'bad_date'
   WHEN NOT EXISTS (SELECT 1 FROM state_codes s WHERE s.State = c.state) THEN 'unknown_state'
-  WHEN c.fips IS NOT NULL AND {FIPS5_SQL.format(x='c.fips')} IS NULL THEN 'bad_fips'
+  WHEN c.fips IS NOT NULL AND {fips_sql('c.fips', 5)} IS NULL THEN 'bad_fips'
   WHEN coalesce(c.cases, 0) < 0 OR coalesce(c.deaths, 0) < 0 THEN 'negative_count'
 END AS reason
 FROM county_cases c
@@ -78,7 +78,7 @@ CASES_UPSERT_CORRECTIONS_SQL = f"""
 WITH target AS ({CASES_LATEST_REVISION_SQL}),
 source AS (
   SELECT TRY_CAST(CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN date END AS DATE) AS date,
-         county, state, {FIPS5_SQL.format(x='fips')} AS fips, cases, deaths, ingested_at
+         county, state, {fips_sql('fips', 5)} AS fips, cases, deaths, ingested_at
   FROM case_corrections)
 SELECT s.* FROM source s
 UNION ALL

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from epilake.functions import fips_string, parse_iso_date, year_of
 from epilake.operators import relational as Rel
-from epilake.plans.datasets import FIPS5_SQL
+from epilake.plans.datasets import fips_sql
 from epilake.session import read_feed
 
 # Feeds counted by the row-count job, in report order.
@@ -103,7 +103,7 @@ DROP_COLUMNS_SQL = (
     "SELECT countyfips, countyname, predicted_date, predicted_deaths, statename FROM county_forecasts"
 )
 DERIVE_COLUMNS_SQL = f"""
-SELECT date, county, state, {FIPS5_SQL.format(x='fips')} AS fips, cases, deaths, ingested_at,
+SELECT date, county, state, {fips_sql('fips', 5)} AS fips, cases, deaths, ingested_at,
        TRY_CAST(CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN date END AS DATE) AS date_ts,
        CAST(year(TRY_CAST(CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN date END AS DATE)) AS INTEGER) AS year
 FROM county_cases

@@ -19,7 +19,7 @@ from epilake.functions import (
     parse_us_timestamp,
 )
 from epilake.operators import datasets as D
-from epilake.plans.datasets import FIPS5_SQL, LOAD_CASES_SQL
+from epilake.plans.datasets import LOAD_CASES_SQL, US_DATE_SQL, US_TIMESTAMP_SQL, fips_sql
 from epilake.session import read_feed
 
 
@@ -101,7 +101,7 @@ FROM poll_answers
 
 # Reference SQL: distinct raw county codes of two feeds, normalised to five digits.
 FIPS_STRING_SQL = f"""
-SELECT raw, {FIPS5_SQL.format(x='raw')} AS fips5 FROM (
+SELECT raw, {fips_sql('raw', 5)} AS fips5 FROM (
   SELECT fips AS raw FROM county_cases UNION SELECT countyfips FROM county_forecasts)
 """
 
@@ -113,30 +113,16 @@ SELECT raw, CASE WHEN regexp_matches(CAST(raw AS VARCHAR), '^[0-9]{8}$')
 FROM (SELECT DISTINCT date AS raw FROM state_tests)
 """
 
-# Month/day/year text X rebuilt as yyyy-mm-dd text, when it has that shape.
-_US_DATE_ISO_SQL = (
-    "CASE WHEN regexp_matches({x}, '^([0-9]{{1,2}})/([0-9]{{1,2}})/([0-9]{{4}}|[0-9]{{2}}){tail}$') THEN "
-    "(CASE WHEN length(regexp_extract({x}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}})', 1)) = 2 "
-    "THEN '20' ELSE '' END) || regexp_extract({x}, '^[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}})', 1) "
-    "|| '-' || lpad(regexp_extract({x}, '^([0-9]{{1,2}})/', 1), 2, '0') "
-    "|| '-' || lpad(regexp_extract({x}, '^[0-9]{{1,2}}/([0-9]{{1,2}})/', 1), 2, '0') END"
-)
-
 # Reference SQL: distinct poll date texts parsed as dates.
 PARSE_US_DATE_SQL = f"""
-SELECT raw, TRY_CAST({_US_DATE_ISO_SQL.format(x='raw', tail='')} AS DATE) AS date FROM (
+SELECT raw, {US_DATE_SQL.format(x='raw')} AS date FROM (
   SELECT start_date AS raw FROM poll_answers UNION SELECT end_date FROM poll_answers
   UNION SELECT election_date FROM poll_answers)
 """
 
 # Reference SQL: distinct poll creation texts parsed as timestamps.
 PARSE_US_TIMESTAMP_SQL = f"""
-SELECT raw, CASE WHEN regexp_matches(raw, '^[0-9]{{1,2}}/[0-9]{{1,2}}/([0-9]{{4}}|[0-9]{{2}}) [0-9]{{1,2}}:[0-9]{{2}}$')
-  AND CAST(regexp_extract(raw, ' ([0-9]{{1,2}}):', 1) AS INTEGER) < 24
-  AND CAST(regexp_extract(raw, ':([0-9]{{2}})$', 1) AS INTEGER) < 60
-  THEN TRY_CAST(TRY_CAST({_US_DATE_ISO_SQL.format(x='raw', tail=' [0-9]{{1,2}}:[0-9]{{2}}')} AS DATE) AS TIMESTAMP)
-       + to_hours(CAST(regexp_extract(raw, ' ([0-9]{{1,2}}):', 1) AS INTEGER))
-       + to_minutes(CAST(regexp_extract(raw, ':([0-9]{{2}})$', 1) AS INTEGER)) END AS ts
+SELECT raw, {US_TIMESTAMP_SQL.format(x='raw')} AS ts
 FROM (SELECT DISTINCT created_at AS raw FROM poll_answers)
 """
 
