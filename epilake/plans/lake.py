@@ -169,3 +169,39 @@ def sync_lake(spark: SparkSession, feed_dir: str, root: str) -> DataFrame:
 def lake_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Load all eight feeds into a fresh lake root."""
     return sync_lake(spark, feed_dir, work_dir(spark, "lake-sync"))
+
+
+# Reference SQL of the lake refresh report: rows written per lake table.
+LAKE_REFRESH_SQL = """
+SELECT 'cases' AS table_name, CAST(count(*) AS BIGINT) AS rows
+FROM county_cases c JOIN state_codes s ON c.state = s.State
+UNION ALL SELECT 'tests', CAST(count(*) AS BIGINT) FROM state_tests
+UNION ALL SELECT 'populations', CAST(count(*) AS BIGINT) FROM county_population
+"""
+
+_FIPS5 = "CASE WHEN regexp_matches(regexp_replace(CAST({x} AS VARCHAR), '^\\s+|\\s+$', '', 'g'), '^[0-9]{{1,{w}}}(\\.0*)?$') THEN 1 END"
+_ISO = "TRY_CAST(CASE WHEN regexp_matches({x}, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN {x} END AS DATE)"
+_COMPACT = (
+    "CASE WHEN regexp_matches(CAST({x} AS VARCHAR), '^[0-9]{{8}}$') THEN TRY_CAST(substr(CAST({x} AS VARCHAR), 1, 4) "
+    "|| '-' || substr(CAST({x} AS VARCHAR), 5, 2) || '-' || substr(CAST({x} AS VARCHAR), 7, 2) AS DATE) END"
+)
+
+# Reference SQL of a first sync into an empty lake root: every table created
+# with the rows whose key columns are all present.
+LAKE_SYNC_SQL = f"""
+SELECT 'cases' AS dataset, 'created' AS action, CAST(count(*) AS BIGINT) AS rows
+FROM county_cases c JOIN state_codes s ON c.state = s.State
+WHERE {_ISO.format(x='c.date')} IS NOT NULL AND c.county IS NOT NULL
+UNION ALL SELECT 'tests', 'created', CAST(count(*) AS BIGINT) FROM state_tests
+  WHERE {_COMPACT.format(x='date')} IS NOT NULL AND {_FIPS5.format(x='fips', w=2)} IS NOT NULL
+UNION ALL SELECT 'predictions', 'created', CAST(count(*) AS BIGINT) FROM county_forecasts
+  WHERE {_FIPS5.format(x='countyfips', w=5)} IS NOT NULL AND {_ISO.format(x='predicted_date')} IS NOT NULL
+UNION ALL SELECT 'populations', 'created', CAST(count(*) AS BIGINT) FROM county_population
+  WHERE {_FIPS5.format(x='Id2', w=5)} IS NOT NULL
+UNION ALL SELECT 'poverty', 'created', CAST(count(*) AS BIGINT) FROM poverty_estimates
+  WHERE {_FIPS5.format(x='FIPStxt', w=5)} IS NOT NULL
+UNION ALL SELECT 'education', 'created', CAST(count(*) AS BIGINT) FROM education_levels
+  WHERE {_FIPS5.format(x='FIPS_Code', w=5)} IS NOT NULL
+UNION ALL SELECT 'polls', 'created', CAST(count(*) AS BIGINT) FROM poll_answers
+UNION ALL SELECT 'demographics', 'created', CAST(count(*) AS BIGINT) FROM county_demographics
+"""

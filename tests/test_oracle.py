@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from epilake.plans import analyses, datasets, ingest, relational, scalar
+from epilake.plans import analyses, datasets, ingest, lake, relational, scalar, warehouse
 from tests.compare import rows_equal
 from tests.conftest import duck
 
@@ -56,6 +56,11 @@ CASES = [
     ("poverty_band_case_rates", analyses.poverty_band_case_rates, analyses.POVERTY_BAND_CASE_RATES_SQL),
     ("enrich_facts", analyses.enrich_facts, analyses.ENRICH_FACTS_SQL),
     ("tests_increase_audit", analyses.tests_increase_audit, analyses.TESTS_INCREASE_AUDIT_SQL),
+    ("check_row_count", warehouse.check_row_count, warehouse.CHECK_ROW_COUNT_SQL),
+    ("check_year_range", warehouse.check_year_range, warehouse.CHECK_YEAR_RANGE_SQL),
+    ("warehouse_build", warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
+    ("lake_refresh", lake.lake_refresh, lake.LAKE_REFRESH_SQL),
+    ("lake_sync", lake.lake_sync, lake.LAKE_SYNC_SQL),
 ]
 
 
