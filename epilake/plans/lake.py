@@ -9,8 +9,10 @@ wholly old or wholly new.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,8 @@ from epilake.sinks.lake import (
 )
 from epilake.sources.lake import table_exists
 
+T = TypeVar("T")
+
 # Lake column -> warehouse column, in warehouse order, for each exported table.
 EXPORT_COLUMNS = {
     "cases": {c: c for c in ["date", "county", "state_full", "fips", "cases", "deaths", "code"]},
@@ -62,6 +66,18 @@ EXPORT_COLUMNS = {
 REFRESHED_TABLES = ["cases", "tests", "populations"]
 
 
+def run_concurrently(task: Callable[[str], T], names: list[str]) -> list[T]:
+    """Run one task per table from separate threads; results keep ``names``' order.
+
+    Each task submits its own Spark jobs, which the scheduler runs side by
+    side, so small tables do not leave the cluster idle while a large one
+    loads.  The first failure is raised once every task has finished.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+        futures = [pool.submit(task, name) for name in names]
+        return [f.result() for f in futures]
+
+
 def refresh_lake(
     spark: SparkSession,
     cases: DataFrame,
@@ -83,12 +99,15 @@ def refresh_lake(
         "tests": (D.load_tests(tests), write_overwrite),
         "populations": (D.load_populations(populations), write_overwrite_schema),
     }
-    counts = []
-    for name, (rows, write) in loads.items():
+
+    def refresh_one(name: str) -> tuple[str, int]:
+        rows, write = loads[name]
         path = f"{lake_root}/{name}"
         write(rows, path)
         export_parquet(spark, path, f"{export_root}/{name}", EXPORT_COLUMNS[name])
-        counts.append((name, spark.read.parquet(path).count()))
+        return name, spark.read.parquet(path).count()
+
+    counts = run_concurrently(refresh_one, list(loads))
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
@@ -128,25 +147,26 @@ def sync_feeds(feeds: Mapping[str, Callable[[], DataFrame]], root: str, spark: S
     ambiguous upsert fails that table only and leaves it unchanged.
     Returns dataset, action and rows written.
     """
-    report = []
-    for name, load in feeds.items():
+
+    def sync_one(name: str) -> tuple[str, str, int]:
         keys = SYNC_KEYS.get(name)
-        rows = load()
+        rows = feeds[name]()
         if keys:
             rows = rows.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
         path = f"{root}/{name}"
         if not table_exists(spark, path):
             write_if_absent(rows, path)
-            report.append((name, "created", spark.read.parquet(path).count()))
-        elif keys:
+            return name, "created", spark.read.parquet(path).count()
+        if keys:
             try:
                 merge_upsert(spark, path, rows, keys)
-                report.append((name, "upserted", rows.count()))
             except AmbiguousMerge:
-                report.append((name, "failed", 0))
-        else:
-            write_overwrite(rows, path)
-            report.append((name, "overwritten", spark.read.parquet(path).count()))
+                return name, "failed", 0
+            return name, "upserted", rows.count()
+        write_overwrite(rows, path)
+        return name, "overwritten", spark.read.parquet(path).count()
+
+    report = run_concurrently(sync_one, list(feeds))
     return spark.createDataFrame(report, "dataset string, action string, rows bigint")
 
 
