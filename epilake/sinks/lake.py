@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,23 +255,30 @@ def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
 def merged_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The upsert of ``source`` into ``target`` on ``keys``.
 
-    One full outer join on the keys: a matched target row takes all source
-    values (NULLs included, chosen by a presence marker, not by coalescing);
-    unmatched source rows are inserted and unmatched target rows kept.  NULL
-    keys never match, duplicate target rows are each updated, and duplicate
-    unmatched source rows are each inserted.
+    A matched target row takes all source values (NULLs included, chosen by
+    a presence marker, not by coalescing); unmatched source rows are
+    inserted and unmatched target rows kept.  NULL keys never match,
+    duplicate target rows are each updated, and duplicate unmatched source
+    rows are each inserted.  The source must hold at most one row per key
+    that the target holds (see :func:`ambiguous_keys`).
+
+    The plan is a left outer join of target to source plus a left anti join
+    of source to target, both of which adaptive execution can split when a
+    key is hot; target rows with a NULL key skip the join entirely, so they
+    never pile up in one task.
     """
-    t = target.select(*[F.col(f"`{c}`").alias(f"t__{c}") for c in target.columns], F.lit(True).alias("t__present"))
-    s = source.select(*[F.col(f"`{c}`").alias(f"s__{c}") for c in source.columns], F.lit(True).alias("s__present"))
-    cond = None
-    for k in keys:
-        eq = F.col(f"`t__{k}`") == F.col(f"`s__{k}`")
-        cond = eq if cond is None else cond & eq
-    joined = t.join(s, cond, "full")
+    any_null = reduce(or_, [F.col(f"`{k}`").isNull() for k in keys])
+    t = target.where(~any_null)
+    s = source.where(~any_null)
+    renamed = s.select(*[F.col(f"`{c}`").alias(f"s__{c}") for c in source.columns], F.lit(True).alias("s__present"))
+    cond = reduce(and_, [F.col(f"`{k}`") == F.col(f"`s__{k}`") for k in keys])
     from_source = F.col("s__present").isNotNull()
-    return joined.select(
-        *[F.when(from_source, F.col(f"`s__{c}`")).otherwise(F.col(f"`t__{c}`")).alias(c) for c in target.columns]
+    updated = t.join(renamed, cond, "left").select(
+        *[F.when(from_source, F.col(f"`s__{c}`")).otherwise(F.col(f"`{c}`")).alias(c) for c in target.columns]
     )
+    inserted = source.join(t.select(*keys), list(keys), "left_anti")
+    kept_null_keys = target.where(any_null)
+    return updated.unionByName(kept_null_keys).unionByName(inserted.select(*target.columns))
 
 
 def merge_upsert(
