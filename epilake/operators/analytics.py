@@ -96,6 +96,18 @@ def tests_weekly(tests: DataFrame) -> DataFrame:
     )
 
 
+def weekly_positivity(tests: DataFrame) -> DataFrame:
+    """Share of new tests that were positive, per state code and week.
+
+    From the tests feed's own totals (see :func:`tests_weekly`);
+    ``positivity`` is NULL when the week has no positive number of new
+    tests or no new positives.
+    """
+    weekly = tests_weekly(tests)
+    share = F.when(F.col("new_tests") > 0, F.col("new_positives").cast("double") / F.col("new_tests"))
+    return weekly.select("code", "week_start", "new_tests", "new_positives", share.alias("positivity"))
+
+
 def cases_weekly_by_code(trend: DataFrame, states: DataFrame) -> DataFrame:
     """County trends of listed states summed per state code and week."""
     lookup = states.select(_c(states, "State").alias("__state"), _c(states, "Code").alias("code"))
@@ -414,6 +426,7 @@ __all__ = [
     "rolling_average",
     "state_trend",
     "tests_weekly",
+    "weekly_positivity",
     "top_counties",
     "total_test_results",
 ]

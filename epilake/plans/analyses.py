@@ -160,12 +160,17 @@ def enrich_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
     return A.enrich_facts(cases, _populations(spark, feed_dir), time, level="county")
 
 
+def tests_weekly_positivity(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Weekly share of positive tests per state from the tests feed."""
+    return A.weekly_positivity(read_feed(spark, feed_dir, "state_tests"))
+
+
 def tests_increase_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     """State-days where the tests feed's increase columns disagree with its totals."""
     return R.tests_increase_audit(read_feed(spark, feed_dir, "state_tests"))
 
 
-# Reference SQL of the current revision per county-day of the cases feed.
+# SQL (DuckDB dialect) stating the rows of the current revision per county-day of the cases feed.
 CASES_LATEST_REVISION_SQL = f"""
 SELECT date, county, state, fips, cases, deaths, ingested_at FROM (
   SELECT TRY_CAST(CASE WHEN regexp_matches(date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN date END AS DATE) AS date,
@@ -177,7 +182,7 @@ SELECT date, county, state, fips, cases, deaths, ingested_at FROM (
 WHERE rn = 1 AND date IS NOT NULL
 """
 
-# Reference SQL of new cases per 100,000 residents by state and month.
+# SQL (DuckDB dialect) stating the rows of new cases per 100,000 residents by state and month.
 STATE_MONTHLY_CASES_PER_100K_SQL = f"""
 WITH rev AS ({CASES_LATEST_REVISION_SQL}),
 inc AS (
@@ -196,7 +201,7 @@ GROUP BY s.Code, year(i.date), month(i.date), p.population
 
 _REV = f"({CASES_LATEST_REVISION_SQL})"
 
-# Reference SQL of the day-over-day changes per county.
+# SQL (DuckDB dialect) stating the rows of the day-over-day changes per county.
 DAILY_INCREASE_SQL = f"""
 SELECT date, state, county, cases, deaths,
   CASE WHEN cases IS NOT NULL THEN cases - coalesce(last_value(cases IGNORE NULLS) OVER w, 0) END AS new_cases,
@@ -205,7 +210,7 @@ FROM {_REV}
 WINDOW w AS (PARTITION BY state, county ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 """
 
-# Reference SQL of weekly county trends.
+# SQL (DuckDB dialect) stating the rows of weekly county trends.
 COUNTY_TREND_SQL = f"""
 WITH inc AS ({DAILY_INCREASE_SQL}),
 f AS (SELECT state, county, min(fips) AS fips FROM {_REV} GROUP BY state, county)
@@ -215,7 +220,7 @@ FROM inc i JOIN f ON i.state = f.state AND i.county = f.county
 GROUP BY i.state, i.county, f.fips, date_trunc('week', i.date)
 """
 
-# Reference SQL of weekly state trends from both facts.
+# SQL (DuckDB dialect) stating the rows of weekly state trends from both facts.
 STATE_TREND_SQL = f"""
 WITH ct AS ({COUNTY_TREND_SQL}),
 cases AS (
@@ -246,7 +251,7 @@ FROM cases c FULL OUTER JOIN tests t ON c.code = t.code AND c.week_start = t.wee
 
 _POP = f"(SELECT {fips_sql('Id2', 5)} AS fips, Population_Estimate_2018 AS population FROM county_population)"
 
-# Reference SQL of weekly county trends per 100,000 residents.
+# SQL (DuckDB dialect) stating the rows of weekly county trends per 100,000 residents.
 PER_CAPITA_SQL = f"""
 SELECT ct.*, p.population,
   CASE WHEN p.population <> 0 THEN ct.new_cases * 100000.0 / p.population END AS cases_per_100k,
@@ -254,20 +259,20 @@ SELECT ct.*, p.population,
 FROM ({COUNTY_TREND_SQL}) ct LEFT JOIN {_POP} p ON ct.fips = p.fips
 """
 
-# Reference SQL of total test results.
+# SQL (DuckDB dialect) stating the rows of total test results.
 TOTAL_TEST_RESULTS_SQL = """
 SELECT date, state, positive, negative, coalesce(positive + negative, positive, negative) AS total_test_results
 FROM state_tests
 """
 
-# Reference SQL of falling cumulative totals.
+# SQL (DuckDB dialect) stating the rows of falling cumulative totals.
 CUMULATIVE_DECREASE_REPORT_SQL = f"""
 SELECT state, county, date, previous_cases, cases, previous_cases - cases AS decrease FROM (
   SELECT state, county, date, cases, lag(cases) OVER (PARTITION BY state, county ORDER BY date) AS previous_cases
   FROM {_REV}) WHERE cases < previous_cases
 """
 
-# Reference SQL of delivery delays by state and month.
+# SQL (DuckDB dialect) stating the rows of delivery delays by state and month.
 LATE_ARRIVALS_BY_STATE_SQL = f"""
 SELECT state, CAST(date_trunc('month', d) AS DATE) AS month_start, count(*) AS rows,
        count(*) FILTER (WHERE delay > 2) AS late_rows, CAST(max(delay) AS INTEGER) AS max_delay_days
@@ -277,7 +282,7 @@ FROM (SELECT state, {ISO_DATE_SQL.format(x='date')} AS d,
 WHERE d IS NOT NULL GROUP BY state, date_trunc('month', d)
 """
 
-# Reference SQL of the seven-day average of new cases.
+# SQL (DuckDB dialect) stating the rows of the seven-day average of new cases.
 COUNTY_ROLLING_AVERAGE_SQL = f"""
 SELECT date, state, county, new_cases,
        avg(new_cases) OVER w AS avg7, CAST(count(new_cases) OVER w AS INTEGER) AS days7
@@ -285,7 +290,7 @@ FROM ({DAILY_INCREASE_SQL})
 WINDOW w AS (PARTITION BY state, county ORDER BY date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
 """
 
-# Reference SQL of each county's latest rates.
+# SQL (DuckDB dialect) stating the rows of each county's latest rates.
 COUNTY_LATEST_PER_CAPITA_SQL = f"""
 SELECT r.state, r.county, r.fips, r.date, r.cases, r.deaths, p.population,
   CASE WHEN p.population <> 0 THEN r.cases * 100000.0 / p.population END AS cases_per_100k,
@@ -295,7 +300,7 @@ LEFT JOIN {_POP} p ON r.fips = p.fips
 WHERE r.rn = 1
 """
 
-# Reference SQL of the top five counties by latest case rate per state.
+# SQL (DuckDB dialect) stating the rows of the top five counties by latest case rate per state.
 TOP_COUNTIES_PER_STATE_SQL = f"""
 SELECT state, CAST(rank AS INTEGER) AS rank, county, fips, cases, population, cases_per_100k FROM (
   SELECT *, row_number() OVER (PARTITION BY state ORDER BY cases_per_100k DESC, county ASC) AS rank
@@ -303,7 +308,7 @@ SELECT state, CAST(rank AS INTEGER) AS rank, county, fips, cases, population, ca
 WHERE rank <= 5
 """
 
-# Reference SQL of forecasts against reported deaths.
+# SQL (DuckDB dialect) stating the rows of forecasts against reported deaths.
 FORECAST_VS_ACTUAL_SQL = f"""
 SELECT f.countyfips, f.predicted_date, f.predicted_deaths, r.deaths AS actual_deaths,
        f.predicted_deaths - r.deaths AS error
@@ -314,7 +319,7 @@ LEFT JOIN {_REV} r ON r.fips = f.countyfips AND r.date = f.predicted_date
 WHERE f.countyfips IS NOT NULL AND f.predicted_date IS NOT NULL
 """
 
-# Reference SQL of latest case rates by poverty band.
+# SQL (DuckDB dialect) stating the rows of latest case rates by poverty band.
 POVERTY_BAND_CASE_RATES_SQL = f"""
 SELECT band, count(*) AS counties, CAST(sum(population) AS BIGINT) AS population, CAST(sum(cases) AS BIGINT) AS cases,
        sum(cases) * 100000.0 / sum(population) AS cases_per_100k
@@ -327,7 +332,7 @@ FROM (
 GROUP BY band
 """
 
-# Reference SQL of the loaded cases with population and calendar columns.
+# SQL (DuckDB dialect) stating the rows of the loaded cases with population and calendar columns.
 ENRICH_FACTS_SQL = f"""
 WITH c AS ({LOAD_CASES_SQL}),
 t AS (SELECT DISTINCT date AS d FROM c WHERE date IS NOT NULL)
@@ -338,7 +343,7 @@ SELECT c.*, p.population AS pop_estimate_2018,
 FROM c LEFT JOIN {_POP} p ON c.fips = p.fips LEFT JOIN t ON c.date = t.d
 """
 
-# Reference SQL of the tests feed's disagreeing increase columns.
+# SQL (DuckDB dialect) stating the rows of the tests feed's disagreeing increase columns.
 TESTS_INCREASE_AUDIT_SQL = """
 WITH t AS (
   SELECT DISTINCT CASE WHEN regexp_matches(CAST(date AS VARCHAR), '^[0-9]{8}$')
@@ -364,3 +369,26 @@ SELECT state, d AS date, measure, reported, computed FROM (
   UNION ALL SELECT state, d, 'totalTestResults', totalTestResultsIncrease, c_total FROM c)
 WHERE reported IS NOT NULL AND computed IS NOT NULL AND reported <> computed
 """
+
+# SQL (DuckDB dialect) stating the rows of weekly test positivity per state.
+TESTS_WEEKLY_POSITIVITY_SQL = """
+WITH t AS (
+  SELECT DISTINCT CASE WHEN regexp_matches(CAST(date AS VARCHAR), '^[0-9]{8}$')
+           THEN TRY_CAST(substr(CAST(date AS VARCHAR), 1, 4) || '-' || substr(CAST(date AS VARCHAR), 5, 2) || '-'
+                         || substr(CAST(date AS VARCHAR), 7, 2) AS DATE) END AS d,
+         state, totalTestResults, positive, death
+  FROM state_tests),
+ti AS (
+  SELECT state, d,
+    CASE WHEN totalTestResults IS NOT NULL THEN totalTestResults - coalesce(last_value(totalTestResults IGNORE NULLS) OVER w, 0) END AS nt,
+    CASE WHEN positive IS NOT NULL THEN positive - coalesce(last_value(positive IGNORE NULLS) OVER w, 0) END AS np
+  FROM t WHERE d IS NOT NULL
+  WINDOW w AS (PARTITION BY state ORDER BY d ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
+wk AS (
+  SELECT state AS code, CAST(date_trunc('week', d) AS DATE) AS week_start,
+         CAST(sum(nt) AS BIGINT) AS new_tests, CAST(sum(np) AS BIGINT) AS new_positives
+  FROM ti GROUP BY state, date_trunc('week', d))
+SELECT code, week_start, new_tests, new_positives,
+       CASE WHEN new_tests > 0 THEN CAST(new_positives AS DOUBLE) / new_tests END AS positivity
+FROM wk
+"""

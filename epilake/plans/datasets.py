@@ -58,7 +58,7 @@ def time_dimension(spark: SparkSession, feed_dir: str) -> DataFrame:
     return D.time_dimension(load_cases(spark, feed_dir).select("date"))
 
 
-# Reference SQL of the state lookup load, over the raw feed tables.
+# SQL (DuckDB dialect) stating the rows of the state lookup load, over the raw feed tables.
 LOAD_STATES_SQL = "SELECT State AS state_full, Code AS code FROM state_codes"
 
 def fips_sql(x: str, width: int = 5) -> str:
@@ -97,7 +97,7 @@ US_TIMESTAMP_SQL = (
     "+ to_minutes(CAST(regexp_extract({x}, ':([0-9]{{2}})$', 1) AS INTEGER)) END"
 )
 
-# Reference SQL of the cases load: typed, coded and inner-joined to the lookup.
+# SQL (DuckDB dialect) stating the rows of the cases load: typed, coded and inner-joined to the lookup.
 LOAD_CASES_SQL = f"""
 SELECT {ISO_DATE_SQL.format(x='c.date')} AS date,
        c.county, c.state AS state_full, {fips_sql('c.fips', 5)} AS fips,
@@ -105,7 +105,7 @@ SELECT {ISO_DATE_SQL.format(x='c.date')} AS date,
 FROM county_cases c JOIN state_codes s ON c.state = s.State
 """
 
-# Reference SQL of the typed tests feed: compact date, two-digit code, update time dropped.
+# SQL (DuckDB dialect) stating the rows of the typed tests feed: compact date, two-digit code, update time dropped.
 LOAD_TESTS_SQL = f"""
 SELECT CASE WHEN regexp_matches(CAST(date AS VARCHAR), '^[0-9]{{8}}$')
          THEN TRY_CAST(substr(CAST(date AS VARCHAR), 1, 4) || '-' || substr(CAST(date AS VARCHAR), 5, 2) || '-'
@@ -117,25 +117,25 @@ SELECT CASE WHEN regexp_matches(CAST(date AS VARCHAR), '^[0-9]{{8}}$')
 FROM state_tests
 """
 
-# Reference SQL of the typed county death forecasts.
+# SQL (DuckDB dialect) stating the rows of the typed county death forecasts.
 LOAD_PREDICTIONS_SQL = f"""
 SELECT {fips_sql('countyfips', 5)} AS countyfips, countyname, {ISO_DATE_SQL.format(x='predicted_date')} AS predicted_date,
        predicted_deaths, severity_county_5_day, statename
 FROM county_forecasts
 """
 
-# Reference SQL of the populations load.
+# SQL (DuckDB dialect) stating the rows of the populations load.
 LOAD_POPULATIONS_SQL = f"""
 SELECT Id, Id2, County, State, Population_Estimate_2018 AS pop_estimate_2018, {fips_sql('Id2', 5)} AS fips
 FROM county_population
 """
 
-# Reference SQL of the poverty and education loads: all columns plus a five-digit code.
+# SQL (DuckDB dialect) stating the rows of the poverty and education loads: all columns plus a five-digit code.
 LOAD_POVERTY_SQL = f"SELECT *, {fips_sql('FIPStxt', 5)} AS fips FROM poverty_estimates"
 LOAD_EDUCATION_SQL = f"SELECT *, {fips_sql('FIPS_Code', 5)} AS fips FROM education_levels"
 LOAD_DEMOGRAPHICS_SQL = "SELECT * FROM county_demographics"
 
-# Reference SQL of the typed polls feed.
+# SQL (DuckDB dialect) stating the rows of the typed polls feed.
 LOAD_POLLS_SQL = f"""
 SELECT CAST(question_id AS VARCHAR) AS question_id, CAST(poll_id AS VARCHAR) AS poll_id, cycle, state,
        CAST(pollster_id AS VARCHAR) AS pollster_id, pollster, sponsor_ids, sponsors, display_name,
@@ -147,7 +147,7 @@ SELECT CAST(question_id AS VARCHAR) AS question_id, CAST(poll_id AS VARCHAR) AS
 FROM poll_answers
 """
 
-# Reference SQL of the date dimension built from the loaded cases.
+# SQL (DuckDB dialect) stating the rows of the date dimension built from the loaded cases.
 TIME_DIMENSION_SQL = f"""
 SELECT strftime(d, '%Y-%m-%d') AS date, d AS date_ts,
        CAST(day(d) AS INTEGER) AS day, CAST(weekofyear(d) AS INTEGER) AS week,

@@ -62,7 +62,7 @@ def cases_upsert_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
     return upsert_corrections(spark, path, read_feed(spark, feed_dir, "case_corrections"))
 
 
-# Reference SQL: each raw cases row with the first failing check, or NULL.
+# SQL (DuckDB dialect) stating the rows of: each raw cases row with the first failing check, or NULL.
 CASES_FEED_VALIDATION_SQL = f"""
 SELECT c.*, CASE
   WHEN TRY_CAST(CASE WHEN regexp_matches(c.date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$') THEN c.date END AS DATE) IS NULL THEN 'bad_date'
@@ -73,7 +73,7 @@ END AS reason
 FROM county_cases c
 """
 
-# Reference SQL: the current cases table after merging the corrections.
+# SQL (DuckDB dialect) stating the rows of: the current cases table after merging the corrections.
 CASES_UPSERT_CORRECTIONS_SQL = f"""
 WITH target AS ({CASES_LATEST_REVISION_SQL}),
 source AS (

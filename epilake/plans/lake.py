@@ -191,7 +191,7 @@ def lake_sync(spark: SparkSession, feed_dir: str) -> DataFrame:
     return sync_lake(spark, feed_dir, work_dir(spark, "lake-sync"))
 
 
-# Reference SQL of the lake refresh report: rows written per lake table.
+# SQL (DuckDB dialect) stating the rows of the lake refresh report: rows written per lake table.
 LAKE_REFRESH_SQL = """
 SELECT 'cases' AS table_name, CAST(count(*) AS BIGINT) AS rows
 FROM county_cases c JOIN state_codes s ON c.state = s.State
@@ -206,7 +206,7 @@ _COMPACT = (
     "|| '-' || substr(CAST({x} AS VARCHAR), 5, 2) || '-' || substr(CAST({x} AS VARCHAR), 7, 2) AS DATE) END"
 )
 
-# Reference SQL of a first sync into an empty lake root: every table created
+# SQL (DuckDB dialect) stating the rows of a first sync into an empty lake root: every table created
 # with the rows whose key columns are all present.
 LAKE_SYNC_SQL = f"""
 SELECT 'cases' AS dataset, 'created' AS action, CAST(count(*) AS BIGINT) AS rows

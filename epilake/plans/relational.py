@@ -94,7 +94,7 @@ def min_max_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return Rel.min_max(read_feed(spark, feed_dir, "state_tests"), ["date", "positive"])
 
 
-# Reference SQL of each job above, over the raw feed tables.
+# SQL (DuckDB dialect) stating the rows of each job above, over the raw feed tables.
 SELECT_COLUMNS_SQL = "SELECT Code AS code, State AS STATE FROM state_codes"
 RENAME_COLUMNS_SQL = (
     "SELECT Id, Id2, County, State, Population_Estimate_2018 AS pop_estimate_2018 FROM county_population"

@@ -92,20 +92,20 @@ def extract_weekday_job(spark: SparkSession, feed_dir: str) -> DataFrame:
     return _case_dates(spark, feed_dir).select("date", calendar_parts("date")["weekday"].alias("weekday"))
 
 
-# Reference SQL: poll identifiers as text.
+# SQL (DuckDB dialect) stating the rows of: poll identifiers as text.
 CAST_ID_STRING_SQL = """
 SELECT CAST(question_id AS VARCHAR) AS question_id, CAST(poll_id AS VARCHAR) AS poll_id,
        CAST(pollster_id AS VARCHAR) AS pollster_id
 FROM poll_answers
 """
 
-# Reference SQL: distinct raw county codes of two feeds, normalised to five digits.
+# SQL (DuckDB dialect) stating the rows of: distinct raw county codes of two feeds, normalised to five digits.
 FIPS_STRING_SQL = f"""
 SELECT raw, {fips_sql('raw', 5)} AS fips5 FROM (
   SELECT fips AS raw FROM county_cases UNION SELECT countyfips FROM county_forecasts)
 """
 
-# Reference SQL: distinct compact dates of the tests feed.
+# SQL (DuckDB dialect) stating the rows of: distinct compact dates of the tests feed.
 PARSE_COMPACT_DATE_SQL = """
 SELECT raw, CASE WHEN regexp_matches(CAST(raw AS VARCHAR), '^[0-9]{8}$')
   THEN TRY_CAST(substr(CAST(raw AS VARCHAR), 1, 4) || '-' || substr(CAST(raw AS VARCHAR), 5, 2) || '-'
@@ -113,20 +113,20 @@ SELECT raw, CASE WHEN regexp_matches(CAST(raw AS VARCHAR), '^[0-9]{8}$')
 FROM (SELECT DISTINCT date AS raw FROM state_tests)
 """
 
-# Reference SQL: distinct poll date texts parsed as dates.
+# SQL (DuckDB dialect) stating the rows of: distinct poll date texts parsed as dates.
 PARSE_US_DATE_SQL = f"""
 SELECT raw, {US_DATE_SQL.format(x='raw')} AS date FROM (
   SELECT start_date AS raw FROM poll_answers UNION SELECT end_date FROM poll_answers
   UNION SELECT election_date FROM poll_answers)
 """
 
-# Reference SQL: distinct poll creation texts parsed as timestamps.
+# SQL (DuckDB dialect) stating the rows of: distinct poll creation texts parsed as timestamps.
 PARSE_US_TIMESTAMP_SQL = f"""
 SELECT raw, {US_TIMESTAMP_SQL.format(x='raw')} AS ts
 FROM (SELECT DISTINCT created_at AS raw FROM poll_answers)
 """
 
-# Reference SQL: distinct case date texts parsed as ISO dates.
+# SQL (DuckDB dialect) stating the rows of: distinct case date texts parsed as ISO dates.
 PARSE_ISO_DATE_SQL = """
 SELECT raw, TRY_CAST(CASE WHEN regexp_matches(raw, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN raw END AS DATE) AS date
 FROM (SELECT DISTINCT date AS raw FROM county_cases)
@@ -134,14 +134,14 @@ FROM (SELECT DISTINCT date AS raw FROM county_cases)
 
 _CASE_DATES_SQL = f"(SELECT DISTINCT date FROM ({LOAD_CASES_SQL}) WHERE date IS NOT NULL)"
 
-# Reference SQL: calendar parts of the distinct case dates.
+# SQL (DuckDB dialect) stating the rows of: calendar parts of the distinct case dates.
 EXTRACT_DATE_PARTS_SQL = f"""
 SELECT date, CAST(day(date) AS INTEGER) AS day, CAST(month(date) AS INTEGER) AS month,
        CAST(year(date) AS INTEGER) AS year FROM {_CASE_DATES_SQL}
 """
 
-# Reference SQL: ISO week numbers of the distinct case dates.
+# SQL (DuckDB dialect) stating the rows of: ISO week numbers of the distinct case dates.
 EXTRACT_WEEK_SQL = f"SELECT date, CAST(weekofyear(date) AS INTEGER) AS week FROM {_CASE_DATES_SQL}"
 
-# Reference SQL: weekday numbers (Sunday = 0) of the distinct case dates.
+# SQL (DuckDB dialect) stating the rows of: weekday numbers (Sunday = 0) of the distinct case dates.
 EXTRACT_WEEKDAY_SQL = f"SELECT date, CAST(dayofweek(date) AS INTEGER) AS weekday FROM {_CASE_DATES_SQL}"

@@ -107,7 +107,7 @@ _CASE_DATES = (
     "THEN c.date END AS DATE) AS d FROM county_cases c JOIN state_codes s ON c.state = s.State)"
 )
 
-# Reference SQL of the row-count gate over the four loaded tables.
+# SQL (DuckDB dialect) stating the rows of the row-count gate over the four loaded tables.
 CHECK_ROW_COUNT_SQL = f"""
 SELECT table_name, rows, rows >= 2 AS passed FROM (
   SELECT 'covid_cases' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM {_LOADED_CASES}
@@ -116,14 +116,14 @@ SELECT table_name, rows, rows >= 2 AS passed FROM (
   UNION ALL SELECT 'time', CAST(count(*) AS BIGINT) FROM {_CASE_DATES} WHERE d IS NOT NULL)
 """
 
-# Reference SQL of the year-range gate over the date dimension.
+# SQL (DuckDB dialect) stating the rows of the year-range gate over the date dimension.
 CHECK_YEAR_RANGE_SQL = f"""
 SELECT CAST(min(year(d)) AS INTEGER) AS year_min, CAST(max(year(d)) AS INTEGER) AS year_max,
        coalesce(max(year(d)) <= 2022 AND min(year(d)) >= 2019, false) AS passed
 FROM {_CASE_DATES} WHERE d IS NOT NULL
 """
 
-# Reference SQL of the warehouse build's gate report.
+# SQL (DuckDB dialect) stating the rows of the warehouse build's gate report.
 WAREHOUSE_BUILD_SQL = f"""
 SELECT 'row_count' AS "check", table_name, rows AS value, passed FROM ({CHECK_ROW_COUNT_SQL})
 UNION ALL SELECT 'year_max', 'time', CAST(year_max AS BIGINT), passed FROM ({CHECK_YEAR_RANGE_SQL})

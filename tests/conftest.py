@@ -1,5 +1,5 @@
 """Shared fixtures: one local Spark session, feed folders and a DuckDB
-connection over the same feed files for reference SQL."""
+connection over the same feed files for expected-result SQL."""
 
 from __future__ import annotations
 

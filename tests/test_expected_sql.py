@@ -1,4 +1,4 @@
-"""Each job with reference SQL gives the same rows as that SQL on DuckDB."""
+"""Each job with expected-result SQL gives the same rows as that SQL on DuckDB."""
 
 from __future__ import annotations
 
@@ -56,6 +56,7 @@ CASES = [
     ("poverty_band_case_rates", analyses.poverty_band_case_rates, analyses.POVERTY_BAND_CASE_RATES_SQL),
     ("enrich_facts", analyses.enrich_facts, analyses.ENRICH_FACTS_SQL),
     ("tests_increase_audit", analyses.tests_increase_audit, analyses.TESTS_INCREASE_AUDIT_SQL),
+    ("tests_weekly_positivity", analyses.tests_weekly_positivity, analyses.TESTS_WEEKLY_POSITIVITY_SQL),
     ("check_row_count", warehouse.check_row_count, warehouse.CHECK_ROW_COUNT_SQL),
     ("check_year_range", warehouse.check_year_range, warehouse.CHECK_YEAR_RANGE_SQL),
     ("warehouse_build", warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
@@ -66,7 +67,7 @@ CASES = [
 
 @pytest.mark.parametrize("feed_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, feeds, odd_feeds, feed_set, name, job, sql):
+def test_matches_expected_sql(spark, feeds, odd_feeds, feed_set, name, job, sql):
     feed_dir = feeds if feed_set == "sf0.01" else odd_feeds
     got = job(spark, feed_dir).collect()
     want = duck(feed_dir).execute(sql).fetchall()
