@@ -67,8 +67,9 @@ def county_trend(increases: DataFrame, period: str = "week") -> DataFrame:
     with_fips = increases.withColumns(
         {"fips": F.min("fips").over(county), "week_start": start}
     )
-    return with_fips.groupBy("state", "county", "week_start").agg(
-        F.min("fips").alias("fips"),
+    # fips is constant within a county here, so grouping by it changes no
+    # group and keeps the aggregate a hash aggregate over fixed-width sums.
+    return with_fips.groupBy("state", "county", "fips", "week_start").agg(
         F.sum("new_cases").alias("new_cases"),
         F.sum("new_deaths").alias("new_deaths"),
     ).select("state", "county", "fips", "week_start", "new_cases", "new_deaths")
