@@ -58,7 +58,9 @@ def merge_newest(spark: SparkSession, batch: DataFrame, table_path: str, keys: S
     """Fold a batch into the month-partitioned table, rewriting touched months only.
 
     Returns the first days of the months the batch touched (gathered on the
-    Spark driver; a batch spans few months).
+    Spark driver; a batch spans few months).  The batch is used twice, so
+    callers persist it; a lost cached block is simply recomputed from the
+    batch's files.
     """
     batch = newest_per_key(batch, keys, columns)
     months = [r[0] for r in batch.select(F.trunc("date", "month")).distinct().collect()]
@@ -121,8 +123,11 @@ def ingest_cases_stream(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = D.load_cases(batch, states).where(F.col("date").isNotNull())
-        merge_newest(spark, typed, table_path, INGEST_KEYS, INGEST_COLUMNS)
+        typed = D.load_cases(batch, states).where(F.col("date").isNotNull()).persist()
+        try:
+            merge_newest(spark, typed, table_path, INGEST_KEYS, INGEST_COLUMNS)
+        finally:
+            typed.unpersist()
 
     query = _start(spark, source_glob, schema, checkpoint, handle, files_per_batch)
     query.awaitTermination()
@@ -161,8 +166,11 @@ def stream_state_totals(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = R.typed_cases(batch).where(F.col("date").isNotNull())
-        months = merge_newest(spark, typed, revisions_path, REVISION_KEYS, REVISION_COLUMNS)
+        typed = R.typed_cases(batch).where(F.col("date").isNotNull()).persist()
+        try:
+            months = merge_newest(spark, typed, revisions_path, REVISION_KEYS, REVISION_COLUMNS)
+        finally:
+            typed.unpersist()
         if months:
             current = read_table(spark, revisions_path, REVISION_COLUMNS, months)
             write_months(state_totals(current).select(*TOTALS_COLUMNS), totals_path)
