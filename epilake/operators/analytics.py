@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.functions import calendar_parts, month_start, parse_compact_date, parse_iso_date, week_start
+from epilake.functions import month_start, parse_compact_date, parse_iso_date, week_start
 from epilake.operators.relational import bounded_broadcast, resolve_column
 from epilake.operators.revisions import increase_over
 
@@ -318,10 +318,6 @@ def forecast_vs_actual(predictions: DataFrame, revisions: DataFrame) -> DataFram
     )
 
 
-# Poverty bands by the share of all people in poverty, in percent.
-POVERTY_BANDS = [("low", None, 10.0), ("mid", 10.0, 20.0), ("high", 20.0, None)]
-
-
 def poverty_band(pct: Column) -> Column:
     """'low' below 10, 'mid' from 10 to below 20, 'high' from 20."""
     return F.when(pct < 10, "low").when(pct < 20, "mid").when(pct >= 20, "high")
@@ -407,9 +403,7 @@ __all__ = [
     "LATE_AFTER_DAYS",
     "PERCENTILE_ACCURACY",
     "PER_100K",
-    "POVERTY_BANDS",
     "approx_distinct_counties",
-    "calendar_parts",
     "cases_weekly_by_code",
     "county_trend",
     "cumulative_decreases",
