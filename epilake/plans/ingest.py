@@ -11,15 +11,42 @@ from pyspark.sql import functions as F
 
 from epilake.operators import revisions as R
 from epilake.session import read_feed, work_dir
-from epilake.sinks.lake import merge_upsert, replace_table
+from epilake.sinks.lake import merge_upsert, recover, replace_table, staging_path, swap_in
+from epilake.sources import hadoop
 from epilake.plans.analyses import CASES_LATEST_REVISION_SQL
 from epilake.plans.datasets import fips_sql
 
 
+# Folder name Spark gives the partition of rows whose partition value is NULL.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
 def split_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write valid rows (without reason) to one table and the rest to another."""
-    replace_table(validated.where(F.col("reason").isNull()).drop("reason"), clean_path)
-    replace_table(validated.where(F.col("reason").isNotNull()), quarantine_path)
+    """Write valid rows to one table and the others, with reason, to another.
+
+    One pass: the rows are written once, partitioned by ``reason``, into a
+    staging folder.  The partition of valid rows (NULL reason) holds exactly
+    the original columns and becomes the clean table; the remaining
+    partitions form the quarantine, partitioned by reason.  Both are then
+    swapped in by renames.
+    """
+    spark = validated.sparkSession
+    for path in (clean_path, quarantine_path):
+        recover(spark, path)
+    staging = staging_path(quarantine_path)
+    validated.write.mode("errorifexists").partitionBy("reason").parquet(staging)
+    valid_part = f"{staging}/reason={NULL_PARTITION}"
+    if hadoop.exists(spark, valid_part):
+        clean_stage = staging_path(clean_path)
+        hadoop.rename(spark, valid_part, clean_stage)
+        swap_in(spark, clean_stage, clean_path)
+    else:
+        replace_table(validated.where(F.lit(False)).drop("reason"), clean_path)
+    if any(n.startswith("reason=") for n in hadoop.children(spark, staging)):
+        swap_in(spark, staging, quarantine_path)
+    else:
+        hadoop.delete_tree(spark, staging)
+        replace_table(validated.where(F.lit(False)), quarantine_path)
 
 
 def validate_cases_feed(spark: SparkSession, cases: DataFrame, states: DataFrame, root: str) -> DataFrame:
@@ -32,7 +59,7 @@ def validate_cases_feed(spark: SparkSession, cases: DataFrame, states: DataFrame
     split_validated(validated, f"{root}/clean", f"{root}/quarantine")
     clean = spark.read.parquet(f"{root}/clean").withColumn("reason", F.lit(None).cast("string"))
     quarantine = spark.read.parquet(f"{root}/quarantine")
-    return clean.unionByName(quarantine)
+    return clean.unionByName(quarantine.select(*clean.columns))
 
 
 def cases_feed_validation(spark: SparkSession, feed_dir: str) -> DataFrame:

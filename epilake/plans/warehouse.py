@@ -91,14 +91,30 @@ def _gate_tables(spark: SparkSession, feed_dir: str) -> dict[str, DataFrame]:
     }
 
 
+GATE_TABLE_ORDER = ["covid_cases", "covid_tests", "populations", "time"]
+
+
 def check_row_count(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Row-count gate over the four loaded tables (report only)."""
-    return Q.check_row_count(_gate_tables(spark, feed_dir))
+    """Row-count gate over the four loaded tables.
+
+    The report (four rows) is computed once and gathered on the Spark
+    driver; if a table failed, an error naming the first failing table in
+    table order follows the report.
+    """
+    report = Q.check_row_count(_gate_tables(spark, feed_dir))
+    rows = report.collect()
+    frozen = spark.createDataFrame([tuple(r) for r in rows], "table_name string, rows bigint, passed boolean")
+    Q.raise_on_row_count(frozen, GATE_TABLE_ORDER)
+    return frozen
 
 
 def check_year_range(spark: SparkSession, feed_dir: str) -> DataFrame:
-    """Year-range gate over the date dimension (report only)."""
-    return Q.check_year_range(_gate_tables(spark, feed_dir)["time"])
+    """Year-range gate over the date dimension; raises after the report if it failed."""
+    row = Q.check_year_range(_gate_tables(spark, feed_dir)["time"]).first()
+    frozen = spark.createDataFrame([tuple(row)], "year_min int, year_max int, passed boolean")
+    if not row["passed"]:
+        Q.raise_on_year_range(frozen)
+    return frozen
 
 
 _LOADED_CASES = "(SELECT * FROM county_cases c JOIN state_codes s ON c.state = s.State)"

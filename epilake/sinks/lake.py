@@ -65,6 +65,32 @@ def recover(spark: SparkSession, path: str) -> None:
         hadoop.rename(spark, asides[-1], path)
 
 
+def swap_in(spark: SparkSession, staged: str, path: str) -> None:
+    """Make the fully written folder ``staged`` the table at ``path``.
+
+    The old folder, if any, is renamed aside, the staged one renamed in,
+    and only then is the old one removed; a failure between the renames
+    puts the old folder back.
+    """
+    aside = None
+    if hadoop.exists(spark, path):
+        aside = _sibling(path, "previous")
+        hadoop.rename(spark, path, aside)
+    try:
+        hadoop.rename(spark, staged, path)
+    except Exception:
+        if aside is not None:
+            hadoop.rename(spark, aside, path)
+        raise
+    if aside is not None:
+        hadoop.delete_tree(spark, aside)
+
+
+def staging_path(path: str) -> str:
+    """A fresh hidden sibling of ``path`` to stage a new version in."""
+    return _sibling(path, "staging")
+
+
 def replace_table(
     df: DataFrame,
     path: str,
@@ -77,23 +103,12 @@ def replace_table(
     """
     spark = df.sparkSession
     recover(spark, path)
-    staging = _sibling(path, "staging")
+    staging = staging_path(path)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    aside = None
-    if hadoop.exists(spark, path):
-        aside = _sibling(path, "previous")
-        hadoop.rename(spark, path, aside)
-    try:
-        hadoop.rename(spark, staging, path)
-    except Exception:
-        if aside is not None:
-            hadoop.rename(spark, aside, path)
-        raise
-    if aside is not None:
-        hadoop.delete_tree(spark, aside)
+    swap_in(spark, staging, path)
 
 
 def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
@@ -338,6 +353,8 @@ __all__ = [
     "merged_schema",
     "recover",
     "replace_partitions",
+    "staging_path",
+    "swap_in",
     "replace_table",
     "write_if_absent",
     "write_merge_schema",

@@ -125,3 +125,30 @@ def test_insert_binds_by_name_and_copy_appends(spark, scratch_dir):
     W.copy_parquet(spark, f"{root}/export", database, "time")
     W.copy_parquet(spark, f"{root}/export", database, "time")
     assert spark.table(f"{database}.time").count() == 3
+
+
+def test_validation_split_holds_every_row_once(spark, scratch_dir):
+    from epilake.plans.ingest import validate_cases_feed
+
+    states = spark.createDataFrame([("Aldora", "Aldo.", "AL")], "State string, Abbrev string, Code string")
+    t = dt.datetime(2020, 3, 5)
+    # Made-up rows: two valid (one repeated) and one of each failure.
+    rows = [
+        ("2020-03-01", "A", "Aldora", "1001", 1, 0, t),
+        ("2020-03-01", "A", "Aldora", "1001", 1, 0, t),
+        ("2020-02-30", "A", "Aldora", "1001", 1, 0, t),
+        ("2020-03-01", "A", "Nowhere", "1001", 1, 0, t),
+        ("2020-03-01", "A", "Aldora", "1001.5", 1, 0, t),
+        ("2020-03-01", "A", "Aldora", None, -2, None, t),
+    ]
+    root = os.path.join(scratch_dir, "validation")
+    out = validate_cases_feed(spark, spark.createDataFrame(rows, CASES), states, root)
+    reasons = sorted((r["reason"] or "") for r in out.collect())
+    assert reasons == ["", "", "bad_date", "bad_fips", "negative_count", "unknown_state"]
+    assert spark.read.parquet(f"{root}/clean").columns == ["date", "county", "state", "fips", "cases", "deaths", "ingested_at"]
+    assert spark.read.parquet(f"{root}/clean").count() == 2
+    assert spark.read.parquet(f"{root}/quarantine").count() == 4
+    only_valid = validate_cases_feed(spark, spark.createDataFrame(rows[:1], CASES), states, root + "-valid")
+    assert only_valid.count() == 1 and spark.read.parquet(f"{root}-valid/quarantine").count() == 0
+    only_bad = validate_cases_feed(spark, spark.createDataFrame(rows[2:3], CASES), states, root + "-bad")
+    assert only_bad.count() == 1 and spark.read.parquet(f"{root}-bad/clean").count() == 0
