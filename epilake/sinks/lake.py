@@ -296,6 +296,15 @@ def merged_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return updated.unionByName(kept_null_keys).unionByName(inserted.select(*target.columns))
 
 
+def partition_column(spark: SparkSession, path: str) -> str | None:
+    """The column a table folder is partitioned by (one level), or None."""
+    names = [n for n in hadoop.children(spark, path) if not n.startswith((".", "_"))]
+    columns = {n.split("=", 1)[0] for n in names if "=" in n}
+    if len(columns) == 1 and all("=" in n for n in names):
+        return columns.pop()
+    return None
+
+
 def merge_upsert(
     spark: SparkSession,
     path: str,
@@ -307,16 +316,27 @@ def merge_upsert(
     ``keys`` defaults to all columns.  Several source rows matching one
     target row is an error raised before anything is written, leaving the
     table unchanged.  The merged table replaces the old one by a staged
-    swap.
+    swap.  When the table is partitioned by a key column, only the
+    partitions the source touches are read, merged and replaced.
     """
     recover(spark, path)
+    _recover_partitions(spark, path)
     target = spark.read.parquet(path)
     key_names = [(_find(target.schema, k) or _missing_key(k)).name for k in (keys or target.columns)]
     src = _align_source(source, target.schema)
+    part = partition_column(spark, path)
+    scoped = part is not None and part in key_names
+    if scoped:
+        touched = [r[0] for r in src.select(part).where(F.col(part).isNotNull()).distinct().collect()]
+        target = target.where(F.col(part).isin(touched))
     clash = ambiguous_keys(target, src, key_names).limit(1).collect()
     if clash:
         raise AmbiguousMerge(f"several source rows match the target row with key {clash[0].asDict()}")
-    replace_table(merged_rows(target, src, key_names), path)
+    merged = merged_rows(target, src, key_names)
+    if scoped:
+        replace_partitions(merged, path, part)
+    else:
+        replace_table(merged, path)
 
 
 def _missing_key(name: str):
@@ -351,6 +371,7 @@ __all__ = [
     "merge_upsert",
     "merged_rows",
     "merged_schema",
+    "partition_column",
     "recover",
     "replace_partitions",
     "staging_path",

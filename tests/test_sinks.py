@@ -122,3 +122,14 @@ def test_export_is_plain_parquet_in_order(spark, table):
     assert _rows(spark, table) == [(1, "a", 2.0)]
     with pytest.raises(ValueError):
         L.export_parquet(spark, table, table, ["a"])
+
+
+def test_upsert_on_a_partitioned_table_rewrites_touched_partitions(spark, table):
+    rows = [("2020-03", 1, "a"), ("2020-03", 2, "b"), ("2020-04", 1, "c")]
+    L.replace_table(spark.createDataFrame(rows, "month string, id int, value string"), table, partition_by=["month"])
+    untouched = sorted(os.listdir(os.path.join(table, "month=2020-04")))
+    source = spark.createDataFrame([("2020-03", 2, "B"), ("2020-05", 9, "z")], "month string, id int, value string")
+    L.merge_upsert(spark, table, source, ["month", "id"])
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select("month", "id", "value").collect())
+    assert got == [("2020-03", 1, "a"), ("2020-03", 2, "B"), ("2020-04", 1, "c"), ("2020-05", 9, "z")]
+    assert sorted(os.listdir(os.path.join(table, "month=2020-04"))) == untouched
