@@ -338,6 +338,58 @@ def poverty_band_rates(poverty: DataFrame, latest: DataFrame, per: int = PER_100
     ).withColumn("cases_per_100k", rate(F.col("cases"), F.col("population"), per))
 
 
+def education_band(share: Column) -> Column:
+    """'low' below 20 % of adults with a bachelor's degree or more, 'mid' from
+    20 to below 35, 'high' from 35."""
+    return F.when(share < 20, "low").when(share < 35, "mid").when(share >= 35, "high")
+
+
+def education_band_rates(education: DataFrame, latest: DataFrame, per: int = PER_100K) -> DataFrame:
+    """Latest case and death rates of counties grouped by adult education.
+
+    County rows of the education shares (codes not ending in ``000``) are
+    joined to each county's latest rates on the five-digit code; counties
+    with a positive population and a known share count.
+    """
+    counties = education.where(F.col("fips").isNotNull() & ~F.col("fips").endswith("000")).select(
+        F.col("fips").alias("__fips"),
+        education_band(_c(education, "Percent_bachelors_or_higher_2014_18")).alias("band"),
+    )
+    joined = latest.join(counties, F.col("fips") == F.col("__fips"), "inner").where(
+        (F.col("population") > 0) & F.col("band").isNotNull()
+    )
+    return joined.groupBy("band").agg(
+        F.count(F.lit(1)).alias("counties"),
+        F.sum("population").alias("population"),
+        F.sum("cases").alias("cases"),
+        F.sum("deaths").alias("deaths"),
+    ).withColumns(
+        {
+            "cases_per_100k": rate(F.col("cases"), F.col("population"), per),
+            "deaths_per_100k": rate(F.col("deaths"), F.col("population"), per),
+        }
+    )
+
+
+def poll_weekly_averages(polls: DataFrame) -> DataFrame:
+    """Average candidate share per state, week of poll end and party.
+
+    Repeated answers count once.  National polls (no state) form their own
+    group.  ``answers`` counts answers, ``polls`` distinct polls.  Both
+    aggregates combine map-side, so a pollster that publishes daily adds
+    rows to a group without gathering them in one task.
+    """
+    answers = polls.select(
+        "question_id", "candidate_id", "poll_id", "state", "end_date", "candidate_party", "pct"
+    ).dropDuplicates(["question_id", "candidate_id"])
+    dated = answers.where(F.col("end_date").isNotNull())
+    return dated.groupBy("state", week_start("end_date").alias("week_start"), "candidate_party").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.countDistinct("poll_id").alias("polls"),
+        F.avg("pct").alias("avg_pct"),
+    )
+
+
 def region_weekly(
     cases_by_code: DataFrame,
     regions: DataFrame,
@@ -408,11 +460,14 @@ __all__ = [
     "county_trend",
     "cumulative_decreases",
     "daily_increase",
+    "education_band",
+    "education_band_rates",
     "enrich_facts",
     "forecast_vs_actual",
     "late_arrivals",
     "latest_per_capita",
     "per_capita",
+    "poll_weekly_averages",
     "poverty_band",
     "poverty_band_rates",
     "rate",

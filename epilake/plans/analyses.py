@@ -11,7 +11,7 @@ from epilake.operators import analytics as A
 from epilake.operators import datasets as D
 from epilake.operators import revisions as R
 from epilake.operators.relational import bounded_broadcast
-from epilake.plans.datasets import ISO_DATE_SQL, LOAD_CASES_SQL, fips_sql
+from epilake.plans.datasets import ISO_DATE_SQL, LOAD_CASES_SQL, US_DATE_SQL, fips_sql
 from epilake.session import read_feed
 
 
@@ -153,6 +153,17 @@ def poverty_band_case_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
     return A.poverty_band_rates(poverty, _latest_per_capita(spark, feed_dir))
 
 
+def education_band_case_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Latest case and death rates of counties grouped by adult education."""
+    education = D.load_education(read_feed(spark, feed_dir, "education_levels"))
+    return A.education_band_rates(education, _latest_per_capita(spark, feed_dir))
+
+
+def poll_weekly_averages(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Average candidate share per state, week and party from the polls feed."""
+    return A.poll_weekly_averages(D.load_polls(read_feed(spark, feed_dir, "poll_answers")))
+
+
 def enrich_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every loaded cases row with county population and calendar columns."""
     cases = D.load_cases(read_feed(spark, feed_dir, "county_cases"), read_feed(spark, feed_dir, "state_codes"))
@@ -392,3 +403,33 @@ SELECT code, week_start, new_tests, new_positives,
        CASE WHEN new_tests > 0 THEN CAST(new_positives AS DOUBLE) / new_tests END AS positivity
 FROM wk
 """
+
+# SQL (DuckDB dialect) stating the rows of latest rates by education band.
+EDUCATION_BAND_CASE_RATES_SQL = f"""
+SELECT band, count(*) AS counties, CAST(sum(population) AS BIGINT) AS population,
+       CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths,
+       sum(cases) * 100000.0 / sum(population) AS cases_per_100k,
+       sum(deaths) * 100000.0 / sum(population) AS deaths_per_100k
+FROM (
+  SELECT l.population, l.cases, l.deaths,
+         CASE WHEN e.Percent_bachelors_or_higher_2014_18 < 20 THEN 'low'
+              WHEN e.Percent_bachelors_or_higher_2014_18 < 35 THEN 'mid'
+              WHEN e.Percent_bachelors_or_higher_2014_18 >= 35 THEN 'high' END AS band
+  FROM ({COUNTY_LATEST_PER_CAPITA_SQL}) l
+  JOIN (SELECT *, {fips_sql('FIPS_Code', 5)} AS fips5 FROM education_levels) e ON l.fips = e.fips5
+  WHERE e.fips5 NOT LIKE '%000' AND l.population > 0)
+WHERE band IS NOT NULL
+GROUP BY band
+"""
+
+# SQL (DuckDB dialect) stating the rows of weekly poll averages.
+POLL_WEEKLY_AVERAGES_SQL = f"""
+SELECT state, CAST(date_trunc('week', d) AS DATE) AS week_start, candidate_party,
+       count(*) AS answers, count(DISTINCT poll_id) AS polls, avg(pct) AS avg_pct
+FROM (
+  SELECT state, poll_id, candidate_party, pct, {US_DATE_SQL.format(x='end_date')} AS d,
+         row_number() OVER (PARTITION BY question_id, candidate_id ORDER BY poll_id) AS rn
+  FROM poll_answers)
+WHERE rn = 1 AND d IS NOT NULL
+GROUP BY state, date_trunc('week', d), candidate_party
+"""

@@ -57,6 +57,8 @@ CASES = [
     ("enrich_facts", analyses.enrich_facts, analyses.ENRICH_FACTS_SQL),
     ("tests_increase_audit", analyses.tests_increase_audit, analyses.TESTS_INCREASE_AUDIT_SQL),
     ("tests_weekly_positivity", analyses.tests_weekly_positivity, analyses.TESTS_WEEKLY_POSITIVITY_SQL),
+    ("education_band_case_rates", analyses.education_band_case_rates, analyses.EDUCATION_BAND_CASE_RATES_SQL),
+    ("poll_weekly_averages", analyses.poll_weekly_averages, analyses.POLL_WEEKLY_AVERAGES_SQL),
     ("check_row_count", warehouse.check_row_count, warehouse.CHECK_ROW_COUNT_SQL),
     ("check_year_range", warehouse.check_year_range, warehouse.CHECK_YEAR_RANGE_SQL),
     ("warehouse_build", warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
