@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.functions import month_start, parse_compact_date, parse_iso_date, week_start
+from epilake.functions import calendar_parts, month_start, parse_compact_date, parse_iso_date, week_start
 from epilake.operators.relational import bounded_broadcast, resolve_column
 from epilake.operators.revisions import increase_over
 
@@ -426,13 +426,18 @@ def region_weekly(
     )
 
 
-def enrich_facts(fact: DataFrame, populations: DataFrame, time: DataFrame, level: str = "county") -> DataFrame:
+def enrich_facts(
+    fact: DataFrame, populations: DataFrame, time: DataFrame | None, level: str = "county"
+) -> DataFrame:
     """Add population and calendar columns to every fact row, none dropped.
 
     ``level='county'`` matches five-digit ``fips``; ``level='state'`` sums
     county populations per two-digit state code first and matches the
     fact's two-digit ``fips``.  Calendar parts come from ``time`` on
-    ``date = date_ts``.
+    ``date = date_ts``.  When ``time`` is None the dimension is the one built
+    from these same facts (one row per distinct non-NULL date), and since
+    joining it gives exactly the parts of each row's own date, they are
+    computed in place instead: no second pass over the facts, no join.
     """
     if level == "county":
         pop = populations.select(F.col("fips").alias("__pfips"), "pop_estimate_2018")
@@ -443,11 +448,15 @@ def enrich_facts(fact: DataFrame, populations: DataFrame, time: DataFrame, level
     else:
         raise ValueError("level must be 'county' or 'state'")
     parts = ["day", "week", "month", "year", "weekday"]
-    cal = time.select(F.col("date_ts").alias("__date_ts"), *parts)
-    out = fact.join(pop, F.col("fips") == F.col("__pfips"), "left").join(
-        cal, F.col("date") == F.col("__date_ts"), "left"
-    )
-    return out.select(*[F.col(f"`{c}`") for c in fact.columns], "pop_estimate_2018", *parts)
+    out = fact.join(pop, F.col("fips") == F.col("__pfips"), "left")
+    if time is None:
+        derived = calendar_parts("date")
+        calendar = [derived[p].cast("int").alias(p) for p in parts]
+    else:
+        cal = time.select(F.col("date_ts").alias("__date_ts"), *parts)
+        out = out.join(cal, F.col("date") == F.col("__date_ts"), "left")
+        calendar = [F.col(p) for p in parts]
+    return out.select(*[F.col(f"`{c}`") for c in fact.columns], "pop_estimate_2018", *calendar)
 
 
 __all__ = [

@@ -167,8 +167,7 @@ def poll_weekly_averages(spark: SparkSession, feed_dir: str) -> DataFrame:
 def enrich_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every loaded cases row with county population and calendar columns."""
     cases = D.load_cases(read_feed(spark, feed_dir, "county_cases"), read_feed(spark, feed_dir, "state_codes"))
-    time = D.time_dimension(cases.select("date"))
-    return A.enrich_facts(cases, _populations(spark, feed_dir), time, level="county")
+    return A.enrich_facts(cases, _populations(spark, feed_dir), None, level="county")
 
 
 def tests_weekly_positivity(spark: SparkSession, feed_dir: str) -> DataFrame:

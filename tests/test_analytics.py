@@ -116,3 +116,16 @@ def test_percentiles_are_values_with_bounded_rank(spark):
         assert got in values
         rank = values.index(got) + 1
         assert abs(rank - math.ceil(q * n)) <= max(1, 0.01 * n)
+
+
+def test_enrich_with_and_without_a_time_table_agree(spark):
+    facts = spark.createDataFrame(
+        [(dt.date(2021, 1, 3), "01001"), (None, "01001"), (dt.date(2020, 2, 29), None)], "date date, fips string"
+    )
+    pops = spark.createDataFrame([("01001", 10)], "fips string, pop_estimate_2018 bigint")
+    from epilake.operators.datasets import time_dimension
+
+    joined = A.enrich_facts(facts, pops, time_dimension(facts), "county")
+    derived = A.enrich_facts(facts, pops, None, "county")
+    assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, derived.collect()), key=repr)
+    assert joined.schema == derived.schema

@@ -57,3 +57,25 @@ def test_no_python_udfs_anywhere(spark, feeds):
     for job in jobs:
         text = _formatted(job(spark, feeds))
         assert "EvalPython" not in text, job.__name__
+
+
+def test_windows_are_partitioned(spark, feeds):
+    jobs = [
+        analyses.daily_increase,
+        analyses.county_trend,
+        analyses.state_trend,
+        analyses.cumulative_decrease_report,
+        analyses.county_rolling_average,
+        analyses.top_counties_per_state,
+        analyses.tests_increase_audit,
+        analyses.tests_weekly_positivity,
+    ]
+    for job in jobs:
+        text = _formatted(job(spark, feeds))
+        assert "Window" in text, job.__name__
+        assert "SinglePartition" not in text, job.__name__
+
+
+def test_enrich_scans_the_facts_once(spark, feeds):
+    text = _formatted(analyses.enrich_facts(spark, feeds))
+    assert text.count("county_cases.parquet") == 1
