@@ -40,7 +40,7 @@ def typed_cases(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_revision(raw: DataFrame) -> DataFrame:
+def latest_revision(raw: DataFrame, only_dates: DataFrame | None = None) -> DataFrame:
     """One current row per (date, state, county) of the cases feed.
 
     The kept row has the latest ``ingested_at``; ties go to the greatest
@@ -49,8 +49,15 @@ def latest_revision(raw: DataFrame) -> DataFrame:
     ``max`` over a struct ordered by those fields, so Spark combines rows
     map-side before the shuffle and a county-day with many deliveries never
     has to be gathered in one place.
+
+    ``only_dates`` (a one-column frame of ``date``) restricts the result to
+    those days.  Because the date is part of the grouping key, the
+    restriction is applied to the raw rows, before any shuffle.
     """
     typed = typed_cases(raw).where(F.col("date").isNotNull())
+    if only_dates is not None:
+        days = only_dates.select(F.col(only_dates.columns[0]).alias("date")).where(F.col("date").isNotNull()).distinct()
+        typed = typed.join(bounded_broadcast(days), "date", "left_semi")
     best = F.max(F.struct("ingested_at", "cases", "deaths", "fips")).alias("best")
     return typed.groupBy(*REVISION_KEYS).agg(best).select(
         "date",

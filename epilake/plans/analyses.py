@@ -144,7 +144,10 @@ def approx_distinct_counties(spark: SparkSession, feed_dir: str) -> DataFrame:
 def forecast_vs_actual(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Each county death forecast against the deaths later reported."""
     predictions = D.load_predictions(read_feed(spark, feed_dir, "county_forecasts"))
-    return A.forecast_vs_actual(predictions, _revisions(spark, feed_dir))
+    revisions = R.latest_revision(
+        read_feed(spark, feed_dir, "county_cases"), only_dates=predictions.select("predicted_date")
+    )
+    return A.forecast_vs_actual(predictions, revisions)
 
 
 def poverty_band_case_rates(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -23,9 +23,10 @@ def read_feed(spark: SparkSession, feed_dir: str, name: str) -> DataFrame:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` for this session.
 
-    The SparkContext's own checkpoint folder wins, then the setting.  Only
-    when neither is set (a local test session) is a private local folder
-    made and registered as the checkpoint folder.
+    The SparkContext's own checkpoint folder wins, then the setting.  When
+    neither is set, a local-mode session (tests, a laptop) gets a private
+    local folder; any other session is an error, because executors on
+    other machines could not see a local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -35,6 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on storage shared by all executors")
     local = tempfile.mkdtemp(prefix="epilake-checkpoint-")
     sc.setCheckpointDir(local)
     return local

@@ -264,7 +264,9 @@ def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) ->
     for k in keys:
         non_null = non_null & F.col(f"`{k}`").isNotNull()
     repeated = source.where(non_null).groupBy(*keys).count().where(F.col("count") > 1).drop("count")
-    return repeated.join(target.select(*keys), list(keys), "left_semi")
+    # The target is the streamed side, so a small set of repeated keys is
+    # broadcast instead of shuffling the whole target.
+    return target.select(*keys).join(repeated, list(keys), "left_semi")
 
 
 def merged_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -277,10 +279,13 @@ def merged_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     rows are each inserted.  The source must hold at most one row per key
     that the target holds (see :func:`ambiguous_keys`).
 
-    The plan is a left outer join of target to source plus a left anti join
-    of source to target, both of which adaptive execution can split when a
-    key is hot; target rows with a NULL key skip the join entirely, so they
-    never pile up in one task.
+    The plan is a left outer join of target to source, which adaptive
+    execution can split when a key is hot or turn into a broadcast of a
+    small source; target rows with a NULL key skip the join entirely, so
+    they never pile up in one task.  Source rows to insert are found by
+    anti-joining the source against only those target keys the source
+    touches (a semi join with the target streamed), so a small delivery
+    never forces a shuffle of the whole target.
     """
     any_null = reduce(or_, [F.col(f"`{k}`").isNull() for k in keys])
     t = target.where(~any_null)
@@ -291,7 +296,8 @@ def merged_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     updated = t.join(renamed, cond, "left").select(
         *[F.when(from_source, F.col(f"`s__{c}`")).otherwise(F.col(f"`{c}`")).alias(c) for c in target.columns]
     )
-    inserted = source.join(t.select(*keys), list(keys), "left_anti")
+    touched = t.select(*keys).join(s.select(*keys).distinct(), list(keys), "left_semi").distinct()
+    inserted = source.join(touched, list(keys), "left_anti")
     kept_null_keys = target.where(any_null)
     return updated.unionByName(kept_null_keys).unionByName(inserted.select(*target.columns))
 
