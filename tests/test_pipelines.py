@@ -152,3 +152,21 @@ def test_validation_split_holds_every_row_once(spark, scratch_dir):
     assert only_valid.count() == 1 and spark.read.parquet(f"{root}-valid/quarantine").count() == 0
     only_bad = validate_cases_feed(spark, spark.createDataFrame(rows[2:3], CASES), states, root + "-bad")
     assert only_bad.count() == 1 and spark.read.parquet(f"{root}-bad/clean").count() == 0
+
+
+def test_refresh_twice_gives_the_same_tables(spark, feed_dir):
+    root = os.path.dirname(feed_dir)
+    args = [spark.read.parquet(f"{feed_dir}/{n}.parquet") for n in ("county_cases", "state_codes", "state_tests", "county_population")]
+
+    def snapshot():
+        return {
+            (kind, name): sorted((tuple(r) for r in spark.read.parquet(f"{root}/{kind}/{name}").collect()), key=repr)
+            for kind in ("lake", "export")
+            for name in ("cases", "tests", "populations")
+        }
+
+    first_report = sorted(tuple(r) for r in lake.refresh_lake(spark, *args, f"{root}/lake", f"{root}/export").collect())
+    first = snapshot()
+    second_report = sorted(tuple(r) for r in lake.refresh_lake(spark, *args, f"{root}/lake", f"{root}/export").collect())
+    assert first_report == second_report
+    assert snapshot() == first
