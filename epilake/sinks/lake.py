@@ -122,20 +122,13 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
     """
     spark = df.sparkSession
     _recover_partitions(spark, path)
-    staging = _sibling(path, "staging")
+    staging = staging_path(path)
     df.write.mode("errorifexists").partitionBy(column).parquet(staging)
     names = sorted(n for n in hadoop.children(spark, staging) if n.startswith(f"{column}="))
     if not hadoop.exists(spark, path):
         hadoop.mkdirs(spark, path)
     for name in names:
-        target = f"{path}/{name}"
-        aside = None
-        if hadoop.exists(spark, target):
-            aside = f"{path}/.{name}.previous-{uuid.uuid4().hex[:12]}"
-            hadoop.rename(spark, target, aside)
-        hadoop.rename(spark, f"{staging}/{name}", target)
-        if aside is not None:
-            hadoop.delete_tree(spark, aside)
+        swap_in(spark, f"{staging}/{name}", f"{path}/{name}")
     hadoop.delete_tree(spark, staging)
     return names
 
