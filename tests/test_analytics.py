@@ -129,3 +129,16 @@ def test_enrich_with_and_without_a_time_table_agree(spark):
     derived = A.enrich_facts(facts, pops, None, "county")
     assert sorted(map(tuple, joined.collect()), key=repr) == sorted(map(tuple, derived.collect()), key=repr)
     assert joined.schema == derived.schema
+
+
+def test_state_level_population_is_summed_from_counties_first(spark):
+    pops = spark.createDataFrame(
+        [("01001", "Aldora", 100), ("01003", "Aldora", 300), ("02001", "Kestrel", 50)],
+        "fips string, State string, pop_estimate_2018 bigint",
+    )
+    tests = spark.createDataFrame([(dt.date(2020, 3, 1), "01"), (dt.date(2020, 3, 2), "01"), (dt.date(2020, 3, 1), "09")], "date date, fips string")
+    enriched = A.enrich_facts(tests, pops, None, level="state").orderBy("date", "fips").collect()
+    assert [r["pop_estimate_2018"] for r in enriched] == [400, None, 400]
+    trend = spark.createDataFrame([("Aldora", 8), ("Kestrel", 1), ("Nowhere", 3)], "state string, new_cases bigint")
+    rates = {r["state"]: r["cases_per_100k"] for r in A.per_capita(trend, pops, level="state", measures={"new_cases": "cases_per_100k"}).collect()}
+    assert rates == {"Aldora": 2000.0, "Kestrel": 2000.0, "Nowhere": None}
