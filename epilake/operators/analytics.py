@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.functions import calendar_parts, month_start, parse_compact_date, parse_iso_date, week_start
+from epilake.functions import calendar_parts, fips_string, month_start, parse_compact_date, parse_iso_date, week_start
 from epilake.operators.relational import bounded_broadcast, resolve_column
 from epilake.operators.revisions import increase_over
 
@@ -371,6 +371,56 @@ def education_band_rates(education: DataFrame, latest: DataFrame, per: int = PER
     )
 
 
+# Census age groups 14 to 18 cover ages 65 and over; group 0 is all ages.
+OLDER_AGE_GROUPS = [14, 15, 16, 17, 18]
+ALL_AGES_GROUP = 0
+
+
+def older_share(demographics: DataFrame) -> DataFrame:
+    """Each county's share of residents aged 65 and over, latest estimate year.
+
+    Returns ``fips`` (state and county codes as five digits), ``year`` and
+    ``older_share`` in percent.  One grouped aggregate per county and year,
+    then a grouped ``max`` picks the latest year; both combine map-side.
+    """
+    fips = fips_string((_c(demographics, "STATE") * 1000 + _c(demographics, "COUNTY")).cast("bigint"), 5)
+    agegrp, pop = _c(demographics, "AGEGRP"), _c(demographics, "TOT_POP")
+    per_year = demographics.groupBy(fips.alias("fips"), _c(demographics, "YEAR").alias("year")).agg(
+        F.sum(F.when(agegrp.isin(OLDER_AGE_GROUPS), pop)).alias("older"),
+        F.sum(F.when(agegrp == ALL_AGES_GROUP, pop)).alias("total"),
+    )
+    latest = per_year.groupBy("fips").agg(F.max(F.struct("year", "older", "total")).alias("r"))
+    return latest.select(
+        "fips",
+        F.col("r.year").alias("year"),
+        F.when(F.col("r.total") > 0, F.col("r.older") * 100.0 / F.col("r.total")).alias("older_share"),
+    )
+
+
+def older_band(share: Column) -> Column:
+    """'young' below 15 % aged 65 and over, 'middle' from 15 to below 25, 'old' from 25."""
+    return F.when(share < 15, "young").when(share < 25, "middle").when(share >= 25, "old")
+
+
+def older_population_rates(demographics: DataFrame, latest: DataFrame, per: int = PER_100K) -> DataFrame:
+    """Latest case and death rates of counties grouped by their share of older residents."""
+    shares = older_share(demographics).select(F.col("fips").alias("__fips"), older_band(F.col("older_share")).alias("band"))
+    joined = latest.join(shares, F.col("fips") == F.col("__fips"), "inner").where(
+        (F.col("population") > 0) & F.col("band").isNotNull()
+    )
+    return joined.groupBy("band").agg(
+        F.count(F.lit(1)).alias("counties"),
+        F.sum("population").alias("population"),
+        F.sum("cases").alias("cases"),
+        F.sum("deaths").alias("deaths"),
+    ).withColumns(
+        {
+            "cases_per_100k": rate(F.col("cases"), F.col("population"), per),
+            "deaths_per_100k": rate(F.col("deaths"), F.col("population"), per),
+        }
+    )
+
+
 def poll_weekly_averages(polls: DataFrame) -> DataFrame:
     """Average candidate share per state, week of poll end and party.
 
@@ -476,6 +526,10 @@ __all__ = [
     "late_arrivals",
     "latest_per_capita",
     "per_capita",
+    "OLDER_AGE_GROUPS",
+    "older_band",
+    "older_population_rates",
+    "older_share",
     "poll_weekly_averages",
     "poverty_band",
     "poverty_band_rates",

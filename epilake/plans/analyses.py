@@ -162,6 +162,12 @@ def education_band_case_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
     return A.education_band_rates(education, _latest_per_capita(spark, feed_dir))
 
 
+def older_population_case_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Latest case and death rates of counties grouped by share of residents aged 65 and over."""
+    demographics = D.load_demographics(read_feed(spark, feed_dir, "county_demographics"))
+    return A.older_population_rates(demographics, _latest_per_capita(spark, feed_dir))
+
+
 def poll_weekly_averages(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Average candidate share per state, week and party from the polls feed."""
     return A.poll_weekly_averages(D.load_polls(read_feed(spark, feed_dir, "poll_answers")))
@@ -435,3 +441,25 @@ FROM (
 WHERE rn = 1 AND d IS NOT NULL
 GROUP BY state, date_trunc('week', d), candidate_party
 """
+
+# SQL (DuckDB dialect) stating the rows of latest rates by share of older residents.
+OLDER_POPULATION_CASE_RATES_SQL = f"""
+WITH per_year AS (
+  SELECT {fips_sql('STATE * 1000 + COUNTY', 5)} AS fips, YEAR AS year,
+         sum(CASE WHEN AGEGRP IN (14, 15, 16, 17, 18) THEN TOT_POP END) AS older,
+         sum(CASE WHEN AGEGRP = 0 THEN TOT_POP END) AS total
+  FROM county_demographics GROUP BY 1, 2),
+latest AS (
+  SELECT fips, CASE WHEN total > 0 THEN older * 100.0 / total END AS share
+  FROM (SELECT *, row_number() OVER (PARTITION BY fips ORDER BY year DESC) AS rn FROM per_year) WHERE rn = 1),
+banded AS (
+  SELECT fips, CASE WHEN share < 15 THEN 'young' WHEN share < 25 THEN 'middle' WHEN share >= 25 THEN 'old' END AS band
+  FROM latest)
+SELECT band, count(*) AS counties, CAST(sum(population) AS BIGINT) AS population,
+       CAST(sum(cases) AS BIGINT) AS cases, CAST(sum(deaths) AS BIGINT) AS deaths,
+       sum(cases) * 100000.0 / sum(population) AS cases_per_100k,
+       sum(deaths) * 100000.0 / sum(population) AS deaths_per_100k
+FROM ({COUNTY_LATEST_PER_CAPITA_SQL}) l JOIN banded b ON l.fips = b.fips
+WHERE l.population > 0 AND b.band IS NOT NULL
+GROUP BY band
+"""

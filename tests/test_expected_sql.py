@@ -59,6 +59,7 @@ CASES = [
     ("tests_weekly_positivity", analyses.tests_weekly_positivity, analyses.TESTS_WEEKLY_POSITIVITY_SQL),
     ("education_band_case_rates", analyses.education_band_case_rates, analyses.EDUCATION_BAND_CASE_RATES_SQL),
     ("poll_weekly_averages", analyses.poll_weekly_averages, analyses.POLL_WEEKLY_AVERAGES_SQL),
+    ("older_population_case_rates", analyses.older_population_case_rates, analyses.OLDER_POPULATION_CASE_RATES_SQL),
     ("check_row_count", warehouse.check_row_count, warehouse.CHECK_ROW_COUNT_SQL),
     ("check_year_range", warehouse.check_year_range, warehouse.CHECK_YEAR_RANGE_SQL),
     ("warehouse_build", warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
