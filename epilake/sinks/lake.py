@@ -322,20 +322,25 @@ def merge_upsert(
     _recover_partitions(spark, path)
     target = spark.read.parquet(path)
     key_names = [(_find(target.schema, k) or _missing_key(k)).name for k in (keys or target.columns)]
-    src = _align_source(source, target.schema)
-    part = partition_column(spark, path)
-    scoped = part is not None and part in key_names
-    if scoped:
-        touched = [r[0] for r in src.select(part).where(F.col(part).isNotNull()).distinct().collect()]
-        target = target.where(F.col(part).isin(touched))
-    clash = ambiguous_keys(target, src, key_names).limit(1).collect()
-    if clash:
-        raise AmbiguousMerge(f"several source rows match the target row with key {clash[0].asDict()}")
-    merged = merged_rows(target, src, key_names)
-    if scoped:
-        replace_partitions(merged, path, part)
-    else:
-        replace_table(merged, path)
+    # The source feeds the ambiguity check and three joins; keep it rather
+    # than recompute it each time (a lost block is recomputed from lineage).
+    src = _align_source(source, target.schema).persist()
+    try:
+        part = partition_column(spark, path)
+        scoped = part is not None and part in key_names
+        if scoped:
+            touched = [r[0] for r in src.select(part).where(F.col(part).isNotNull()).distinct().collect()]
+            target = target.where(F.col(part).isin(touched))
+        clash = ambiguous_keys(target, src, key_names).limit(1).collect()
+        if clash:
+            raise AmbiguousMerge(f"several source rows match the target row with key {clash[0].asDict()}")
+        merged = merged_rows(target, src, key_names)
+        if scoped:
+            replace_partitions(merged, path, part)
+        else:
+            replace_table(merged, path)
+    finally:
+        src.unpersist()
 
 
 def _missing_key(name: str):

@@ -81,3 +81,16 @@ def test_calendar_parts_examples(spark):
     parts = calendar_parts("d")
     rows = df.select(parts["week"], parts["year"], parts["weekday"], parts["day"], parts["month"]).collect()
     assert [tuple(r) for r in rows] == [(1, 2019, 1, 30, 12), (9, 2020, 6, 29, 2), (53, 2021, 0, 3, 1)]
+
+
+def test_time_dimension_one_row_per_distinct_date(spark):
+    from epilake.operators.datasets import time_dimension
+
+    dates = spark.createDataFrame(
+        [(dt.date(2020, 2, 29),), (dt.date(2020, 2, 29),), (None,), (dt.date(2019, 12, 30),)], "date date"
+    )
+    rows = sorted(tuple(r) for r in time_dimension(dates).collect())
+    assert rows == [
+        ("2019-12-30", dt.date(2019, 12, 30), 30, 1, 12, 2019, 1),
+        ("2020-02-29", dt.date(2020, 2, 29), 29, 9, 2, 2020, 6),
+    ]
