@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from epilake.operators import datasets as D
 from epilake.operators import quality as Q
-from epilake.plans.lake import REFRESHED_TABLES, refresh_lake
+from epilake.plans.lake import REFRESHED_TABLES, refresh_lake, run_concurrently
 from epilake.session import read_feed, work_dir
 from epilake.sinks import warehouse as W
 
@@ -35,8 +35,10 @@ def build_warehouse(spark: SparkSession, export_root: str, database: str) -> Dat
     """
     W.drop_tables(spark, database)
     W.create_tables(spark, database)
-    for lake_table in REFRESHED_TABLES:
+    def copy_one(lake_table: str) -> None:
         W.copy_parquet(spark, f"{export_root}/{lake_table}", database, LOADED_FROM_EXPORT[lake_table])
+
+    run_concurrently(copy_one, REFRESHED_TABLES)
     cases = spark.table(f"`{database}`.`covid_cases`")
     W.insert_select(D.time_dimension(cases.select("date")), database, "time", W.table_columns("time"))
     tables = {t: spark.table(f"`{database}`.`{t}`") for t in W.WAREHOUSE_TABLES}
