@@ -74,3 +74,29 @@ def test_state_totals_revise_late_days(spark, scratch_dir):
         ("Aldora", dt.date(2020, 4, 19)): (9, 1, 1),
         ("Isla Verdemar", dt.date(2020, 3, 1)): (4, 0, 1),
     }
+
+
+def test_ingest_survives_a_failure_after_a_write(spark, scratch_dir, monkeypatch):
+    root = os.path.join(scratch_dir, "crash")
+    _land(spark, f"{root}/landing", _batches())
+    real = C.write_months
+    calls = {"n": 0}
+
+    def write_then_fail(df, path):
+        real(df, path)
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("stopped after writing, before the batch was committed")
+
+    monkeypatch.setattr(C, "write_months", write_then_fail)
+    failed = False
+    try:
+        _ingest(spark, root, f"{root}/ckpt")
+    except Exception:
+        failed = True
+    assert failed and calls["n"] == 2
+    monkeypatch.setattr(C, "write_months", real)
+    resumed = _sorted(_ingest(spark, root, f"{root}/ckpt"))
+    clean_root = os.path.join(scratch_dir, "no-crash")
+    _land(spark, f"{clean_root}/landing", _batches())
+    assert resumed == _sorted(_ingest(spark, clean_root, f"{clean_root}/ckpt"))
