@@ -138,15 +138,28 @@ SYNC_KEYS: dict[str, list[str] | None] = {
 }
 
 
-def sync_feeds(feeds: Mapping[str, Callable[[], DataFrame]], root: str, spark: SparkSession) -> DataFrame:
+ON_EXISTS = ("auto", "skip", "overwrite", "upsert")
+
+
+def sync_feeds(
+    feeds: Mapping[str, Callable[[], DataFrame]],
+    root: str,
+    spark: SparkSession,
+    on_exists: str = "auto",
+) -> DataFrame:
     """Create, upsert or overwrite one lake table per dataset under ``root``.
 
     ``feeds`` maps a dataset name to a function giving its loaded rows.
-    Rows with a NULL key column are rejected.  A missing table is created;
-    an existing keyed table is upserted and an unkeyed one overwritten.  An
-    ambiguous upsert fails that table only and leaves it unchanged.
-    Returns dataset, action and rows written.
+    Rows with a NULL key column are rejected.  A missing table is created.
+    For an existing table ``on_exists`` decides: ``'auto'`` upserts keyed
+    tables and overwrites unkeyed ones, ``'skip'`` leaves it, ``'overwrite'``
+    replaces its rows keeping its schema, and ``'upsert'`` merges on the
+    dataset's keys (an unkeyed dataset is overwritten).  An ambiguous
+    upsert fails that table only and leaves it unchanged.  Returns dataset,
+    action and rows written.
     """
+    if on_exists not in ON_EXISTS:
+        raise ValueError(f"on_exists must be one of {ON_EXISTS}")
 
     def sync_one(name: str) -> tuple[str, str, int]:
         keys = SYNC_KEYS.get(name)
@@ -157,7 +170,9 @@ def sync_feeds(feeds: Mapping[str, Callable[[], DataFrame]], root: str, spark: S
         if not table_exists(spark, path):
             write_if_absent(rows, path)
             return name, "created", spark.read.parquet(path).count()
-        if keys:
+        if on_exists == "skip":
+            return name, "skipped", 0
+        if keys and on_exists in ("auto", "upsert"):
             try:
                 merge_upsert(spark, path, rows, keys)
             except AmbiguousMerge:
@@ -170,7 +185,7 @@ def sync_feeds(feeds: Mapping[str, Callable[[], DataFrame]], root: str, spark: S
     return spark.createDataFrame(report, "dataset string, action string, rows bigint")
 
 
-def sync_lake(spark: SparkSession, feed_dir: str, root: str) -> DataFrame:
+def sync_lake(spark: SparkSession, feed_dir: str, root: str, on_exists: str = "auto") -> DataFrame:
     """Load all eight feeds into the lake at ``root`` (see :func:`sync_feeds`)."""
     states = read_feed(spark, feed_dir, "state_codes")
     feeds = {
@@ -183,7 +198,7 @@ def sync_lake(spark: SparkSession, feed_dir: str, root: str) -> DataFrame:
         "polls": lambda: D.load_polls(read_feed(spark, feed_dir, "poll_answers")),
         "demographics": lambda: D.load_demographics(read_feed(spark, feed_dir, "county_demographics")),
     }
-    return sync_feeds(feeds, root, spark)
+    return sync_feeds(feeds, root, spark, on_exists)
 
 
 def lake_sync(spark: SparkSession, feed_dir: str) -> DataFrame:

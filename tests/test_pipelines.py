@@ -170,3 +170,14 @@ def test_refresh_twice_gives_the_same_tables(spark, feed_dir):
     second_report = sorted(tuple(r) for r in lake.refresh_lake(spark, *args, f"{root}/lake", f"{root}/export").collect())
     assert first_report == second_report
     assert snapshot() == first
+
+
+def test_sync_on_exists_modes(spark, feed_dir):
+    root = os.path.join(os.path.dirname(feed_dir), "lake-modes")
+    lake.sync_lake(spark, feed_dir, root)
+    skipped = {r["dataset"]: r["action"] for r in lake.sync_lake(spark, feed_dir, root, on_exists="skip").collect()}
+    assert set(skipped.values()) == {"skipped"}
+    overwritten = {r["dataset"]: r["action"] for r in lake.sync_lake(spark, feed_dir, root, on_exists="overwrite").collect()}
+    assert set(overwritten.values()) == {"overwritten"}
+    with pytest.raises(ValueError):
+        lake.sync_lake(spark, feed_dir, root, on_exists="append")
