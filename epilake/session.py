@@ -8,7 +8,6 @@ storage that every executor can reach.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -50,15 +49,3 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     name, so runs never collide and never clean up after one another.
     """
     return f"{checkpoint_root(spark)}/epilake-{purpose}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(uri: str) -> str | None:
-    """The local file-system path of a ``file:`` URI or bare path, else None."""
-    if uri.startswith("file:"):
-        rest = uri[len("file:"):]
-        while rest.startswith("//"):
-            rest = rest[1:]
-        return rest
-    if "://" in uri:
-        return None
-    return os.path.abspath(uri)
