@@ -141,16 +141,26 @@ SYNC_KEYS: dict[str, list[str] | None] = {
 ON_EXISTS = ("auto", "skip", "overwrite", "upsert")
 
 
+# A partitioning by a key column for the time-keyed datasets, so a later
+# upsert rewrites only the days its delivery touches.  Worth it when the
+# tables are large; small tables are faster to keep in one folder.
+DATE_PARTITIONS = {"cases": "date", "tests": "date", "predictions": "predicted_date"}
+
+
 def sync_feeds(
     feeds: Mapping[str, Callable[[], DataFrame]],
     root: str,
     spark: SparkSession,
     on_exists: str = "auto",
+    partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Create, upsert or overwrite one lake table per dataset under ``root``.
 
     ``feeds`` maps a dataset name to a function giving its loaded rows.
-    Rows with a NULL key column are rejected.  A missing table is created.
+    Rows with a NULL key column are rejected.  A missing table is created,
+    partitioned by the column ``partitions`` names for its dataset, if any
+    (for example :data:`DATE_PARTITIONS`); upserts into a table partitioned
+    by a key column rewrite only the partitions they touch.
     For an existing table ``on_exists`` decides: ``'auto'`` upserts keyed
     tables and overwrites unkeyed ones, ``'skip'`` leaves it, ``'overwrite'``
     replaces its rows keeping its schema, and ``'upsert'`` merges on the
@@ -168,7 +178,8 @@ def sync_feeds(
             rows = rows.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
         path = f"{root}/{name}"
         if not table_exists(spark, path):
-            write_if_absent(rows, path)
+            part = (partitions or {}).get(name)
+            write_if_absent(rows, path, partition_by=[part] if part else None)
             return name, "created", spark.read.parquet(path).count()
         if on_exists == "skip":
             return name, "skipped", 0
@@ -185,7 +196,13 @@ def sync_feeds(
     return spark.createDataFrame(report, "dataset string, action string, rows bigint")
 
 
-def sync_lake(spark: SparkSession, feed_dir: str, root: str, on_exists: str = "auto") -> DataFrame:
+def sync_lake(
+    spark: SparkSession,
+    feed_dir: str,
+    root: str,
+    on_exists: str = "auto",
+    partitions: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Load all eight feeds into the lake at ``root`` (see :func:`sync_feeds`)."""
     states = read_feed(spark, feed_dir, "state_codes")
     feeds = {
@@ -198,7 +215,7 @@ def sync_lake(spark: SparkSession, feed_dir: str, root: str, on_exists: str = "a
         "polls": lambda: D.load_polls(read_feed(spark, feed_dir, "poll_answers")),
         "demographics": lambda: D.load_demographics(read_feed(spark, feed_dir, "county_demographics")),
     }
-    return sync_feeds(feeds, root, spark, on_exists)
+    return sync_feeds(feeds, root, spark, on_exists, partitions)
 
 
 def lake_sync(spark: SparkSession, feed_dir: str) -> DataFrame:

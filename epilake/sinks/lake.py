@@ -104,9 +104,12 @@ def replace_table(
     spark = df.sparkSession
     recover(spark, path)
     staging = staging_path(path)
-    writer = df.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Rows of a partition go to few tasks, so few files per partition;
+        # adaptive execution splits a partition that is too large.
+        writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
+    else:
+        writer = df.write.mode("errorifexists")
     writer.parquet(staging)
     swap_in(spark, staging, path)
 
@@ -123,7 +126,7 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
     spark = df.sparkSession
     _recover_partitions(spark, path)
     staging = staging_path(path)
-    df.write.mode("errorifexists").partitionBy(column).parquet(staging)
+    df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(staging)
     names = sorted(n for n in hadoop.children(spark, staging) if n.startswith(f"{column}="))
     if not hadoop.exists(spark, path):
         hadoop.mkdirs(spark, path)
@@ -184,9 +187,11 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     """
     spark = df.sparkSession
     recover(spark, path)
+    part = None
     if table_exists(spark, path):
         df = align_to_schema(df, spark.read.parquet(path).schema)
-    replace_table(df, path)
+        part = partition_column(spark, path)
+    replace_table(df, path, partition_by=[part] if part else None)
 
 
 def write_overwrite_schema(df: DataFrame, path: str) -> None:
@@ -216,12 +221,14 @@ def write_merge_schema(df: DataFrame, path: str) -> None:
     """Replace the rows while extending the schema with incoming columns."""
     spark = df.sparkSession
     recover(spark, path)
+    part = None
     if table_exists(spark, path):
         df = align_to_schema(df, merged_schema(spark.read.parquet(path).schema, df.schema))
-    replace_table(df, path)
+        part = partition_column(spark, path)
+    replace_table(df, path, partition_by=[part] if part else None)
 
 
-def write_if_absent(df: DataFrame, path: str) -> bool:
+def write_if_absent(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> bool:
     """Create the table only if ``path`` holds none yet; True if written.
 
     A missing path or an empty folder counts as absent.
@@ -230,7 +237,7 @@ def write_if_absent(df: DataFrame, path: str) -> bool:
     recover(spark, path)
     if table_exists(spark, path):
         return False
-    replace_table(df, path)
+    replace_table(df, path, partition_by=partition_by)
     return True
 
 
@@ -330,7 +337,9 @@ def merge_upsert(
         scoped = part is not None and part in key_names
         if scoped:
             touched = [r[0] for r in src.select(part).where(F.col(part).isNotNull()).distinct().collect()]
-            target = target.where(F.col(part).isin(touched))
+            # The NULL partition is always rewritten whole, so NULL-keyed
+            # source rows are added to, not substituted for, its rows.
+            target = target.where(F.col(part).isin(touched) | F.col(part).isNull())
         clash = ambiguous_keys(target, src, key_names).limit(1).collect()
         if clash:
             raise AmbiguousMerge(f"several source rows match the target row with key {clash[0].asDict()}")

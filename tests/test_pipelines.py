@@ -181,3 +181,12 @@ def test_sync_on_exists_modes(spark, feed_dir):
     assert set(overwritten.values()) == {"overwritten"}
     with pytest.raises(ValueError):
         lake.sync_lake(spark, feed_dir, root, on_exists="append")
+
+
+def test_sync_into_date_partitioned_tables(spark, feed_dir):
+    root = os.path.join(os.path.dirname(feed_dir), "lake-parts")
+    first = {r["dataset"]: r["rows"] for r in lake.sync_lake(spark, feed_dir, root, partitions=lake.DATE_PARTITIONS).collect()}
+    assert sorted(n for n in os.listdir(f"{root}/cases") if n.startswith("date=")) == ["date=2020-03-01", "date=2020-03-02"]
+    second = {r["dataset"]: (r["action"], r["rows"]) for r in lake.sync_lake(spark, feed_dir, root, partitions=lake.DATE_PARTITIONS).collect()}
+    assert second["tests"] == ("upserted", first["tests"])
+    assert spark.read.parquet(f"{root}/tests").count() == first["tests"]
