@@ -46,12 +46,11 @@ PARTITION_COLUMN = "month"
 def write_months(df: DataFrame, table_path: str) -> None:
     """Replace the month partitions ``df`` covers.
 
-    Rows are shuffled by (month, date), so a busy month is written by
-    several tasks rather than one, and small batches still produce few
-    files once adaptive execution coalesces the shuffle.
+    The write rebalances rows by month: small batches produce few files,
+    and adaptive execution splits a busy month over several tasks.
     """
     by_month = df.withColumn(PARTITION_COLUMN, F.trunc("date", "month"))
-    replace_partitions(by_month.repartition(PARTITION_COLUMN, "date"), table_path, PARTITION_COLUMN)
+    replace_partitions(by_month, table_path, PARTITION_COLUMN)
 
 
 def merge_newest(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], columns: Sequence[str]) -> list:
