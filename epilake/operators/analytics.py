@@ -97,6 +97,29 @@ def tests_weekly(tests: DataFrame) -> DataFrame:
     )
 
 
+# Point-in-time measures of the tests feed (people in hospital on the day).
+CURRENT_LOAD_COLUMNS = ["hospitalizedCurrently", "inIcuCurrently", "onVentilatorCurrently"]
+
+
+def hospital_load_weekly(tests: DataFrame) -> DataFrame:
+    """Weekly hospital load per state code from the tests feed's current counts.
+
+    Exact repeats count once.  For each Monday-started week: the days
+    reported, the mean and peak of people in hospital, and the means of
+    people in intensive care and on ventilators (NULL days skipped).
+    """
+    cols = ["date", "state"] + CURRENT_LOAD_COLUMNS
+    base = tests.select(*[_c(tests, c).alias(c) for c in cols]).distinct()
+    dated = base.withColumn("date", parse_compact_date("date")).where(F.col("date").isNotNull())
+    return dated.groupBy(F.col("state").alias("code"), week_start("date").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("hospitalizedCurrently").alias("avg_hospitalized"),
+        F.max("hospitalizedCurrently").alias("peak_hospitalized"),
+        F.avg("inIcuCurrently").alias("avg_in_icu"),
+        F.avg("onVentilatorCurrently").alias("avg_on_ventilator"),
+    )
+
+
 def weekly_positivity(tests: DataFrame) -> DataFrame:
     """Share of new tests that were positive, per state code and week.
 
@@ -510,6 +533,7 @@ def enrich_facts(
 
 
 __all__ = [
+    "CURRENT_LOAD_COLUMNS",
     "HLL_LG_K",
     "LATE_AFTER_DAYS",
     "PERCENTILE_ACCURACY",
@@ -523,6 +547,7 @@ __all__ = [
     "education_band_rates",
     "enrich_facts",
     "forecast_vs_actual",
+    "hospital_load_weekly",
     "late_arrivals",
     "latest_per_capita",
     "per_capita",

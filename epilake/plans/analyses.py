@@ -184,6 +184,11 @@ def tests_weekly_positivity(spark: SparkSession, feed_dir: str) -> DataFrame:
     return A.weekly_positivity(read_feed(spark, feed_dir, "state_tests"))
 
 
+def state_hospital_load_weekly(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Weekly mean and peak hospital, intensive-care and ventilator load per state."""
+    return A.hospital_load_weekly(read_feed(spark, feed_dir, "state_tests"))
+
+
 def tests_increase_audit(spark: SparkSession, feed_dir: str) -> DataFrame:
     """State-days where the tests feed's increase columns disagree with its totals."""
     return R.tests_increase_audit(read_feed(spark, feed_dir, "state_tests"))
@@ -463,3 +468,18 @@ FROM ({COUNTY_LATEST_PER_CAPITA_SQL}) l JOIN banded b ON l.fips = b.fips
 WHERE l.population > 0 AND b.band IS NOT NULL
 GROUP BY band
 """
+
+# SQL (DuckDB dialect) stating the rows of weekly hospital load per state.
+STATE_HOSPITAL_LOAD_WEEKLY_SQL = """
+WITH t AS (
+  SELECT DISTINCT CASE WHEN regexp_matches(CAST(date AS VARCHAR), '^[0-9]{8}$')
+           THEN TRY_CAST(substr(CAST(date AS VARCHAR), 1, 4) || '-' || substr(CAST(date AS VARCHAR), 5, 2) || '-'
+                         || substr(CAST(date AS VARCHAR), 7, 2) AS DATE) END AS d,
+         state, hospitalizedCurrently, inIcuCurrently, onVentilatorCurrently
+  FROM state_tests)
+SELECT state AS code, CAST(date_trunc('week', d) AS DATE) AS week_start, count(*) AS days,
+       avg(hospitalizedCurrently) AS avg_hospitalized, max(hospitalizedCurrently) AS peak_hospitalized,
+       avg(inIcuCurrently) AS avg_in_icu, avg(onVentilatorCurrently) AS avg_on_ventilator
+FROM t WHERE d IS NOT NULL
+GROUP BY state, date_trunc('week', d)
+"""

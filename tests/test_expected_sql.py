@@ -60,6 +60,7 @@ CASES = [
     ("education_band_case_rates", analyses.education_band_case_rates, analyses.EDUCATION_BAND_CASE_RATES_SQL),
     ("poll_weekly_averages", analyses.poll_weekly_averages, analyses.POLL_WEEKLY_AVERAGES_SQL),
     ("older_population_case_rates", analyses.older_population_case_rates, analyses.OLDER_POPULATION_CASE_RATES_SQL),
+    ("state_hospital_load_weekly", analyses.state_hospital_load_weekly, analyses.STATE_HOSPITAL_LOAD_WEEKLY_SQL),
     ("check_row_count", warehouse.check_row_count, warehouse.CHECK_ROW_COUNT_SQL),
     ("check_year_range", warehouse.check_year_range, warehouse.CHECK_YEAR_RANGE_SQL),
     ("warehouse_build", warehouse.warehouse_build, warehouse.WAREHOUSE_BUILD_SQL),
