@@ -95,11 +95,13 @@ def replace_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> None:
     """Write ``df`` as the new contents of the table at ``path``.
 
     The rows are staged first, then swapped in by renames (see the module
-    notes).  ``partition_by`` writes a partitioned table.
+    notes).  ``partition_by`` writes a partitioned table; ``options`` are
+    passed to the Parquet writer.
     """
     spark = df.sparkSession
     recover(spark, path)
@@ -110,7 +112,7 @@ def replace_table(
         writer = df.hint("rebalance", *partition_by).write.mode("errorifexists").partitionBy(*partition_by)
     else:
         writer = df.write.mode("errorifexists")
-    writer.parquet(staging)
+    writer.options(**dict(options or {})).parquet(staging)
     swap_in(spark, staging, path)
 
 
@@ -356,6 +358,11 @@ def _missing_key(name: str):
     raise SchemaMismatch(f"key column {name!r} is not in the table")
 
 
+# Writer options of an export: no job-success marker file, so a bulk loader
+# reading every object under the export prefix sees only Parquet data files.
+EXPORT_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
 def export_parquet(
     spark: SparkSession,
     table_path: str,
@@ -372,7 +379,11 @@ def export_parquet(
         raise ValueError("the export must go to a path separate from the table")
     mapping = dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
     df = spark.read.parquet(table_path)
-    replace_table(df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()]), export_path)
+    replace_table(
+        df.select(*[F.col(f"`{src}`").alias(dst) for src, dst in mapping.items()]),
+        export_path,
+        options=EXPORT_WRITE_OPTIONS,
+    )
 
 
 __all__ = [

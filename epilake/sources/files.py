@@ -118,7 +118,7 @@ def list_files(spark: SparkSession, prefixes: PathArg, suffix: str) -> DataFrame
                 spark.read.format("binaryFile")
                 .option("recursiveFileLookup", "true")
                 .option("pathGlobFilter", "*" + _glob_escape(suffix))
-                .load(qualified + "*")
+                .load(_glob_escape(qualified) + "*")
                 .select(
                     F.col("path"),
                     F.col("length").cast("bigint").alias("length"),
@@ -169,7 +169,7 @@ def scan_matching(
     else:
         if listing.limit(1).count() == 0:
             raise FileNotFoundError(f"no file under {prefix!r} ends with {suffix!r}")
-        paths = hadoop.qualify(spark, prefix) + "*"
+        paths = _glob_escape(hadoop.qualify(spark, prefix)) + "*"
     reader = (
         spark.read.option("pathGlobFilter", "*" + _glob_escape(suffix))
         .option("recursiveFileLookup", "true")

@@ -133,3 +133,11 @@ def test_upsert_on_a_partitioned_table_rewrites_touched_partitions(spark, table)
     got = sorted(tuple(r) for r in spark.read.parquet(table).select("month", "id", "value").collect())
     assert got == [("2020-03", 1, "a"), ("2020-03", 2, "B"), ("2020-04", 1, "c"), ("2020-05", 9, "z")]
     assert sorted(os.listdir(os.path.join(table, "month=2020-04"))) == untouched
+
+
+def test_export_holds_only_parquet_data_files(spark, table):
+    L.replace_table(spark.createDataFrame([(1, "a")], "a int, b string"), table)
+    export = table + "_bulk"
+    L.export_parquet(spark, table, export, ["b", "a"])
+    names = [n for n in os.listdir(export) if not n.startswith(".")]
+    assert names and all(n.endswith(".parquet") for n in names)

@@ -91,3 +91,10 @@ def test_table_exists(spark, folder):
     _write(f"{folder}/csvs/x.csv", "a\n1\n")
     with pytest.raises(Exception):
         S.table_exists(spark, f"{folder}/csvs")
+
+
+def test_listing_prefix_with_glob_characters(spark, folder):
+    _write(f"{folder}/odd[1]{{x}}/a.csv", "k\n1\n")
+    _write(f"{folder}/odd1x/b.csv", "k\n2\n")
+    listed = S.list_files(spark, [f"{folder}/odd[1]"], ".csv")
+    assert [os.path.basename(r["path"]) for r in listed.collect()] == ["a.csv"]
