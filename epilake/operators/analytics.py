@@ -35,6 +35,7 @@ def daily_increase(
     keys: Sequence[str] = ("state", "county"),
     order: str = "date",
     measures: Mapping[str, str] | None = None,
+    cumulative: bool = True,
 ) -> DataFrame:
     """Add the day-over-day change of running totals, per key in date order.
 
@@ -42,9 +43,13 @@ def daily_increase(
     cases → new_cases, deaths → new_deaths).  A change is the total minus
     the last earlier non-NULL total (0 if none) and NULL when the total is
     NULL, so totals 3, 5, NULL, 4 give 3, 2, NULL, -1 and the non-NULL
-    changes of a key sum to its last non-NULL total.
+    changes of a key sum to its last non-NULL total.  With
+    ``cumulative=False`` the measures already are daily counts and are
+    copied as they are (no window, no shuffle).
     """
     measures = dict(measures or {"cases": "new_cases", "deaths": "new_deaths"})
+    if not cumulative:
+        return df.withColumns({new: _c(df, total) for total, new in measures.items()})
     w = Window.partitionBy(*[_c(df, k) for k in keys]).orderBy(_c(df, order))
     return df.withColumns({new: increase_over(_c(df, total), w) for total, new in measures.items()})
 

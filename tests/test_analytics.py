@@ -142,3 +142,9 @@ def test_state_level_population_is_summed_from_counties_first(spark):
     trend = spark.createDataFrame([("Aldora", 8), ("Kestrel", 1), ("Nowhere", 3)], "state string, new_cases bigint")
     rates = {r["state"]: r["cases_per_100k"] for r in A.per_capita(trend, pops, level="state", measures={"new_cases": "cases_per_100k"}).collect()}
     assert rates == {"Aldora": 2000.0, "Kestrel": 2000.0, "Nowhere": None}
+
+
+def test_daily_counts_need_no_differencing(spark):
+    df = spark.createDataFrame([(_day(i), "S", "C", v) for i, v in enumerate([3, 5, None])], "date date, state string, county string, cases bigint")
+    out = A.daily_increase(df, measures={"cases": "new_cases"}, cumulative=False).orderBy("date")
+    assert [r["new_cases"] for r in out.collect()] == [3, 5, None]
