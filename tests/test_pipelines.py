@@ -190,3 +190,18 @@ def test_sync_into_date_partitioned_tables(spark, feed_dir):
     second = {r["dataset"]: (r["action"], r["rows"]) for r in lake.sync_lake(spark, feed_dir, root, partitions=lake.DATE_PARTITIONS).collect()}
     assert second["tests"] == ("upserted", first["tests"])
     assert spark.read.parquet(f"{root}/tests").count() == first["tests"]
+
+
+def test_corrections_merge_twice_changes_nothing(spark, small_feeds, scratch_dir):
+    from epilake.operators.revisions import latest_revision
+    from epilake.plans.ingest import upsert_corrections
+    from epilake.sinks.lake import replace_table
+
+    path = os.path.join(scratch_dir, "corrections", "cases")
+    replace_table(latest_revision(spark.read.parquet(f"{small_feeds}/county_cases.parquet")), path)
+    corrections = spark.read.parquet(f"{small_feeds}/case_corrections.parquet")
+    once = sorted((tuple(r) for r in upsert_corrections(spark, path, corrections).collect()), key=repr)
+    twice = sorted((tuple(r) for r in upsert_corrections(spark, path, corrections).collect()), key=repr)
+    assert once == twice
+    keys = [(r[0], r[2], r[1]) for r in once]
+    assert len(keys) == len(set(keys))
