@@ -83,12 +83,14 @@ def county_trend(increases: DataFrame, period: str = "week") -> DataFrame:
 def tests_weekly(tests: DataFrame) -> DataFrame:
     """Weekly new tests, positives and deaths per state code from the tests feed.
 
-    Exact repeats count once; the date is parsed from ``yyyyMMdd``; changes
-    are computed per state as in :func:`daily_increase` and summed per
-    Monday-started week.
+    The date is parsed from ``yyyyMMdd``; changes are computed per state as
+    in :func:`daily_increase` and summed per Monday-started week.  An exact
+    repeat of a state-day follows its twin in the window and so changes
+    nothing (its increase is 0, or NULL with it), which makes removing
+    repeats, and the shuffle that would cost, unnecessary for these sums.
     """
     cols = ["date", "state", "totalTestResults", "positive", "death"]
-    base = tests.select(*[_c(tests, c).alias(c) for c in cols]).distinct()
+    base = tests.select(*[_c(tests, c).alias(c) for c in cols])
     base = base.withColumn("date", parse_compact_date("date")).where(F.col("date").isNotNull())
     inc = daily_increase(
         base,
