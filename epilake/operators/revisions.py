@@ -40,7 +40,7 @@ def typed_cases(raw: DataFrame) -> DataFrame:
     )
 
 
-def latest_revision(raw: DataFrame, only_dates: DataFrame | None = None) -> DataFrame:
+def latest_revision(raw: DataFrame, only_dates: DataFrame | None = None, with_fips: bool = True) -> DataFrame:
     """One current row per (date, state, county) of the cases feed.
 
     The kept row has the latest ``ingested_at``; ties go to the greatest
@@ -53,20 +53,20 @@ def latest_revision(raw: DataFrame, only_dates: DataFrame | None = None) -> Data
     ``only_dates`` (a one-column frame of ``date``) restricts the result to
     those days.  Because the date is part of the grouping key, the
     restriction is applied to the raw rows, before any shuffle.
+
+    ``with_fips=False`` leaves the county code out, so it is never read.
+    Rows tied on (ingested_at, cases, deaths) carry the same counts, so the
+    counts kept do not depend on it.
     """
     typed = typed_cases(raw).where(F.col("date").isNotNull())
     if only_dates is not None:
         days = only_dates.select(F.col(only_dates.columns[0]).alias("date")).where(F.col("date").isNotNull()).distinct()
         typed = typed.join(bounded_broadcast(days), "date", "left_semi")
-    best = F.max(F.struct("ingested_at", "cases", "deaths", "fips")).alias("best")
+    carried = ["ingested_at", "cases", "deaths"] + (["fips"] if with_fips else [])
+    best = F.max(F.struct(*carried)).alias("best")
+    out = [c for c in REVISION_COLUMNS if c in REVISION_KEYS or c in carried]
     return typed.groupBy(*REVISION_KEYS).agg(best).select(
-        "date",
-        "county",
-        "state",
-        F.col("best.fips").alias("fips"),
-        F.col("best.cases").alias("cases"),
-        F.col("best.deaths").alias("deaths"),
-        F.col("best.ingested_at").alias("ingested_at"),
+        *[F.col(c) if c in REVISION_KEYS else F.col(f"best.{c}").alias(c) for c in out]
     )
 
 

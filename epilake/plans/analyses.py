@@ -15,8 +15,8 @@ from epilake.plans.datasets import ISO_DATE_SQL, LOAD_CASES_SQL, US_DATE_SQL, fi
 from epilake.session import read_feed
 
 
-def _revisions(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return R.latest_revision(read_feed(spark, feed_dir, "county_cases"))
+def _revisions(spark: SparkSession, feed_dir: str, with_fips: bool = True) -> DataFrame:
+    return R.latest_revision(read_feed(spark, feed_dir, "county_cases"), with_fips=with_fips)
 
 
 def _populations(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def monthly_cases_per_100k(revisions: DataFrame, states: DataFrame, populations_
 def state_monthly_cases_per_100k(spark: SparkSession, feed_dir: str) -> DataFrame:
     """New confirmed cases per 100,000 residents by state and month."""
     return monthly_cases_per_100k(
-        _revisions(spark, feed_dir),
+        _revisions(spark, feed_dir, with_fips=False),
         read_feed(spark, feed_dir, "state_codes"),
         read_feed(spark, feed_dir, "county_population"),
     )
@@ -68,7 +68,7 @@ def state_monthly_cases_per_100k(spark: SparkSession, feed_dir: str) -> DataFram
 
 def daily_increase(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Day-over-day change of cumulative cases and deaths per county."""
-    inc = A.daily_increase(_revisions(spark, feed_dir))
+    inc = A.daily_increase(_revisions(spark, feed_dir, with_fips=False))
     return inc.select("date", "state", "county", "cases", "deaths", "new_cases", "new_deaths")
 
 
@@ -102,7 +102,7 @@ def total_test_results(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def cumulative_decrease_report(spark: SparkSession, feed_dir: str) -> DataFrame:
     """County-days whose cumulative cases fall below the previous day's."""
-    return A.cumulative_decreases(_revisions(spark, feed_dir))
+    return A.cumulative_decreases(_revisions(spark, feed_dir, with_fips=False))
 
 
 def late_arrivals_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def late_arrivals_by_state(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 def county_rolling_average(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Seven-day average of new cases per county and day."""
-    return A.rolling_average(A.daily_increase(_revisions(spark, feed_dir)))
+    return A.rolling_average(A.daily_increase(_revisions(spark, feed_dir, with_fips=False)))
 
 
 def _latest_per_capita(spark: SparkSession, feed_dir: str) -> DataFrame:
