@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
 import math
 from decimal import Decimal
 
@@ -15,16 +14,6 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((v is None, str(type(v).__name__) if v is not None else "", v if v is not None else 0) for v in row)
-
-
-def _sorted(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple(
-        (v is None, repr(v) if not isinstance(v, (int, float, datetime.date, datetime.datetime, str)) else v)
-        if v is not None else (True, 0) for v in r))
-
-
 def _close(a, b, rel=1e-9):
     if a is None or b is None:
         return a is None and b is None
