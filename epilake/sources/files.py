@@ -37,17 +37,25 @@ def _strip_header_names(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(renames) if renames else df
 
 
-def scan_csv_header(spark: SparkSession, paths: PathArg) -> DataFrame:
+def scan_csv_header(spark: SparkSession, paths: PathArg, multiline: bool = False) -> DataFrame:
     """Headered CSV: names from the header, every value as text.
 
     Empty fields read as NULL; quoted fields are unquoted; a UTF-8
     byte-order mark before the header is removed from the first name.
+    ``multiline`` allows line breaks inside quoted fields, at the price of
+    reading each file in one task.
     """
-    df = spark.read.csv(_paths(paths), header=True, inferSchema=False, encoding="UTF-8")
+    df = spark.read.csv(_paths(paths), header=True, inferSchema=False, encoding="UTF-8", multiLine=multiline)
     return _strip_header_names(df)
 
 
-def scan_csv_schema(spark: SparkSession, paths: PathArg, schema: StructType | str, date_format: str = "yyyy-MM-dd") -> DataFrame:
+def scan_csv_schema(
+    spark: SparkSession,
+    paths: PathArg,
+    schema: StructType | str,
+    date_format: str = "yyyy-MM-dd",
+    multiline: bool = False,
+) -> DataFrame:
     """Headered CSV bound to a declared schema by position.
 
     Header names are ignored.  A cell that does not parse as its column's
@@ -61,17 +69,18 @@ def scan_csv_schema(spark: SparkSession, paths: PathArg, schema: StructType | st
         enforceSchema=True,
         mode="PERMISSIVE",
         dateFormat=date_format,
+        multiLine=multiline,
     )
 
 
-def scan_csv_infer(spark: SparkSession, paths: PathArg) -> DataFrame:
+def scan_csv_infer(spark: SparkSession, paths: PathArg, multiline: bool = False) -> DataFrame:
     """Headered CSV with column types inferred from all values.
 
     Whole numbers become int when they fit in 32 bits, else bigint; numbers
     with a fraction become double; anything else string.  Inference reads
     the data once more than a declared schema does.
     """
-    df = spark.read.csv(_paths(paths), header=True, inferSchema=True, encoding="UTF-8")
+    df = spark.read.csv(_paths(paths), header=True, inferSchema=True, encoding="UTF-8", multiLine=multiline)
     return _strip_header_names(df)
 
 

@@ -98,3 +98,11 @@ def test_listing_prefix_with_glob_characters(spark, folder):
     _write(f"{folder}/odd1x/b.csv", "k\n2\n")
     listed = S.list_files(spark, [f"{folder}/odd[1]"], ".csv")
     assert [os.path.basename(r["path"]) for r in listed.collect()] == ["a.csv"]
+
+
+def test_quoted_line_breaks_need_multiline(spark, folder):
+    # Made-up poll notes with a line break inside a quoted field.
+    _write(f"{folder}/n.csv", 'id,notes\n1,"first line\nsecond line"\n2,plain\n')
+    assert S.scan_csv_header(spark, folder).count() == 3
+    rows = S.scan_csv_header(spark, folder, multiline=True).orderBy("id").collect()
+    assert [r["notes"] for r in rows] == ["first line\nsecond line", "plain"]
