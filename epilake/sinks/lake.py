@@ -130,7 +130,7 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
     staging = staging_path(path)
     df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(staging)
     names = sorted(n for n in hadoop.children(spark, staging) if n.startswith(f"{column}="))
-    if not hadoop.exists(spark, path):
+    if names and not hadoop.exists(spark, path):
         hadoop.mkdirs(spark, path)
     for name in names:
         swap_in(spark, f"{staging}/{name}", f"{path}/{name}")

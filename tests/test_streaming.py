@@ -100,3 +100,28 @@ def test_ingest_survives_a_failure_after_a_write(spark, scratch_dir, monkeypatch
     clean_root = os.path.join(scratch_dir, "no-crash")
     _land(spark, f"{clean_root}/landing", _batches())
     assert resumed == _sorted(_ingest(spark, clean_root, f"{clean_root}/ckpt"))
+
+
+def test_batches_without_usable_rows_change_nothing(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "empty-batches")
+    t = dt.datetime(2020, 3, 2)
+    # Made-up files: one holds only rows with unusable dates.
+    _land(spark, f"{root}/landing", [[("bad", "A", "Aldora", "1001", 1, 0, t)], _batches()[0]])
+    schema = spark.createDataFrame([], SCHEMA).schema
+    out = C.stream_state_totals(spark, f"{root}/landing/*", schema, f"{root}/rev", f"{root}/totals", f"{root}/ckpt")
+    assert sorted(tuple(r) for r in out.collect()) == [("Aldora", dt.date(2020, 3, 1), 7, 0, 2)]
+
+
+def test_month_reads_prune_partitions(spark, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from epilake.sinks.lake import replace_table
+
+    path = os.path.join(scratch_dir, "pruned", "t")
+    rows = spark.createDataFrame([(dt.date(2020, m, 1), "x") for m in range(1, 13)], "date date, v string")
+    replace_table(rows.withColumn("month", F.trunc("date", "month")), path, partition_by=["month"])
+    df = C.read_table(spark, path, ["date", "v"], [dt.date(2020, 3, 1)])
+    assert [r["date"] for r in df.collect()] == [dt.date(2020, 3, 1)]
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    partition_filters = plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+    assert "2020-03-01" in partition_filters
