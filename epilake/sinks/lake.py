@@ -298,7 +298,7 @@ def merged_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     updated = t.join(renamed, cond, "left").select(
         *[F.when(from_source, F.col(f"`s__{c}`")).otherwise(F.col(f"`{c}`")).alias(c) for c in target.columns]
     )
-    touched = t.select(*keys).join(s.select(*keys).distinct(), list(keys), "left_semi").distinct()
+    touched = t.select(*keys).join(s.select(*keys), list(keys), "left_semi")
     inserted = source.join(touched, list(keys), "left_anti")
     kept_null_keys = target.where(any_null)
     return updated.unionByName(kept_null_keys).unionByName(inserted.select(*target.columns))
