@@ -23,6 +23,7 @@ from epilake.sinks.lake import (
     AmbiguousMerge,
     export_parquet,
     merge_upsert,
+    replace_table,
     write_if_absent,
     write_overwrite,
     write_overwrite_schema,
@@ -86,6 +87,7 @@ def refresh_lake(
     populations: DataFrame,
     lake_root: str,
     export_root: str,
+    partitions: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Rebuild cases, tests and populations and export them for bulk loading.
 
@@ -93,6 +95,10 @@ def refresh_lake(
     replace theirs.  Each table is then exported as plain Parquet in its
     warehouse column order under ``export_root``.  Returns one row per table
     with the rows written, counted from the written files.
+
+    ``partitions`` names a partition column for tables created by this run
+    (for example ``{"cases": "date"}``); an existing table keeps the
+    partitioning it has.
     """
     loads = {
         "cases": (D.load_cases(cases, states), write_overwrite),
@@ -103,7 +109,11 @@ def refresh_lake(
     def refresh_one(name: str) -> tuple[str, int]:
         rows, write = loads[name]
         path = f"{lake_root}/{name}"
-        write(rows, path)
+        part = (partitions or {}).get(name)
+        if part and (write is write_overwrite_schema or not table_exists(spark, path)):
+            replace_table(rows, path, partition_by=[part])
+        else:
+            write(rows, path)
         export_parquet(spark, path, f"{export_root}/{name}", EXPORT_COLUMNS[name])
         return name, spark.read.parquet(path).count()
 

@@ -205,3 +205,13 @@ def test_corrections_merge_twice_changes_nothing(spark, small_feeds, scratch_dir
     assert once == twice
     keys = [(r[0], r[2], r[1]) for r in once]
     assert len(keys) == len(set(keys))
+
+
+def test_refresh_into_a_date_partitioned_cases_table(spark, feed_dir):
+    root = os.path.join(os.path.dirname(feed_dir), "partitioned-refresh")
+    args = [spark.read.parquet(f"{feed_dir}/{n}.parquet") for n in ("county_cases", "state_codes", "state_tests", "county_population")]
+    for _ in range(2):
+        report = {r["table_name"]: r["rows"] for r in lake.refresh_lake(spark, *args, f"{root}/lake", f"{root}/export", partitions={"cases": "date"}).collect()}
+        assert report["cases"] == 2
+        assert sorted(n for n in os.listdir(f"{root}/lake/cases") if n.startswith("date=")) == ["date=2020-03-01", "date=2020-03-02"]
+    assert spark.read.parquet(f"{root}/export/cases").columns == ["date", "county", "state_full", "fips", "cases", "deaths", "code"]
