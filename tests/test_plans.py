@@ -79,3 +79,19 @@ def test_windows_are_partitioned(spark, feeds):
 def test_enrich_scans_the_facts_once(spark, feeds):
     text = _formatted(analyses.enrich_facts(spark, feeds))
     assert text.count("county_cases.parquet") == 1
+
+
+def test_small_delivery_upsert_streams_the_table(spark, feeds, scratch_dir):
+    import os
+
+    from epilake.operators.revisions import latest_revision, typed_cases
+    from epilake.sinks import lake as L
+
+    path = os.path.join(scratch_dir, "plan-upsert", "cases")
+    L.replace_table(latest_revision(spark.read.parquet(f"{feeds}/county_cases.parquet")), path)
+    delivery = typed_cases(spark.read.parquet(f"{feeds}/case_corrections.parquet"))
+    merged = L.merged_rows(spark.read.parquet(path), delivery, ["date", "state", "county"])
+    merged.write.format("noop").mode("overwrite").save()
+    final = merged._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "BroadcastHashJoin" in final
+    assert "SortMergeJoin" not in final
