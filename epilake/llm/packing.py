@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epilake.llm.common import text_bytes, written
-from epilake.llm.tokens import WordEncoder, tokenizer_path
+from epilake.llm.tokens import tokenizer_path, word_encoder
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 BINS = "size int, items array<struct<doc_id: long, piece: int, start: long, length: long, ids_crc32: long, offset: long>>"
@@ -29,7 +29,7 @@ def token_pieces(documents: DataFrame, capacity: int = 2048, end_id: int = 0, to
     path, end, width = tokenizer_path(tokenizer), end_id.to_bytes(4, "little"), 4 * capacity
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(path)
+        encoder = word_encoder(path)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)

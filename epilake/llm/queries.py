@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epilake.llm.common import written
 from epilake.llm.jaccard import similar_documents
+from epilake.llm.lines import repeated_lines
 from epilake.llm.outliers import quality_verdicts
 from epilake.llm.packing import pack_sequences, token_pieces
 from epilake.llm.records import token_starts, write_index, write_records
@@ -47,3 +48,11 @@ def quality_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
 def alike_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with the group of documents that are nearly the same."""
     return similar_documents(read_feed(spark, sf_dir, "documents"), words=3, percent=90)
+
+
+def line_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the numbers of its lines that repeat earlier ones."""
+    documents = read_feed(spark, sf_dir, "documents")
+    found = documents.select("doc_id").join(repeated_lines(documents), "doc_id", "left")
+    repeats = F.coalesce("repeats", F.array().cast("array<int>"))
+    return found.select("doc_id", F.size(repeats).alias("n_repeats"), repeats.alias("repeats"))

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.llm.common import running_start, text_bytes
-from epilake.llm.tokens import WordEncoder, tokenizer_path
+from epilake.llm.tokens import tokenizer_path, word_encoder
 
 INDEX = "file string, part int, offset long, length long, doc_id long, n_tokens long, ids_crc32 long"
 #: Bytes of text that go into one file, about; a file is read as a whole.
@@ -75,7 +75,7 @@ def write_records(documents: DataFrame, path: str, end_id: int = 1, tokenizer: s
     source, end = tokenizer_path(tokenizer), end_id.to_bytes(4, "little")
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(source)
+        encoder = word_encoder(source)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ LEAST_LITERAL = 3
 # A word is kept as one integer: 60 bits of hash, two of kind, one that says
 # whether a sentence ends here.
 _KIND, _ENDS, _HASH = np.uint64(3), np.uint64(4), np.uint64(0xFFFFFFFFFFFFFFF0)
+_PLACES = np.array([0xD6E8FEB86659FD93, 0xA0761D6478BD642F, 0xE7037ED1A0B428DB, 0x8EBC6AF09C88C6E3, 0x589965CC75374CC3], np.uint64)
 _PLAIN, _NUMBER, _UNIT, _CAPITAL = range(4)
 
 
@@ -60,6 +62,12 @@ class WordCodes(dict):
         return code
 
 
+@cache
+def word_codes() -> WordCodes:
+    """The codes of this process; they are kept from task to task."""
+    return WordCodes()
+
+
 def template_windows(text: bytes, codes: WordCodes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each window, whether it counts as evidence, slot flags, slot values."""
     words = text.split()
@@ -77,9 +85,11 @@ def template_windows(text: bytes, codes: WordCodes, size: int) -> tuple[np.ndarr
     hashes, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
     with np.errstate(over="ignore"):
         for k in range(size):
-            hashes = mix(hashes + template[k : k + n])
+            hashes += template[k : k + n] * _PLACES[k % len(_PLACES)]
             literal += ~slot[k : k + n]
-    return hashes.view(np.int64), literal >= min(LEAST_LITERAL, size), slot, value.view(np.int64)
+            if k % len(_PLACES) == len(_PLACES) - 1:
+                hashes = mix(hashes)
+    return mix(hashes).view(np.int64), literal >= min(LEAST_LITERAL, size), slot, value.view(np.int64)
 
 
 def _texts(frame: DataFrame, key: str) -> DataFrame:
@@ -92,7 +102,7 @@ def _windows(texts: DataFrame, size: int, known: np.ndarray | None = None) -> Da
     bitmap = texts.sparkSession.sparkContext.broadcast(known)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
+        codes = word_codes()
         for batch in batches:
             rows: list[tuple] = []
             for own, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+
+import numpy as np
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -16,27 +19,62 @@ def tokenizer_path(path: str | None = None) -> str:
 class WordEncoder:
     """Encodes texts word by word and remembers the ids of words it has met.
 
-    The tokenizer drops white space and never looks across it, so the ids of a
-    text are those of its words in a row.  Remembered words save most of the
-    work; the memory is emptied when it holds ``limit`` words.
+    The tokenizer drops white space, never looks across it, and ignores case,
+    so the ids of a text are those of its words in a row.  Remembered words
+    save most of the work; the memory is emptied beyond ``limit`` words.
     """
 
-    def __init__(self, path: str, limit: int = 600_000):
+    def __init__(self, path: str, limit: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._limit = limit
         self._known: dict[bytes, bytes] = {}
 
+    def _one_by_one(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        coded = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        return ((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(words, coded, strict=True))
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Remember the ids of words, letters and closing marks apart.
+
+        Words of letters alone are encoded many at a time, which is much
+        faster: each is one unit of the tokenizer, so its ids end where a
+        token ends a word.
+        """
+        known, parts = self._known, {}
+        for word in words:
+            letters = word.rstrip(b".,;:!?").lower()
+            parts[word] = (letters, word[len(letters) :])
+        new = {part for pair in parts.values() for part in pair} - known.keys() - {b""}
+        plain = [word for word in new if word.decode().isalpha()]
+        known.update(self._one_by_one(list(new.difference(plain))))
+        for at in range(0, len(plain), 1000):
+            group = plain[at : at + 1000]
+            ids = np.array(self._tokenizer.encode_batch_fast([b" ".join(group).decode()], add_special_tokens=False)[0].ids, "<u4")
+            ends = (np.flatnonzero(self._ends[ids]) + 1) * 4
+            if len(ends) == len(group):
+                data = ids.tobytes()
+                known.update((word, data[i:j]) for word, i, j in zip(group, [0, *ends[:-1].tolist()], ends.tolist(), strict=True))
+            else:
+                known.update(self._one_by_one(group))
+        known[b""] = b""
+        known.update((word, known[letters] + known[marks]) for word, (letters, marks) in parts.items())
+
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
         words = [text.split() for text in texts]
         met = set().union(*words)
-        new = list(met - self._known.keys())
-        if len(self._known) + len(new) > self._limit:
+        if len(self._known) + len(met) > self._limit:
             self._known.clear()
-            new = list(met)
-        coded = self._tokenizer.encode_batch_fast([word.decode() for word in new], add_special_tokens=False)
-        self._known.update((word, b"".join(i.to_bytes(4, "little") for i in code.ids)) for word, code in zip(new, coded, strict=True))
+        self._learn(met - self._known.keys())
         return [b"".join(map(self._known.__getitem__, row)) for row in words]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """The encoder of this process; it keeps its memory from task to task."""
+    return WordEncoder(path)
