@@ -10,9 +10,12 @@ from epilake.llm.jaccard import similar_documents
 from epilake.llm.lines import repeated_lines
 from epilake.llm.outliers import quality_verdicts
 from epilake.llm.packing import pack_sequences, token_pieces
+from epilake.llm.pages import extract_pages
 from epilake.llm.records import token_starts, write_index, write_records
 from epilake.llm.shards import byte_balanced_shards
+from epilake.llm.suffixes import cut_repeats
 from epilake.llm.templates import find_benchmark_leaks
+from epilake.llm.weak_labels import score_quality
 from epilake.session import read_feed, work_dir
 
 
@@ -56,3 +59,18 @@ def line_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = documents.select("doc_id").join(repeated_lines(documents), "doc_id", "left")
     repeats = F.coalesce("repeats", F.array().cast("array<int>"))
     return found.select("doc_id", F.size(repeats).alias("n_repeats"), repeats.alias("repeats"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return extract_pages(read_feed(spark, sf_dir, "pages"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document scored by the weakly supervised classifier."""
+    return score_quality(read_feed(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 400 bytes that occur twice."""
+    return cut_repeats(read_feed(spark, sf_dir, "documents"))
