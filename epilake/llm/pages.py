@@ -33,20 +33,21 @@ LABEL = re.compile(r"\bdata-main=\"([01])\"")
 
 
 class Block:
-    """A block element: its parent's number, features and label, if known."""
+    """A block element: its parent's number, names, and what its text is like."""
 
-    __slots__ = ("parent", "tag", "attributes", "length", "linked", "stops")
+    __slots__ = ("parent", "attributes", "names", "length", "linked", "stops")
 
     def __init__(self, parent: int, tag: str, attributes: str):
-        self.parent, self.tag, self.attributes = parent, tag, attributes
+        self.parent, self.attributes = parent, attributes
+        words = " ".join("".join(found) for found in NAMES.findall(attributes)).lower()
+        self.names = {f"tag {tag}", *(f"word {word}" for word in re.findall(r"[a-z]+", words))}
         self.length = self.linked = self.stops = 0
 
-    def features(self) -> list[str]:
-        words = re.findall(r"[a-z]+", " ".join("".join(found) for found in NAMES.findall(self.attributes)).lower())
+    def features(self, above: Block) -> list[str]:
         share = self.linked / self.length if self.length else 0
         return [
-            f"tag {self.tag}",
-            *(f"word {word}" for word in set(words)),
+            *self.names,
+            *(f"above {name}" for name in above.names),
             f"links {(share > 0.2) + (share > 0.6)}",
             f"length {sum(self.length > n for n in (0, 30, 120, 500))}",
             f"stops {min(self.stops, 3)}",
@@ -124,7 +125,7 @@ class PageModel:
                 own = LABEL.search(block.attributes)
                 labels.append(int(own[1]) if own else labels[block.parent])
                 totals[labels[-1]] += 1
-                seen[labels[-1]].update(block.features())
+                seen[labels[-1]].update(block.features(blocks[block.parent]))
                 steps[labels[block.parent]][labels[-1]] += 1
         #: Log odds of main text for each feature, and log chances of each step.
         self.odds = {f: log((seen[1][f] + prior) / (totals[1] + 2 * prior)) - log((seen[0][f] + prior) / (totals[0] + 2 * prior)) for f in seen[0] | seen[1]}
@@ -133,7 +134,7 @@ class PageModel:
     def marginals(self, blocks: list[Block]) -> list[float]:
         """Chance of each block being main text, by the sum-product algorithm."""
         both = lambda a, b: max(a, b) + log(1 + exp(-abs(a - b)))
-        own = [[0.0, sum(self.odds.get(f, 0.0) for f in block.features())] for block in blocks]
+        own = [[0.0, sum(self.odds.get(f, 0.0) for f in block.features(blocks[block.parent]))] for block in blocks]
         own[0] = [0.0, -50.0]  # the page as a whole is not main text
         up = [[0.0, 0.0] for _ in blocks]
         for k in range(len(blocks) - 1, 0, -1):

@@ -97,5 +97,6 @@ def test_pipeline_keeps_good_documents_once(spark):
     packed = corpus_pipeline.run(spark, folder)
     ids = {row.doc_id for row in packed.select("doc_id").distinct().collect()}
     labels = {row.doc_id: row.quality for row in read_feed(spark, folder, "labels").collect()}
-    assert ids and not {i for i in ids if labels.get(i) == 0 and i % 2 < 0}
+    judged = [labels[i] for i in ids if i in labels]
+    assert sum(judged) > 0.9 * len(judged) > 0.7 * sum(labels.values())
     assert len(ids) < read_feed(spark, folder, "documents").count()
