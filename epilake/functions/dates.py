@@ -25,14 +25,14 @@ def _col(c: Column | str) -> Column:
 def parse_iso_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text (four, two and two digits) as a date, else NULL."""
     text = _col(c).cast("string")
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), text.try_cast("date"))
 
 
 def parse_compact_date(c: Column | str) -> Column:
     """An integer or text ``yyyyMMdd`` as a date; NULL unless a real date."""
     text = _col(c).cast("string")
     iso = F.concat_ws("-", F.substring(text, 1, 4), F.substring(text, 5, 2), F.substring(text, 7, 2))
-    return F.when(text.rlike(r"^[0-9]{8}$"), iso.try_cast("date"))
+    return F.when(text.rlike(r"^[0-9]{8}\z"), iso.try_cast("date"))
 
 
 def parse_us_date(c: Column | str) -> Column:
@@ -45,7 +45,7 @@ def parse_us_date(c: Column | str) -> Column:
     """
     text = _col(c).cast("string")
     parsed = F.coalesce(F.try_to_date(text, "M/d/yy"), F.try_to_date(text, "M/d/yyyy"))
-    return F.when(text.rlike(rf"^{_US_DATE}$"), parsed)
+    return F.when(text.rlike(rf"^{_US_DATE}\z"), parsed)
 
 
 def parse_us_timestamp(c: Column | str) -> Column:
@@ -57,7 +57,7 @@ def parse_us_timestamp(c: Column | str) -> Column:
     does not depend on the session time zone.
     """
     text = _col(c).cast("string")
-    shape = rf"^{_US_DATE} [0-9]{{1,2}}:[0-9]{{2}}$"
+    shape = rf"^{_US_DATE} [0-9]{{1,2}}:[0-9]{{2}}\z"
     zoned = F.concat(text, F.lit("Z"))
     parsed = F.coalesce(
         F.try_to_timestamp(zoned, F.lit("M/d/yy H:mmX")),

@@ -254,14 +254,15 @@ def rolling_average(increases: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
-def latest_per_capita(revisions: DataFrame, populations: DataFrame, per: int = PER_100K) -> DataFrame:
+def latest_per_capita(cases: DataFrame, populations: DataFrame, per: int = PER_100K) -> DataFrame:
     """Each county's latest cumulative cases and deaths per ``per`` residents.
 
-    The latest row is a grouped ``max`` over (date, …), combined map-side;
-    the population is matched on ``fips``.
+    ``cases`` has typed deliveries, repeats and restatements included.  One
+    grouped ``max`` finds the last day and its current revision together, so
+    each task ships one row per county; the population is matched on ``fips``.
     """
-    latest = revisions.groupBy("state", "county").agg(
-        F.max(F.struct("date", "fips", "cases", "deaths")).alias("r")
+    latest = cases.where(F.col("date").isNotNull()).groupBy("state", "county").agg(
+        F.max(F.struct("date", "ingested_at", "cases", "deaths", "fips")).alias("r")
     ).select("state", "county", "r.fips", "r.date", "r.cases", "r.deaths")
     pop = populations.select(F.col("fips").alias("__fips"), F.col("pop_estimate_2018").alias("population"))
     joined = latest.join(pop, F.col("fips") == F.col("__fips"), "left").drop("__fips")
@@ -461,7 +462,7 @@ def poll_weekly_averages(polls: DataFrame) -> DataFrame:
     """
     answers = polls.select(
         "question_id", "candidate_id", "poll_id", "state", "end_date", "candidate_party", "pct"
-    ).dropDuplicates(["question_id", "candidate_id"])
+    ).distinct()
     dated = answers.where(F.col("end_date").isNotNull())
     return dated.groupBy("state", week_start("end_date").alias("week_start"), "candidate_party").agg(
         F.count(F.lit(1)).alias("answers"),

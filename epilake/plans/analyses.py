@@ -116,7 +116,7 @@ def county_rolling_average(spark: SparkSession, feed_dir: str) -> DataFrame:
 
 
 def _latest_per_capita(spark: SparkSession, feed_dir: str) -> DataFrame:
-    return A.latest_per_capita(_revisions(spark, feed_dir), _populations(spark, feed_dir))
+    return A.latest_per_capita(R.typed_cases(read_feed(spark, feed_dir, "county_cases")), _populations(spark, feed_dir))
 
 
 def county_latest_per_capita(spark: SparkSession, feed_dir: str) -> DataFrame:

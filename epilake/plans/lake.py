@@ -29,6 +29,7 @@ from epilake.sinks.lake import (
     write_overwrite_schema,
 )
 from epilake.sources.lake import table_exists
+from epilake.streaming.cases import newest_per_key
 
 T = TypeVar("T")
 
@@ -157,12 +158,24 @@ ON_EXISTS = ("auto", "skip", "overwrite", "upsert")
 DATE_PARTITIONS = {"cases": "date", "tests": "date", "predictions": "predicted_date"}
 
 
+def without_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows without exact repeats; of rows with ``ingested_at``, the current ones.
+
+    A restated key keeps its latest delivery, with ties broken by the
+    greatest cases and deaths, as in the current-revision table.
+    """
+    if "ingested_at" not in rows.columns:
+        return rows.distinct()
+    return newest_per_key(rows, keys, rows.columns)
+
+
 def sync_feeds(
     feeds: Mapping[str, Callable[[], DataFrame]],
     root: str,
     spark: SparkSession,
     on_exists: str = "auto",
     partitions: Mapping[str, str] | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Create, upsert or overwrite one lake table per dataset under ``root``.
 
@@ -175,8 +188,9 @@ def sync_feeds(
     tables and overwrites unkeyed ones, ``'skip'`` leaves it, ``'overwrite'``
     replaces its rows keeping its schema, and ``'upsert'`` merges on the
     dataset's keys (an unkeyed dataset is overwritten).  An ambiguous
-    upsert fails that table only and leaves it unchanged.  Returns dataset,
-    action and rows written.
+    upsert fails that table only and leaves it unchanged; feeds that repeat
+    rows are ambiguous, unless ``drop_repeats`` first reduces them with
+    :func:`without_repeats`.  Returns dataset, action and rows written.
     """
     if on_exists not in ON_EXISTS:
         raise ValueError(f"on_exists must be one of {ON_EXISTS}")
@@ -186,10 +200,11 @@ def sync_feeds(
         rows = feeds[name]()
         if keys:
             rows = rows.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
+        if keys and drop_repeats:
+            rows = without_repeats(rows, keys)
         path = f"{root}/{name}"
-        if not table_exists(spark, path):
-            part = (partitions or {}).get(name)
-            write_if_absent(rows, path, partition_by=[part] if part else None)
+        part = (partitions or {}).get(name)
+        if write_if_absent(rows, path, partition_by=[part] if part else None):
             return name, "created", spark.read.parquet(path).count()
         if on_exists == "skip":
             return name, "skipped", 0
@@ -212,6 +227,7 @@ def sync_lake(
     root: str,
     on_exists: str = "auto",
     partitions: Mapping[str, str] | None = None,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Load all eight feeds into the lake at ``root`` (see :func:`sync_feeds`)."""
     states = read_feed(spark, feed_dir, "state_codes")
@@ -225,7 +241,7 @@ def sync_lake(
         "polls": lambda: D.load_polls(read_feed(spark, feed_dir, "poll_answers")),
         "demographics": lambda: D.load_demographics(read_feed(spark, feed_dir, "county_demographics")),
     }
-    return sync_feeds(feeds, root, spark, on_exists, partitions)
+    return sync_feeds(feeds, root, spark, on_exists, partitions, drop_repeats)
 
 
 def lake_sync(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epilake.operators import datasets as D
@@ -25,6 +25,12 @@ LOADED_FROM_EXPORT = {"cases": "covid_cases", "tests": "covid_tests", "populatio
 REPORT_SCHEMA = "check string, table_name string, value bigint, passed boolean"
 
 
+def _year_row(check: str, passed: Column) -> Column:
+    """One year check's own result; without any year it has not passed."""
+    value = F.col(check).cast("bigint").alias("value")
+    return F.struct(F.lit(check).alias("check"), value, F.coalesce(passed, F.lit(False)).alias("passed"))
+
+
 def build_warehouse(spark: SparkSession, export_root: str, database: str) -> DataFrame:
     """Reset, load and gate the warehouse in ``database``.
 
@@ -49,11 +55,10 @@ def build_warehouse(spark: SparkSession, export_root: str, database: str) -> Dat
     year_rows = years.select(
         F.inline(
             F.array(
-                F.struct(F.lit("year_max").alias("check"), F.col("year_max").cast("bigint").alias("value")),
-                F.struct(F.lit("year_min").alias("check"), F.col("year_min").cast("bigint").alias("value")),
+                _year_row("year_max", F.col("year_max") <= Q.YEAR_HIGH),
+                _year_row("year_min", F.col("year_min") >= Q.YEAR_LOW),
             )
-        ),
-        "passed",
+        )
     ).select("check", F.lit("time").alias("table_name"), "value", "passed")
     rows = counts.unionByName(year_rows).collect()
     report = spark.createDataFrame([tuple(r) for r in rows], REPORT_SCHEMA)
@@ -144,6 +149,6 @@ FROM {_CASE_DATES} WHERE d IS NOT NULL
 # SQL (DuckDB dialect) stating the rows of the warehouse build's gate report.
 WAREHOUSE_BUILD_SQL = f"""
 SELECT 'row_count' AS "check", table_name, rows AS value, passed FROM ({CHECK_ROW_COUNT_SQL})
-UNION ALL SELECT 'year_max', 'time', CAST(year_max AS BIGINT), passed FROM ({CHECK_YEAR_RANGE_SQL})
-UNION ALL SELECT 'year_min', 'time', CAST(year_min AS BIGINT), passed FROM ({CHECK_YEAR_RANGE_SQL})
+UNION ALL SELECT 'year_max', 'time', CAST(year_max AS BIGINT), coalesce(year_max <= 2022, false) FROM ({CHECK_YEAR_RANGE_SQL})
+UNION ALL SELECT 'year_min', 'time', CAST(year_min AS BIGINT), coalesce(year_min >= 2019, false) FROM ({CHECK_YEAR_RANGE_SQL})
 """

@@ -4,10 +4,11 @@ Parquet enforces no schema and has no transaction log, so replacing a table
 is done in two moves.  New rows are first written in full to a hidden staging
 folder beside the table; only then is the old folder renamed aside, the
 staging folder renamed in, and the old folder removed.  A failed write
-therefore leaves the old table untouched and readable, a plan may overwrite
-the very table it reads, and a run stopped between the renames is repaired by
-the next write (the aside folder is renamed back).  This assumes one writer
-per table and is not atomic for concurrent readers.
+therefore leaves the old table untouched and readable, and a plan may
+overwrite the very table it reads.  The old folder is set aside under one fixed
+name; :func:`recover` renames it back if a run stopped between the renames, and
+has to come before any read that feeds a write.  This assumes one writer per
+table and is not atomic for concurrent readers.
 """
 
 from __future__ import annotations
@@ -44,25 +45,30 @@ def _sibling(path: str, tag: str) -> str:
     return f"{parent}/.{name}.{tag}-{uuid.uuid4().hex[:12]}"
 
 
-def _asides(spark: SparkSession, path: str) -> list[str]:
+PREVIOUS = ".previous"
+
+
+def _aside(path: str) -> str:
+    """Where the version of ``path`` that is being replaced waits."""
     parent, name = _split(path)
-    if not hadoop.exists(spark, parent):
-        return []
-    marker = f".{name}.previous-"
-    return sorted(f"{parent}/{n}" for n in hadoop.children(spark, parent) if n.startswith(marker))
+    return f"{parent}/.{name}{PREVIOUS}"
 
 
 def recover(spark: SparkSession, path: str) -> None:
-    """Finish or undo a replacement that stopped between its two renames.
+    """Undo replacements of a table or its partitions that stopped half-way.
 
-    If the table folder is missing but a previous version was renamed
-    aside, that version is renamed back, so the table is wholly old.
+    Where a folder is missing but its previous version was set aside, that
+    version is renamed back, so each folder is wholly old or wholly new.
     """
-    if hadoop.exists(spark, path):
+    if not hadoop.exists(spark, path):
+        if hadoop.exists(spark, _aside(path)):
+            hadoop.rename(spark, _aside(path), path)
         return
-    asides = _asides(spark, path)
-    if asides:
-        hadoop.rename(spark, asides[-1], path)
+    names = set(hadoop.children(spark, path))
+    for name in names:
+        original = name[1:].removesuffix(PREVIOUS)
+        if name == f".{original}{PREVIOUS}" and original not in names:
+            hadoop.rename(spark, f"{path}/{name}", f"{path}/{original}")
 
 
 def swap_in(spark: SparkSession, staged: str, path: str) -> None:
@@ -70,11 +76,14 @@ def swap_in(spark: SparkSession, staged: str, path: str) -> None:
 
     The old folder, if any, is renamed aside, the staged one renamed in,
     and only then is the old one removed; a failure between the renames
-    puts the old folder back.
+    puts the old folder back.  A version still set aside although the table
+    exists is out of date; it makes room under another name.
     """
     aside = None
     if hadoop.exists(spark, path):
-        aside = _sibling(path, "previous")
+        aside = _aside(path)
+        if hadoop.exists(spark, aside):
+            hadoop.rename(spark, aside, _sibling(path, "outdated"))
         hadoop.rename(spark, path, aside)
     try:
         hadoop.rename(spark, staged, path)
@@ -113,9 +122,25 @@ def replace_table(
     else:
         writer = df.write.mode("errorifexists")
     writer.options(**dict(options or {})).parquet(staging)
+    if partition_by:
+        _refuse_changed_partitions(df, staging, partition_by)
     swap_in(spark, staging, path)
 
 
+def _refuse_changed_partitions(df: DataFrame, staging: str, columns: Sequence[str]) -> None:
+    """Raise if a partition column would be read back as another type.
+
+    Partition values live in folder names, so text such as ``01001`` would
+    come back as a number.  The table itself is still untouched.
+    """
+    stored = df.sparkSession.read.parquet(staging).schema
+    for column in columns:
+        field = _find(stored, column)
+        if field is not None and field.dataType != _find(df.schema, column).dataType:
+            hadoop.delete_tree(df.sparkSession, staging)
+            raise SchemaMismatch(f"partitions by {column!r} would turn its values into {field.dataType.simpleString()}")
+
+
 def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
     """Replace only the partitions of ``path`` (partitioned by ``column``)
     for which ``df`` holds rows; ``df`` must hold their complete new
@@ -126,7 +151,7 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
     table.  Returns the partition folder names replaced.
     """
     spark = df.sparkSession
-    _recover_partitions(spark, path)
+    recover(spark, path)
     staging = staging_path(path)
     df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(staging)
     names = sorted(n for n in hadoop.children(spark, staging) if n.startswith(f"{column}="))
@@ -138,17 +163,6 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
     return names
 
 
-def _recover_partitions(spark: SparkSession, path: str) -> None:
-    """Rename back any partition left aside by a stopped partition swap."""
-    if not hadoop.exists(spark, path):
-        return
-    for name in hadoop.children(spark, path):
-        if name.startswith(".") and ".previous-" in name:
-            original = name[1:].split(".previous-")[0]
-            if not hadoop.exists(spark, f"{path}/{original}"):
-                hadoop.rename(spark, f"{path}/{name}", f"{path}/{original}")
-
-
 def _find(schema: StructType, name: str):
     for field in schema.fields:
         if field.name.lower() == name.lower():
@@ -189,11 +203,11 @@ def write_overwrite(df: DataFrame, path: str) -> None:
     """
     spark = df.sparkSession
     recover(spark, path)
-    part = None
+    parts = None
     if table_exists(spark, path):
         df = align_to_schema(df, spark.read.parquet(path).schema)
-        part = partition_column(spark, path)
-    replace_table(df, path, partition_by=[part] if part else None)
+        parts = partition_columns(spark, path)
+    replace_table(df, path, partition_by=parts)
 
 
 def write_overwrite_schema(df: DataFrame, path: str) -> None:
@@ -223,11 +237,11 @@ def write_merge_schema(df: DataFrame, path: str) -> None:
     """Replace the rows while extending the schema with incoming columns."""
     spark = df.sparkSession
     recover(spark, path)
-    part = None
+    parts = None
     if table_exists(spark, path):
         df = align_to_schema(df, merged_schema(spark.read.parquet(path).schema, df.schema))
-        part = partition_column(spark, path)
-    replace_table(df, path, partition_by=[part] if part else None)
+        parts = partition_columns(spark, path)
+    replace_table(df, path, partition_by=parts)
 
 
 def write_if_absent(df: DataFrame, path: str, partition_by: Sequence[str] | None = None) -> bool:
@@ -260,12 +274,15 @@ def _align_source(source: DataFrame, schema: StructType) -> DataFrame:
     return source.select(*cols)
 
 
+def repeated_keys(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys without a NULL that more than one row shares."""
+    non_null = reduce(and_, [F.col(f"`{k}`").isNotNull() for k in keys])
+    return source.where(non_null).groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+
+
 def ambiguous_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that more than one source row shares and some target row holds."""
-    non_null = F.lit(True)
-    for k in keys:
-        non_null = non_null & F.col(f"`{k}`").isNotNull()
-    repeated = source.where(non_null).groupBy(*keys).count().where(F.col("count") > 1).drop("count")
+    repeated = repeated_keys(source, keys)
     # The target is the streamed side, so a small set of repeated keys is
     # broadcast instead of shuffling the whole target.
     return target.select(*keys).join(repeated, list(keys), "left_semi")
@@ -304,13 +321,15 @@ def merged_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     return updated.unionByName(kept_null_keys).unionByName(inserted.select(*target.columns))
 
 
-def partition_column(spark: SparkSession, path: str) -> str | None:
-    """The column a table folder is partitioned by (one level), or None."""
-    names = [n for n in hadoop.children(spark, path) if not n.startswith((".", "_"))]
-    columns = {n.split("=", 1)[0] for n in names if "=" in n}
-    if len(columns) == 1 and all("=" in n for n in names):
-        return columns.pop()
-    return None
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns a table folder is partitioned by, outermost first."""
+    columns = []
+    while True:
+        folders = [n for n in hadoop.children(spark, path) if "=" in n and not n.startswith((".", "_"))]
+        if not folders:
+            return columns
+        columns.append(folders[0].split("=", 1)[0])
+        path = f"{path}/{folders[0]}"
 
 
 def merge_upsert(
@@ -324,32 +343,35 @@ def merge_upsert(
     ``keys`` defaults to all columns.  Several source rows matching one
     target row is an error raised before anything is written, leaving the
     table unchanged.  The merged table replaces the old one by a staged
-    swap.  When the table is partitioned by a key column, only the
-    partitions the source touches are read, merged and replaced.
+    swap, with the same partitions.  When the table is partitioned by one
+    column and that is a key, only the partitions the source touches are
+    read, merged and replaced.
     """
     recover(spark, path)
-    _recover_partitions(spark, path)
     target = spark.read.parquet(path)
     key_names = [(_find(target.schema, k) or _missing_key(k)).name for k in (keys or target.columns)]
     # The source feeds the ambiguity check and three joins; keep it rather
     # than recompute it each time (a lost block is recomputed from lineage).
     src = _align_source(source, target.schema).persist()
     try:
-        part = partition_column(spark, path)
-        scoped = part is not None and part in key_names
+        parts = partition_columns(spark, path)
+        scoped = len(parts) == 1 and parts[0] in key_names
         if scoped:
+            part = parts[0]
             touched = [r[0] for r in src.select(part).where(F.col(part).isNotNull()).distinct().collect()]
             # The NULL partition is always rewritten whole, so NULL-keyed
             # source rows are added to, not substituted for, its rows.
             target = target.where(F.col(part).isin(touched) | F.col(part).isNull())
-        clash = ambiguous_keys(target, src, key_names).limit(1).collect()
+        # The target is searched only if the source repeats a key at all.
+        repeats = repeated_keys(src, key_names).limit(1).collect()
+        clash = repeats and ambiguous_keys(target, src, key_names).limit(1).collect()
         if clash:
             raise AmbiguousMerge(f"several source rows match the target row with key {clash[0].asDict()}")
         merged = merged_rows(target, src, key_names)
         if scoped:
             replace_partitions(merged, path, part)
         else:
-            replace_table(merged, path)
+            replace_table(merged, path, partition_by=parts)
     finally:
         src.unpersist()
 
@@ -395,8 +417,9 @@ __all__ = [
     "merge_upsert",
     "merged_rows",
     "merged_schema",
-    "partition_column",
+    "partition_columns",
     "recover",
+    "repeated_keys",
     "replace_partitions",
     "staging_path",
     "swap_in",

@@ -12,9 +12,9 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from epilake.sources import hadoop
 
@@ -22,6 +22,9 @@ PathArg = str | Sequence[str]
 
 _BOM = "\ufeff"
 
+# A quote inside a quoted field is written twice.
+_CSV = {"header": True, "encoding": "UTF-8", "escape": '"'}
+
 
 def _paths(paths: PathArg) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -45,7 +48,7 @@ def scan_csv_header(spark: SparkSession, paths: PathArg, multiline: bool = False
     ``multiline`` allows line breaks inside quoted fields, at the price of
     reading each file in one task.
     """
-    df = spark.read.csv(_paths(paths), header=True, inferSchema=False, encoding="UTF-8", multiLine=multiline)
+    df = spark.read.csv(_paths(paths), inferSchema=False, multiLine=multiline, **_CSV)
     return _strip_header_names(df)
 
 
@@ -65,7 +68,7 @@ def scan_csv_schema(
     return spark.read.csv(
         _paths(paths),
         schema=schema,
-        header=True,
+        **_CSV,
         enforceSchema=True,
         mode="PERMISSIVE",
         dateFormat=date_format,
@@ -80,8 +83,15 @@ def scan_csv_infer(spark: SparkSession, paths: PathArg, multiline: bool = False)
     with a fraction become double; anything else string.  Inference reads
     the data once more than a declared schema does.
     """
-    df = spark.read.csv(_paths(paths), header=True, inferSchema=True, encoding="UTF-8", multiLine=multiline)
-    return _strip_header_names(df)
+    return _read_inferred(spark.read.option("multiLine", multiline), _paths(paths))
+
+
+def _read_inferred(reader: DataFrameReader, paths: PathArg) -> DataFrame:
+    """Read CSV with inferred number types; dates, flags and the rest stay text."""
+    inferred = reader.csv(paths, inferSchema=True, **_CSV).schema
+    numbers = (IntegerType, LongType, DoubleType)
+    fields = [StructField(f.name, f.dataType if isinstance(f.dataType, numbers) else StringType()) for f in inferred.fields]
+    return _strip_header_names(reader.csv(paths, schema=StructType(fields), **_CSV))
 
 
 def scan_json_schema(spark: SparkSession, paths: PathArg, schema: StructType | str, date_format: str = "yyyy-MM-dd") -> DataFrame:
@@ -184,8 +194,7 @@ def scan_matching(
         .option("recursiveFileLookup", "true")
     )
     if fmt == "csv":
-        df = reader.csv(paths, header=True, inferSchema=True, encoding="UTF-8")
-        return _strip_header_names(df)
+        return _read_inferred(reader, paths)
     return reader.json(paths)
 
 

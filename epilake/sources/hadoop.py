@@ -18,9 +18,13 @@ def filesystem(spark: SparkSession, path: str):
 
 
 def qualify(spark: SparkSession, path: str) -> str:
-    """The fully qualified URI of ``path`` (``/a/b`` becomes ``file:/a/b``)."""
+    """The fully qualified URI of ``path`` (``/a/b`` becomes ``file:/a/b``).
+
+    A final slash is kept, so that a prefix still ends with its folder.
+    """
     p = jpath(spark, path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    uri = p.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(p).toString()
+    return uri + "/" if path.endswith("/") and not uri.endswith("/") else uri
 
 
 def exists(spark: SparkSession, path: str) -> bool:

@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 
 from epilake.operators import datasets as D
 from epilake.operators import revisions as R
-from epilake.sinks.lake import replace_partitions
+from epilake.sinks.lake import recover, replace_partitions
 from epilake.sources.lake import table_exists
 
 # Lake cases table: key, then the columns kept from the newest delivery.
@@ -65,6 +65,8 @@ def merge_newest(spark: SparkSession, batch: DataFrame, table_path: str, keys: S
     months = [r[0] for r in batch.select(F.trunc("date", "month")).distinct().collect()]
     if not months:
         return []
+    # A month that a stopped run left aside has to be back before it is read.
+    recover(spark, table_path)
     if table_exists(spark, table_path):
         stored = read_table(spark, table_path, columns, months)
         batch = newest_per_key(stored.unionByName(batch), keys, columns)
@@ -89,15 +91,13 @@ def _start(
     schema: StructType,
     checkpoint: str,
     handle,
-    files_per_batch: int,
+    files_per_batch: int | None,
 ):
-    stream = (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_glob)
-    )
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return (
-        stream.writeStream.foreachBatch(handle)
+        reader.parquet(source_glob).writeStream.foreachBatch(handle)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -111,14 +111,15 @@ def ingest_cases_stream(
     states: DataFrame,
     table_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Ingest every available file of the cases feed into the lake cases table.
 
     Rows are typed and coded as the cases load does (unlisted states and
     NULL or invalid dates dropped), then merged on (date, state_full,
     county).  Runs until the available files are processed and returns the
-    table read back.
+    table read back.  All available files are one batch, because each batch
+    rewrites the months it touches; ``files_per_batch`` sets a limit.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -154,7 +155,7 @@ def stream_state_totals(
     revisions_path: str,
     totals_path: str,
     checkpoint: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Maintain per-state daily totals from the cases stream.
 

@@ -94,3 +94,10 @@ def test_time_dimension_one_row_per_distinct_date(spark):
         ("2019-12-30", dt.date(2019, 12, 30), 30, 1, 12, 2019, 1),
         ("2020-02-29", dt.date(2020, 2, 29), 29, 9, 2, 2020, 6),
     ]
+
+
+def test_dates_take_no_trailing_line_break(spark):
+    from epilake.functions import parse_compact_date, parse_iso_date, parse_us_date
+
+    row = spark.createDataFrame([("2020-02-29\n", "20200229\n", "2/29/20\n")], "a string, b string, c string")
+    assert tuple(row.select(parse_iso_date("a"), parse_compact_date("b"), parse_us_date("c")).first()) == (None, None, None)

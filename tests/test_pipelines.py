@@ -215,3 +215,26 @@ def test_refresh_into_a_date_partitioned_cases_table(spark, feed_dir):
         assert report["cases"] == 2
         assert sorted(n for n in os.listdir(f"{root}/lake/cases") if n.startswith("date=")) == ["date=2020-03-01", "date=2020-03-02"]
     assert spark.read.parquet(f"{root}/export/cases").columns == ["date", "county", "state_full", "fips", "cases", "deaths", "code"]
+
+
+def test_each_year_check_has_its_own_result(spark, scratch_dir):
+    folder = _feeds(spark, os.path.join(scratch_dir, "early-years", "feeds"), case_dates=("2018-01-01", "2020-01-02"))
+    root = os.path.dirname(folder)
+    args = [spark.read.parquet(f"{folder}/{n}.parquet") for n in ("county_cases", "state_codes", "state_tests", "county_population")]
+    lake.refresh_lake(spark, *args, f"{root}/lake", f"{root}/export")
+    database = f"epilake_test_{uuid.uuid4().hex[:8]}"
+    W.create_database(spark, database, f"{root}/warehouse")
+    with pytest.raises(QualityCheckFailed, match=r"year_min .*2018"):
+        warehouse.build_warehouse(spark, f"{root}/export", database)
+
+
+def test_sync_restores_a_stopped_table_and_can_drop_repeats(spark, scratch_dir):
+    root = os.path.join(scratch_dir, "resync")
+    schema = "fips string, n int"
+    old, new = spark.createDataFrame([("01", 1)], schema), spark.createDataFrame([("01", 2), ("01", 2), ("02", 3)], schema)
+    sync = lambda rows, **options: [tuple(r) for r in lake.sync_feeds({"poverty": lambda: rows}, root, spark, **options).collect()]
+    assert sync(old) == [("poverty", "created", 1)]
+    os.rename(f"{root}/poverty", f"{root}/.poverty.previous")  # as a run leaves it that stops between its renames
+    assert sync(new) == [("poverty", "failed", 0)]
+    assert sync(new, drop_repeats=True) == [("poverty", "upserted", 2)]
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{root}/poverty").collect()) == [("01", 2), ("02", 3)]

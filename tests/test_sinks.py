@@ -67,7 +67,7 @@ def test_failed_write_leaves_old_table_readable(spark, table):
 def test_stop_between_renames_is_repaired(spark, table):
     L.replace_table(spark.createDataFrame([(1,)], "n int"), table)
     parent, name = os.path.split(table)
-    os.rename(table, os.path.join(parent, f".{name}.previous-abc"))
+    os.rename(table, os.path.join(parent, f".{name}.previous"))
     assert not table_exists(spark, table)
     L.recover(spark, table)
     assert _rows(spark, table) == [(1,)]
@@ -141,3 +141,29 @@ def test_export_holds_only_parquet_data_files(spark, table):
     L.export_parquet(spark, table, export, ["b", "a"])
     names = [n for n in os.listdir(export) if not n.startswith(".")]
     assert names and all(n.endswith(".parquet") for n in names)
+
+
+def test_newest_version_wins_over_an_outdated_one(spark, table):
+    parent, name = os.path.split(table)
+    L.replace_table(spark.createDataFrame([(1,)], "n int"), os.path.join(parent, f".{name}.previous"))
+    for n in (2, 3):
+        L.replace_table(spark.createDataFrame([(n,)], "n int"), table)
+    os.rename(table, os.path.join(parent, f".{name}.previous"))
+    L.recover(spark, table)
+    assert _rows(spark, table) == [(3,)]
+
+
+def test_upsert_keeps_two_partition_columns(spark, table):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c")], "x int, y int, v string")
+    L.replace_table(rows, table, partition_by=["x", "y"])
+    L.merge_upsert(spark, table, spark.createDataFrame([("B", 1, 2), ("d", 3, 1)], "v string, x int, y int"), ["x", "y"])
+    got = sorted(tuple(r) for r in spark.read.parquet(table).select("x", "y", "v").collect())
+    assert got == [(1, 1, "a"), (1, 2, "B"), (2, 1, "c"), (3, 1, "d")]
+    assert L.partition_columns(spark, table) == ["x", "y"]
+
+
+def test_digit_text_is_no_partition(spark, table):
+    L.replace_table(spark.createDataFrame([("01001", 1)], "fips string, n int"), table)
+    with pytest.raises(L.SchemaMismatch):
+        L.replace_table(spark.createDataFrame([("01001", 2)], "fips string, n int"), table, partition_by=["fips"])
+    assert [tuple(r) for r in spark.read.parquet(table).collect()] == [("01001", 1)]

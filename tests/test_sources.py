@@ -106,3 +106,29 @@ def test_quoted_line_breaks_need_multiline(spark, folder):
     assert S.scan_csv_header(spark, folder).count() == 3
     rows = S.scan_csv_header(spark, folder, multiline=True).orderBy("id").collect()
     assert [r["notes"] for r in rows] == ["first line\nsecond line", "plain"]
+
+
+def test_quoted_text_comes_back_unchanged(spark, scratch_dir):
+    import os
+
+    folder = os.path.join(scratch_dir, "quoted")
+    os.makedirs(folder)
+    # A made-up poll note with doubled quotes, a comma and outer spaces.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as file:
+        file.write('note,day,flag,n\n"He said ""hi"", then left",2020-01-01,true,1\n" spaced ",2020-01-02,false,2\n')
+    notes = ['He said "hi", then left', " spaced "]
+    frames = [S.scan_csv_header(spark, folder), S.scan_csv_schema(spark, folder, "note string, day string, flag string, n int"), S.scan_csv_infer(spark, folder), S.scan_matching(spark, f"{folder}/", ".csv", "csv")]
+    for frame in frames:
+        assert [row[0] for row in frame.orderBy("n").collect()] == notes
+    assert dict(frames[2].dtypes) == {"note": "string", "day": "string", "flag": "string", "n": "int"}
+
+
+def test_a_prefix_that_ends_with_a_slash_is_a_folder(spark, scratch_dir):
+    import os
+
+    for name in ("pop", "population"):
+        os.makedirs(os.path.join(scratch_dir, "slash", name))
+        with open(os.path.join(scratch_dir, "slash", name, "a.csv"), "w", encoding="utf-8") as file:
+            file.write("n\n1\n")
+    found = [row["path"] for row in S.list_files(spark, f"{scratch_dir}/slash/pop/", ".csv").collect()]
+    assert len(found) == 1 and found[0].endswith("/pop/a.csv")

@@ -34,7 +34,7 @@ def _states(spark):
 def _ingest(spark, root, checkpoint):
     return C.ingest_cases_stream(
         spark, f"{root}/landing/*", spark.createDataFrame([], SCHEMA).schema, _states(spark),
-        f"{root}/table", checkpoint,
+        f"{root}/table", checkpoint, files_per_batch=1,
     )
 
 
@@ -125,3 +125,28 @@ def test_month_reads_prune_partitions(spark, scratch_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     partition_filters = plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
     assert "2020-03-01" in partition_filters
+
+
+def test_ingest_keeps_rows_of_a_month_left_aside(spark, scratch_dir, monkeypatch):
+    from epilake.sinks import lake as L
+
+    root, clean = os.path.join(scratch_dir, "aside"), os.path.join(scratch_dir, "not-aside")
+    real, calls = L.hadoop.rename, {"n": 0}
+    for stop in (None, 3, 4, 5):
+        folder = clean if stop is None else f"{root}-{stop}"
+        _land(spark, f"{folder}/landing", _batches())
+        calls["n"] = 0
+
+        def rename(session, source, target, stop=stop):
+            calls["n"] += 1
+            if stop is not None and calls["n"] >= stop:
+                raise RuntimeError("stopped")  # every later rename fails too, as in a process that has ended
+            real(session, source, target)
+
+        monkeypatch.setattr(L.hadoop, "rename", rename)
+        try:
+            _ingest(spark, folder, f"{folder}/ckpt")
+        except Exception:
+            assert stop is not None
+        monkeypatch.setattr(L.hadoop, "rename", real)
+        assert _sorted(_ingest(spark, folder, f"{folder}/ckpt")) == _sorted(_ingest(spark, clean, f"{clean}/ckpt"))
