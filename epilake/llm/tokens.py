@@ -24,7 +24,7 @@ class WordEncoder:
     save most of the work; the memory is emptied beyond ``limit`` words.
     """
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    def __init__(self, path: str, limit: int = 1_500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -66,12 +66,21 @@ class WordEncoder:
 
     def encode(self, texts: Iterable[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
-        words = [text.split() for text in texts]
-        met = set().union(*words)
-        if len(self._known) + len(met) > self._limit:
+        if len(self._known) > self._limit:
             self._known.clear()
-        self._learn(met - self._known.keys())
-        return [b"".join(map(self._known.__getitem__, row)) for row in words]
+        rows, gaps, new = [], [], set()
+        for text in texts:
+            words = text.split()
+            ids = list(map(self._known.get, words))
+            rows.append(ids)
+            if None in ids:
+                missing = [place for place, known in enumerate(ids) if known is None]
+                gaps += [(ids, place, words[place]) for place in missing]
+                new.update(words[place] for place in missing)
+        self._learn(new)
+        for ids, place, word in gaps:
+            ids[place] = self._known[word]
+        return [b"".join(ids) for ids in rows]
 
 
 @lru_cache(maxsize=1)
