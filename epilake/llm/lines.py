@@ -63,16 +63,17 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 24) -> Dat
     are left out.
     """
     lines = text_lines(documents.where("doc_id is not null")).withColumn("line_id", F.xxhash64("line"))
-    kinds = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no")).alias("first"), F.first("line").alias("line"), F.count("*").alias("times"))
-    long = kinds.withColumn("size", F.length("line")).where(F.col("size") >= least)
+    # The text is part of the one aggregate, so that all uses below share one shuffle of it.
+    kinds = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
+    long = kinds.select("line_id", "first.line", F.length("first.line").alias("size")).where(F.col("size") >= least)
     index = long.select(F.explode(_segment_keys(edits)).alias("key"), F.col("line_id").alias("a"))
     probes = long.select(F.explode(_probe_keys(edits)).alias("key"), F.col("line_id").alias("b"))
     pairs = index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     for side in ("a", "b"):
-        pairs = pairs.join(kinds.select(F.col("line_id").alias(side), F.struct("first", "line").alias(f"{side}_line")), side)
-    near = pairs.where(F.levenshtein("a_line.line", "b_line.line", edits) >= 0)
-    later = near.select(F.when(F.col("a_line.first") > F.col("b_line.first"), F.col("a")).otherwise(F.col("b")).alias("line_id"), F.lit(True).alias("near"))
-    marked = kinds.select("line_id", "first", "times").join(later.distinct(), "line_id", "left").where("times > 1 or near")
+        pairs = pairs.join(kinds.select(F.col("line_id").alias(side), F.col("first").alias(f"{side}_first")), side)
+    near = pairs.where(F.levenshtein("a_first.line", "b_first.line", edits) >= 0)
+    later = near.select(F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b")).alias("line_id"), F.lit(True).alias("near"))
+    marked = kinds.select("line_id", F.struct("first.doc_id", "first.line_no").alias("first")).join(later.distinct(), "line_id", "left")
     found = lines.select("doc_id", "line_no", "line_id").join(marked, "line_id")
     found = found.where(F.col("near").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first")))
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats"))
