@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from epilake.llm.common import keep_maybe, mix, text_bytes, written
 
 #: Bytes of text that are sorted at once.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 #: Not part of any UTF-8 text, so no match crosses it.
 DIVIDER = b"\xff"
 _BASE = 0x9E3779B97F4A7C15
