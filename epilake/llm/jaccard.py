@@ -126,14 +126,13 @@ def _signature_rows(texts: DataFrame, size: int, percent: int) -> DataFrame:
                 sizes.append(len(hashes))
                 if len(hashes) and node not in keys:
                     keys[node] = signatures(hashes, percent).view(np.int64)
-            none = lambda n: pa.nulls(n, pa.int64())
             yield pa.record_batch([ids, pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), ids], NAMES)
             if keys:
                 key = np.concatenate(list(keys.values()))
                 node = np.repeat(np.fromiter(keys, np.int64, len(keys)), [len(x) for x in keys.values()])
                 first, links = _stars(key, node)
-                yield pa.record_batch([pa.array(key[first]), pa.array(node[first]), none(len(first)), none(len(first))], NAMES)
-                yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 0]), pa.array(links[:, 1]), none(len(links))], NAMES)
+                yield pa.record_batch([pa.array(key[first]), pa.array(node[first]), *[pa.nulls(len(first), pa.int64())] * 2], NAMES)
+                yield pa.record_batch([pa.array(links[:, 0]), pa.array(links[:, 0]), pa.array(links[:, 1]), pa.nulls(len(links), pa.int64())], NAMES)
 
     return texts.mapInArrow(signed, ROWS)
 

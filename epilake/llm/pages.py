@@ -113,6 +113,11 @@ def parse_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
     return blocks, texts
 
 
+def _log_sum(a: float, b: float) -> float:
+    """Logarithm of the sum of two numbers given by their logarithms."""
+    return max(a, b) + log(1 + exp(-abs(a - b)))
+
+
 class PageModel:
     """Chances of features and labels, counted on labelled pages."""
 
@@ -133,19 +138,18 @@ class PageModel:
 
     def marginals(self, blocks: list[Block]) -> list[float]:
         """Chance of each block being main text, by the sum-product algorithm."""
-        both = lambda a, b: max(a, b) + log(1 + exp(-abs(a - b)))
         own = [[0.0, sum(self.odds.get(f, 0.0) for f in block.features(blocks[block.parent]))] for block in blocks]
         own[0] = [0.0, -50.0]  # the page as a whole is not main text
         up = [[0.0, 0.0] for _ in blocks]
         for k in range(len(blocks) - 1, 0, -1):
             for above in (0, 1):
-                up[k][above] = both(self.steps[above][0] + own[k][0], self.steps[above][1] + own[k][1])
+                up[k][above] = _log_sum(self.steps[above][0] + own[k][0], self.steps[above][1] + own[k][1])
                 own[blocks[k].parent][above] += up[k][above]
         for k in range(1, len(blocks)):
             parent = own[blocks[k].parent]
             rest = [parent[above] - up[k][above] for above in (0, 1)]
             for label in (0, 1):
-                own[k][label] += both(rest[0] + self.steps[0][label], rest[1] + self.steps[1][label])
+                own[k][label] += _log_sum(rest[0] + self.steps[0][label], rest[1] + self.steps[1][label])
         return [1 / (1 + exp(max(-700.0, min(700.0, x[0] - x[1])))) for x in own]
 
     def main_text(self, source: str) -> str:
