@@ -49,6 +49,23 @@ def _probe_keys(edits: int) -> Column:
     return F.array(*keys)
 
 
+def _shared(keys: DataFrame, others: DataFrame) -> DataFrame:
+    """The keys of lines that another line has too; few do, so only these need their text."""
+    met = (F.col("own.key") == F.col("other.key")) & (F.col("own.line_id") != F.col("other.line_id"))
+    return keys.alias("own").join(others.alias("other"), met, "left_semi")
+
+
+def _near_earlier(lines: DataFrame, others: DataFrame, edits: int) -> DataFrame:
+    """``line_id`` of the lines within ``edits`` of an earlier line under one of their keys.
+
+    One such line is enough, so a group of lines that are all alike gives a
+    row for each line, not for each pair.
+    """
+    earlier = F.col("other.first") < F.col("own.first")
+    near = F.levenshtein("own.first.line", "other.first.line", edits) >= 0
+    return lines.alias("own").join(others.alias("other"), (F.col("own.key") == F.col("other.key")) & earlier & near, "left_semi").select(F.xxhash64("first.line").alias("line_id"))
+
+
 def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 24) -> DataFrame:
     """Lines that repeat an earlier line of the corpus.
 
@@ -66,14 +83,12 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 24) -> Dat
     # The text is part of the one aggregate, so that all uses below share one shuffle of it.
     kinds = lines.groupBy("line_id").agg(F.min(F.struct("doc_id", "line_no", "line")).alias("first"))
     long = kinds.select("line_id", "first.line", F.length("first.line").alias("size")).where(F.col("size") >= least)
-    index = long.select(F.explode(_segment_keys(edits)).alias("key"), F.col("line_id").alias("a"))
-    probes = long.select(F.explode(_probe_keys(edits)).alias("key"), F.col("line_id").alias("b"))
-    pairs = index.join(probes, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for side in ("a", "b"):
-        pairs = pairs.join(kinds.select(F.col("line_id").alias(side), F.col("first").alias(f"{side}_first")), side)
-    near = pairs.where(F.levenshtein("a_first.line", "b_first.line", edits) >= 0)
-    later = near.select(F.when(F.col("a_first") > F.col("b_first"), F.col("a")).otherwise(F.col("b")).alias("line_id"), F.lit(True).alias("near"))
-    marked = kinds.select("line_id", F.struct("first.doc_id", "first.line_no").alias("first")).join(later.distinct(), "line_id", "left")
+    # Columns stand in one order in all uses, so that each shuffle is written once.
+    index = long.select("line_id", F.explode(_segment_keys(edits)).alias("key"))
+    probes = long.select("line_id", F.explode(_probe_keys(edits)).alias("key"))
+    segments, substrings = (keys.join(kinds, "line_id").select("key", "first") for keys in (_shared(index, probes), _shared(probes, index)))
+    later = _near_earlier(segments, substrings, edits).union(_near_earlier(substrings, segments, edits)).distinct().withColumn("near", F.lit(True))
+    marked = kinds.select("line_id", F.struct("first.doc_id", "first.line_no").alias("first")).join(later, "line_id", "left")
     found = lines.select("doc_id", "line_no", "line_id").join(marked, "line_id")
     found = found.where(F.col("near").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first")))
     return found.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats"))
