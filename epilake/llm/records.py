@@ -4,10 +4,11 @@ A record is::
 
     length    8 bytes, little-endian: bytes of the payload
     checksum  4 bytes: masked CRC-32 of the length's bytes
-    payload   document id (8 bytes, signed), then 4 bytes per token id
+    payload   document id (8 bytes, signed), bytes per token id (1 byte), the ids
     checksum  4 bytes: masked CRC-32 of the payload
     end mark  one line feed
 
+Ids take two bytes each where the vocabulary allows it, which halves the files.
 A checksum is masked (rotated right by 15 bits, plus a constant) so that a
 checksum over data that holds checksums stays useful.  Spark's own text writer
 puts the records into files, so files appear only when their task has
@@ -20,6 +21,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,15 +41,15 @@ def masked_crc(data: bytes) -> int:
     return ((crc >> 15 | crc << 17) + MASK_DELTA) & 0xFFFFFFFF
 
 
-def frame_record(doc_id: int, ids: bytes) -> bytes:
-    """One record without its end mark; ``ids`` has 4 bytes per token id."""
-    payload = struct.pack("<q", doc_id) + ids
+def frame_record(doc_id: int, ids: bytes, width: int = 4) -> bytes:
+    """One record without its end mark; ``ids`` has 4 bytes per token id, the record ``width``."""
+    payload = struct.pack("<qB", doc_id, width) + np.frombuffer(ids, "<u4").astype(f"<u{width}").tobytes()
     length = struct.pack("<Q", len(payload))
     return b"".join((length, struct.pack("<I", masked_crc(length)), payload, struct.pack("<I", masked_crc(payload))))
 
 
 def parse_records(data: bytes, start: int = 0, end: int | None = None) -> Iterator[tuple[int, int, int, bytes]]:
-    """Offset, length, document id and ids of each record in ``data``.
+    """Offset, length, document id and ids (4 bytes each) of each record in ``data``.
 
     Raises ValueError where a record is cut short or a checksum is wrong.
     """
@@ -60,7 +62,8 @@ def parse_records(data: bytes, start: int = 0, end: int | None = None) -> Iterat
         payload = data[start + 12 : start + 12 + size]
         if len(payload) < size or data[start + 12 + size : start + 17 + size] != struct.pack("<I", masked_crc(payload)) + b"\n":
             raise ValueError(f"damaged record at byte {start}")
-        yield start, size + 17, struct.unpack("<q", payload[:8])[0], payload[8:]
+        doc_id, width = struct.unpack("<qB", payload[:9])
+        yield start, size + 17, doc_id, np.frombuffer(payload, f"<u{width}", offset=9).astype("<u4").tobytes()
         start += size + 17
 
 
@@ -76,11 +79,12 @@ def write_records(documents: DataFrame, path: str, end_id: int = 1, tokenizer: s
 
     def framed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(source)
+        width = 2 if max(encoder.n_ids - 1, end_id) < 1 << 16 else 4
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 ids = encoder.encode(part.column(1).to_pylist())
-                records = [frame_record(doc_id, own + end) for doc_id, own in zip(part.column(0).to_pylist(), ids, strict=True)]
+                records = [frame_record(doc_id, own + end, width) for doc_id, own in zip(part.column(0).to_pylist(), ids, strict=True)]
                 yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
     ordered = texts.repartitionByRange(max(1, -(-size // FILE_BYTES)), "doc_id").sortWithinPartitions("doc_id")

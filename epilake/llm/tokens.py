@@ -29,7 +29,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self.n_ids = self._tokenizer.get_vocab_size()
+        self._ends = np.zeros(self.n_ids, bool)
         self._ends[[i for token, i in self._tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self._limit = limit
         self._known: dict[bytes, bytes] = {}

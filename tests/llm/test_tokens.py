@@ -76,6 +76,8 @@ def test_records_come_back_in_order(spark, make_documents, odd_texts, tokenizer)
 def test_damaged_records_are_noticed():
     record = frame_record(-5, b"\1\0\0\0") + b"\n"
     assert [x[2:] for x in parse_records(record * 2)] == [(-5, b"\1\0\0\0")] * 2
+    short = frame_record(-5, b"\1\0\0\0", width=2) + b"\n"
+    assert len(short) == len(record) - 2 and next(parse_records(short))[2:] == (-5, b"\1\0\0\0")
     for damaged in (record[:-1], b"\xff" + record[1:], record[:12] + b"\0" + record[13:]):
         with pytest.raises(ValueError):
             list(parse_records(damaged))
