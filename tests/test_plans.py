@@ -40,7 +40,7 @@ def test_top_counties_limits_each_group_before_shuffling(spark, feeds):
 
 def test_sketches_aggregate_partially(spark, feeds):
     text = _formatted(analyses.approx_distinct_counties(spark, feeds))
-    assert "partial_hll_sketch_agg" in text or "hll_sketch_agg" in text
+    assert "partial_hll_sketch_agg" in text
     text = _formatted(analyses.case_rate_percentiles(spark, feeds))
     assert "percentile_approx" in text
 
