@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+SYMBOLS = string.punctuation.encode()
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -36,11 +38,17 @@ class WordEncoder:
         self._known: dict[bytes, bytes] = {}
 
     def _one_by_one(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        coded = self._tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        return ((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(words, coded, strict=True))
+        for at in range(0, len(words), 1000):  # what the tokenizer returns is far larger than the ids
+            group = words[at : at + 1000]
+            coded = self._tokenizer.encode_batch_fast([word.decode() for word in group], add_special_tokens=False)
+            yield from ((word, np.array(code.ids, "<u4").tobytes()) for word, code in zip(group, coded, strict=True))
 
     def _learn(self, words: set[bytes]) -> None:
-        """Remember the ids of words, letters and closing marks apart.
+        """Remember the ids of words, the symbols that close a word apart.
+
+        The tokenizer takes a run of symbols as one unit, so the whole run is
+        split off, and only after an ASCII letter or digit.  Words that may
+        hold a special token, which is case-sensitive, are encoded as they stand.
 
         Words of letters alone are encoded many at a time, which is much
         faster: each is one unit of the tokenizer, so its ids end where a
@@ -48,8 +56,9 @@ class WordEncoder:
         """
         known, parts = self._known, {}
         for word in words:
-            letters = word.rstrip(b".,;:!?").lower()
-            parts[word] = (letters, word[len(letters) :])
+            letters = word.rstrip(SYMBOLS).lower()
+            apart = letters[-1:].isalnum() and b"|>" not in word
+            parts[word] = (letters, word[len(letters) :]) if apart else (word, b"")
         new = {part for pair in parts.values() for part in pair} - known.keys() - {b""}
         plain = [word for word in new if word.decode().isalpha()]
         known.update(self._one_by_one(list(new.difference(plain))))

@@ -13,7 +13,7 @@ from epilake.llm.tokens import WordEncoder
 from epilake.session import work_dir
 
 # Made-up texts with marks, digits, contractions and special strings next to words.
-HARD_TEXTS = ["It's 1,234.5!!  don't—stop", "á b c d", "x<|endoftext|>y. end", "İstanbul ΣΑΣ", "snake_case ,, . ''", "漢字 and 日本語。"]
+HARD_TEXTS = ["It's 1,234.5!!  don't—stop", "á b c d", "x<|endoftext|>y. end", "İstanbul ΣΑΣ", "snake_case ,, . ''", "漢字 and 日本語。", '(see foo). "The end". "!! 5%, x_. été, न्.', "<|ENDOFTEXT|> a<|EndOfText|>b."]
 
 
 def ids_of(tokenizer, texts, end):
