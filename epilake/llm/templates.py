@@ -27,7 +27,7 @@ UNITS = frozenset(
     "hour hours day days week weeks month months year years cent cents dollar dollars euro euros km/h mph".split()
 )
 NUMBER = re.compile(r"[$€£]?[+-]?\d+(?:[.,:/]\d+)*%?")
-WINDOWS = "window long, id long, position int, slots array<long>"
+WINDOWS = "window long, id long, form int, position int, slots array<long>"
 #: A window needs so many words that are not placeholders to count as evidence.
 LEAST_LITERAL = 3
 
@@ -68,8 +68,24 @@ def word_codes() -> WordCodes:
     return WordCodes()
 
 
-def template_windows(text: bytes, codes: WordCodes, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hash of each window, whether it counts as evidence, slot flags, slot values."""
+def _window_hashes(template: np.ndarray, size: int, form: int) -> np.ndarray:
+    """Hash of each window of words; those of different forms are never equal."""
+    n = max(0, len(template) - size + 1)
+    hashes = np.full(n, form, np.uint64)
+    with np.errstate(over="ignore"):
+        for k in range(size):
+            hashes += template[k : k + n] * _PLACES[k % len(_PLACES)]
+            if k % len(_PLACES) == len(_PLACES) - 1:
+                hashes = mix(hashes)
+    return mix(hashes).view(np.int64)
+
+
+def template_windows(text: bytes, codes: WordCodes, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Form, hash of each window, whether it counts as evidence, slot flags, slot values.
+
+    A capital at the start of a sentence may or may not be that of a name, so
+    there are two forms: such words are plain in form 0, and names in form 1.
+    """
     words = text.split()
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
     ends = code & _ENDS != 0
@@ -79,17 +95,14 @@ def template_windows(text: bytes, codes: WordCodes, size: int) -> tuple[np.ndarr
     starts, code = starts[held], code[held]
     kind, value = code & _KIND, code & _HASH
     after_number = np.concatenate(([False], kind[:-1] == _NUMBER)) if len(kind) else kind != 0
-    slot = (kind == _NUMBER) | ((kind == _UNIT) & after_number) | ((kind == _CAPITAL) & ~starts)
-    template = np.where(slot, kind, value)
-    n = max(0, len(template) - size + 1)
-    hashes, literal = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    with np.errstate(over="ignore"):
+    measure, capital = (kind == _NUMBER) | ((kind == _UNIT) & after_number), kind == _CAPITAL
+    for form, names in enumerate((capital & ~starts, capital)):
+        slot = measure | names
+        hashes = _window_hashes(np.where(slot, kind, value), size, form)
+        literal = np.zeros(len(hashes), np.int64)
         for k in range(size):
-            hashes += template[k : k + n] * _PLACES[k % len(_PLACES)]
-            literal += ~slot[k : k + n]
-            if k % len(_PLACES) == len(_PLACES) - 1:
-                hashes = mix(hashes)
-    return mix(hashes).view(np.int64), literal >= min(LEAST_LITERAL, size), slot, value.view(np.int64)
+            literal += ~slot[k : k + len(hashes)]
+        yield form, hashes, literal >= min(LEAST_LITERAL, size), slot, value.view(np.int64)
 
 
 def _texts(frame: DataFrame, key: str) -> DataFrame:
@@ -106,15 +119,15 @@ def _windows(texts: DataFrame, size: int, known: np.ndarray | None = None) -> Da
         for batch in batches:
             rows: list[tuple] = []
             for own, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                hashes, counts, slot, value = template_windows(text.as_py(), codes, size)
-                if bitmap.value is not None:
-                    counts &= filter_hit(hashes, bitmap.value)
-                for at in np.flatnonzero(counts):
-                    window = slice(at, at + size)
-                    rows.append((hashes[at], own, at, value[window][slot[window]]))
+                for form, hashes, counts, slot, value in template_windows(text.as_py(), codes, size):
+                    if bitmap.value is not None:
+                        counts &= filter_hit(hashes, bitmap.value)
+                    for at in np.flatnonzero(counts):
+                        window = slice(at, at + size)
+                        rows.append((hashes[at], own, form, at, value[window][slot[window]]))
             if rows:
-                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64())]
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds, strict=True)], ["window", "id", "position", "slots"])
+                kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds, strict=True)], ["window", "id", "form", "position", "slots"])
 
     return texts.mapInArrow(cut, WINDOWS)
 
@@ -125,7 +138,9 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, window: int
     A leak is a document in which at least ``share`` of the item's template
     windows occur.  Windows that line up between the two texts belong
     together, and count only if their slots map one to one: each name, number
-    or unit of the item always becomes the same value in the document.
+    or unit of the item always becomes the same value in the document.  Words
+    that start a sentence are first taken as they are, then as names; one of
+    the two has to reach the share.
 
     Result per document and item: ``doc_id``, ``item_id``, ``n_windows``,
     ``n_matched`` and ``same_values`` (false if values were swapped).  Null and
@@ -133,11 +148,11 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, window: int
     Equal items are each reported; rows without an id are left out.
     """
     items = _windows(_texts(benchmark, "item_id"), window).select(
-        "window", F.col("id").alias("item_id"), F.col("position").alias("item_position"), F.col("slots").alias("item_slots")
+        "window", "form", F.col("id").alias("item_id"), F.col("position").alias("item_position"), F.col("slots").alias("item_slots")
     )
-    found = _windows(_texts(documents, "doc_id"), window, key_filter(items, "window"))
+    found = _windows(_texts(documents, "doc_id"), window, key_filter(items, "window")).drop("form")
     paired = found.join(items, "window").withColumn("pairs", F.arrays_zip("item_slots", "slots"))
-    lined_up = paired.groupBy(F.col("id").alias("doc_id"), "item_id", (F.col("position") - F.col("item_position")).alias("shift")).agg(
+    lined_up = paired.groupBy(F.col("id").alias("doc_id"), "item_id", "form", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set("item_position").alias("positions"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")
     )
     distinct = [F.size(F.array_distinct(F.col(f"pairs.{side}"))) for side in ("item_slots", "slots")]
@@ -145,9 +160,11 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, window: int
     same = F.forall("pairs", lambda pair: pair["item_slots"] == pair["slots"])
     matched = (
         lined_up.where(one_to_one)
-        .select("doc_id", "item_id", same.alias("same"), F.explode("positions").alias("position"))
-        .groupBy("doc_id", "item_id")
+        .select("doc_id", "item_id", "form", same.alias("same"), F.explode("positions").alias("position"))
+        .groupBy("doc_id", "item_id", "form")
         .agg(F.count_distinct("position").alias("n_matched"), F.every("same").alias("same_values"))
     )
-    lengths = items.groupBy("item_id").agg(F.count_distinct("item_position").alias("n_windows"))
-    return matched.join(lengths, "item_id").where(F.col("n_matched") >= share * F.col("n_windows")).select("doc_id", "item_id", "n_windows", "n_matched", "same_values")
+    lengths = items.groupBy("item_id", "form").agg(F.count_distinct("item_position").alias("n_windows"))
+    leaks = matched.join(lengths, ["item_id", "form"]).where(F.col("n_matched") >= share * F.col("n_windows"))
+    first = F.min(F.struct("form", "n_windows", "n_matched", "same_values")).alias("first")
+    return leaks.groupBy("doc_id", "item_id").agg(first).select("doc_id", "item_id", "first.n_windows", "first.n_matched", "first.same_values")

@@ -67,6 +67,15 @@ def test_leaks_with_swapped_values_are_found(spark, make_documents):
     assert {(row.doc_id, row.item_id, row.same_values) for row in found} == {(1, 1, True), (2, 1, False)}
 
 
+def test_leaks_with_names_that_start_sentences_are_found(spark, make_documents):
+    # An invented question.
+    item = "Tom has 3 apples. Anna has 5 apples. Tom gives Anna 2 apples. How many apples does Tom have now?"
+    renamed = item.replace("Tom", "Boris").replace("Anna", "Carla")
+    rows = [(1, item), (2, f"It rained. {renamed} It rained."), (3, renamed.replace("does Boris", "does Carla")), (4, "Tom has 3 apples. It rained.")]
+    found = find_benchmark_leaks(make_documents(rows), spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {(row.doc_id, row.same_values) for row in found} == {(1, True), (2, False)}
+
+
 def test_page_text(spark):
     # An invented page with unclosed tags.
     page = """<!DOCTYPE html><html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body>
