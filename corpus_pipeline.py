@@ -19,9 +19,6 @@ from epilake.llm.packing import pack_sequences, token_pieces
 from epilake.llm.templates import find_benchmark_leaks
 from epilake.session import read_feed
 
-#: A document that loses more of its text to repeated lines is left whole.
-MOST_REPEATED = 0.1
-
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that pass the quality rules."""
@@ -29,16 +26,13 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that repeat an earlier line of the corpus.
+    """Remove lines that repeat an earlier line of the corpus, whatever their share of a text.
 
-    Where they make up more than `MOST_REPEATED` of a text, the document is as
-    a rule a copy of another.  It stays whole, so that the next stage, which
-    compares documents, can tell.
+    A document that has lost all its lines is dropped.
     """
-    found = docs.join(repeated_lines(docs), "doc_id", "left")
-    shorter = without_lines(F.col("text"), F.col("repeats"))
-    text = F.when(F.length(shorter) >= F.length("text") * (1 - MOST_REPEATED), shorter).otherwise(F.col("text"))
-    return found.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = docs.join(repeated_lines(docs), "doc_id", "left").withColumn("text", without_lines(F.col("text"), F.col("repeats")))
+    left = found.where(F.col("repeats").isNull() | (F.btrim("text", F.lit(" \t\n\r\f\x0b")) != ""))
+    return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -99,6 +99,14 @@ def test_shards_are_contiguous_and_balanced(make_documents, odd_texts):
     assert byte_balanced_shards(make_documents([])).count() == 0
 
 
+def test_pipeline_removes_repeated_lines_whatever_their_share(spark, make_documents):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    line = "This invented line stands in several documents."
+    rows = [(1, f"{line}\nFirst"), (2, f"{line}\nSecond\n{line}"), (3, f"{line}\n \n{line}"), (4, None), (5, "")]
+    got = corpus_pipeline.drop_repeated_lines(spark, make_documents(rows), "").collect()
+    assert {row.doc_id: (row.text, row.n_chars) for row in got} == {1: (rows[0][1], len(rows[0][1])), 2: ("Second", 6), 4: (None, None), 5: ("", 0)}
+
+
 def test_pipeline_keeps_good_documents_once(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
