@@ -23,6 +23,8 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never read: code, controls and what is not displayed.
 HIDDEN = frozenset("head script style noscript template svg iframe select button textarea object canvas".split())
+#: What may stand in a head; anything else ends a head that was not closed.
+HEAD_PARTS = frozenset("head title base basefont bgsound link meta script style noscript noframes template".split())
 RAW = frozenset(("script", "style", "textarea", "title", "noscript", "iframe"))
 #: A start tag on the left closes an open element on the right.
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
@@ -66,8 +68,11 @@ def parse_page(source: str) -> tuple[list[Block], list[tuple[int, str]]]:
     while found := TOKEN.match(source, at):
         at = found.end()
         closing, tag, attributes = found.groups()
+        text = found[0]
+        if stack[-1][0] == "head" and not closing and (tag.lower() not in HEAD_PARTS if tag else text[:2] not in ("<!", "<?") and not text.isspace()):
+            stack.pop()
+            hidden -= 1
         if tag is None:
-            text = found[0]
             if text[:2] in ("<!", "<?") or hidden:
                 continue
             text = html.unescape(text)

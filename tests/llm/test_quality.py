@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from epilake.llm.outliers import quality_verdicts, text_counts
-from epilake.llm.pages import extract_pages
+from epilake.llm.pages import extract_pages, parse_page
 from epilake.llm.shards import byte_balanced_shards
 from epilake.llm.templates import find_benchmark_leaks
 from epilake.llm.weak_labels import ABSTAIN, BAD, GOOD, estimate_labellers, score_quality
@@ -88,6 +88,12 @@ def test_page_text(spark):
     assert got == {1: (text, len(text)), 2: ("", 0), 3: ("", 0), 4: (text, len(text))}
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<br><p>", "<!-- x --> "])
+def test_a_head_that_is_not_closed_ends_where_the_body_starts(start):
+    page = f"<html><head><meta charset=utf-8><title>No</title><template><p>no</p></template>\n<style>p {{}}</style>{start}An invented text."
+    assert "".join(text for _, text in parse_page(page)[1]).split() == ["An", "invented", "text."]
+
+
 def test_shards_are_contiguous_and_balanced(make_documents, odd_texts):
     rows = odd_texts + [(i, "x" * (i % 50)) for i in range(100, 4100)]
     texts = {i: (text or "").encode() for i, text in rows}
