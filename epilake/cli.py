@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epilake.plans import analyses, datasets, ingest, lake, warehouse
+from epilake.plans import analyses, counties, datasets, ingest, lake, warehouse
 from epilake.sinks.lake import replace_table
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -62,6 +62,12 @@ JOBS: dict[str, Job] = {
     "tests_weekly_positivity": analyses.tests_weekly_positivity,
     "state_hospital_load_weekly": analyses.state_hospital_load_weekly,
     "poll_weekly_averages": analyses.poll_weekly_averages,
+    "poll_weekly_averages_weighted": analyses.poll_weekly_averages_weighted,
+    "cases_revision_history": analyses.cases_revision_history,
+    "county_cases_partitioned_ingest": ingest.county_cases_partitioned_ingest,
+    "county_outbreaks": counties.county_outbreaks,
+    "county_profile": counties.county_profile,
+    "county_factor_correlations": counties.county_factor_correlations,
 }
 
 

@@ -471,6 +471,36 @@ def poll_weekly_averages(polls: DataFrame) -> DataFrame:
     )
 
 
+def pollster_weighted_averages(polls: DataFrame) -> DataFrame:
+    """Average candidate share per state, week and party, every pollster weighing the same.
+
+    A pollster's answers in a group are averaged first, then the pollsters,
+    so one that publishes daily counts no more than one that polls once.
+    Repeated answers count once and national polls (no state) form groups of
+    their own.  ``answers``, ``polls`` and ``pollsters`` say what a mean rests
+    on.  Answers are added up per poll before they are shuffled by pollster,
+    and a poll that several pollsters share is counted at one of them.
+    """
+    group = ["state", "week_start", "candidate_party"]
+    answers = polls.where(F.col("end_date").isNotNull()).select(
+        "question_id", "candidate_id", "poll_id", "pollster_id", "state", week_start("end_date").alias("week_start"), "candidate_party", "pct"
+    ).distinct()
+    per_poll = answers.groupBy(*group, "poll_id", "pollster_id").agg(
+        F.sum("pct").alias("pct"), F.count("pct").alias("given"), F.count(F.lit(1)).alias("answers")
+    )
+    same_poll = Window.partitionBy(*group, "poll_id").orderBy("pollster_id")
+    first = (F.row_number().over(same_poll) == 1) & F.col("poll_id").isNotNull()
+    per_pollster = per_poll.withColumn("polls", first.cast("int")).groupBy(*group, "pollster_id").agg(
+        F.try_divide(F.sum("pct"), F.sum("given")).alias("pct"), F.sum("answers").alias("answers"), F.sum("polls").alias("polls")
+    )
+    return per_pollster.groupBy(*group).agg(
+        F.avg("pct").alias("avg_pct"),
+        F.sum("answers").alias("answers"),
+        F.sum("polls").alias("polls"),
+        F.count("pollster_id").alias("pollsters"),
+    )
+
+
 def region_weekly(
     cases_by_code: DataFrame,
     regions: DataFrame,
@@ -563,6 +593,7 @@ __all__ = [
     "older_band",
     "older_population_rates",
     "older_share",
+    "pollster_weighted_averages",
     "poll_weekly_averages",
     "poverty_band",
     "poverty_band_rates",

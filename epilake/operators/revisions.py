@@ -9,7 +9,7 @@ day-over-day columns against its totals.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions import fips_string, parse_compact_date, parse_iso_date
@@ -70,6 +70,41 @@ def latest_revision(raw: DataFrame, only_dates: DataFrame | None = None, with_fi
     )
 
 
+def revision_history(deliveries: DataFrame) -> DataFrame:
+    """Every published version of each county-day with the span it was current.
+
+    ``deliveries`` has the raw feed's columns.  Of rows that reached the lake
+    at the same moment the one with the greatest ``cases``, then ``deaths``
+    (NULL lowest) counts, as in :func:`latest_revision`.  A row that repeats
+    the counts before it starts no new version.  ``version`` counts from 1;
+    a version holds from ``valid_from`` until just before ``valid_to``, which
+    is the next one's start, or NULL for the current one.  So the spans of a
+    county-day neither overlap nor leave a gap.
+
+    Rows delivered together are combined before the shuffle; both windows
+    then use one partitioning by county-day.
+    """
+    typed = typed_cases(deliveries).where(F.col("date").isNotNull())
+    published = typed.groupBy(*REVISION_KEYS, "ingested_at").agg(F.max(F.struct("cases", "deaths")).alias("counts"))
+    in_order = Window.partitionBy(*REVISION_KEYS).orderBy("ingested_at")
+    changed = published.withColumn("before", F.lag("counts").over(in_order)).where(
+        F.col("before").isNull() | ~F.col("counts").eqNullSafe(F.col("before"))
+    )
+    return changed.select(
+        *REVISION_KEYS,
+        F.row_number().over(in_order).cast("int").alias("version"),
+        "counts.cases",
+        "counts.deaths",
+        F.col("ingested_at").alias("valid_from"),
+        F.lead("ingested_at").over(in_order).alias("valid_to"),
+    )
+
+
+def known_at(history: DataFrame, instant: Column) -> DataFrame:
+    """The versions of a :func:`revision_history` that were current at ``instant``."""
+    return history.where((F.col("valid_from") <= instant) & (F.col("valid_to").isNull() | (F.col("valid_to") > instant)))
+
+
 # Quarantine reasons, in the order the checks are applied.
 CASE_CHECKS = ["bad_date", "unknown_state", "bad_fips", "negative_count"]
 
@@ -164,7 +199,9 @@ __all__ = [
     "REVISION_KEYS",
     "TEST_INCREASE_PAIRS",
     "increase_over",
+    "known_at",
     "latest_revision",
+    "revision_history",
     "tests_increase_audit",
     "typed_cases",
     "validate_cases",

@@ -173,6 +173,17 @@ def poll_weekly_averages(spark: SparkSession, feed_dir: str) -> DataFrame:
     return A.poll_weekly_averages(D.load_polls(read_feed(spark, feed_dir, "poll_answers")))
 
 
+def poll_weekly_averages_weighted(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Average candidate share per state, week and party, every pollster weighing the same."""
+    return A.pollster_weighted_averages(D.load_polls(read_feed(spark, feed_dir, "poll_answers")))
+
+
+def cases_revision_history(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every version of each county-day, from the feed and its later corrections."""
+    feeds = [read_feed(spark, feed_dir, name) for name in ("county_cases", "case_corrections")]
+    return R.revision_history(feeds[0].unionByName(feeds[1]))
+
+
 def enrich_facts(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every loaded cases row with county population and calendar columns."""
     cases = D.load_cases(read_feed(spark, feed_dir, "county_cases"), read_feed(spark, feed_dir, "state_codes"))
@@ -447,6 +458,42 @@ WHERE rn = 1 AND d IS NOT NULL
 GROUP BY state, date_trunc('week', d), candidate_party
 """
 
+# SQL (DuckDB dialect) stating the rows of the same averages with every pollster weighing the same.
+POLL_WEEKLY_AVERAGES_WEIGHTED_SQL = f"""
+WITH answer AS (
+  SELECT state, CAST(date_trunc('week', d) AS DATE) AS week_start, candidate_party, pollster_id, poll_id, pct
+  FROM (SELECT *, {US_DATE_SQL.format(x='end_date')} AS d,
+               row_number() OVER (PARTITION BY question_id, candidate_id ORDER BY poll_id) AS rn FROM poll_answers)
+  WHERE rn = 1 AND d IS NOT NULL),
+weighted AS (
+  SELECT *, avg(pct) OVER (PARTITION BY state, week_start, candidate_party, pollster_id) AS mean,
+         row_number() OVER (PARTITION BY state, week_start, candidate_party, pollster_id ORDER BY poll_id) AS place
+  FROM answer)
+SELECT state, week_start, candidate_party, avg(CASE WHEN place = 1 THEN mean END) AS avg_pct,
+       count(*) AS answers, count(DISTINCT poll_id) AS polls, count(DISTINCT pollster_id) AS pollsters
+FROM weighted GROUP BY state, week_start, candidate_party
+"""
+
+_DELIVERY_COLUMNS = "date, county, state, cases, deaths, ingested_at"
+
+# SQL (DuckDB dialect) stating every version of each county-day and when it was current.
+CASES_REVISION_HISTORY_SQL = f"""
+WITH delivered AS (
+  SELECT {ISO_DATE_SQL.format(x='date')} AS day, * FROM (
+    SELECT {_DELIVERY_COLUMNS} FROM county_cases UNION ALL SELECT {_DELIVERY_COLUMNS} FROM case_corrections)),
+published AS (
+  SELECT *, row_number() OVER (PARTITION BY day, state, county, ingested_at ORDER BY cases DESC NULLS LAST, deaths DESC NULLS LAST) AS place
+  FROM delivered WHERE day IS NOT NULL),
+compared AS (
+  SELECT *, row_number() OVER w AS n, lag(cases) OVER w AS old_cases, lag(deaths) OVER w AS old_deaths
+  FROM published WHERE place = 1 WINDOW w AS (PARTITION BY day, state, county ORDER BY ingested_at))
+SELECT day AS date, state, county, CAST(row_number() OVER w AS INTEGER) AS version, cases, deaths,
+       ingested_at AS valid_from, lead(ingested_at) OVER w AS valid_to
+FROM compared
+WHERE n = 1 OR cases IS DISTINCT FROM old_cases OR deaths IS DISTINCT FROM old_deaths
+WINDOW w AS (PARTITION BY day, state, county ORDER BY ingested_at)
+"""
+
 # SQL (DuckDB dialect) stating the rows of latest rates by share of older residents.
 OLDER_POPULATION_CASE_RATES_SQL = f"""
 WITH per_year AS (

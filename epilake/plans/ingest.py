@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.operators import datasets as D
 from epilake.operators import revisions as R
 from epilake.session import read_feed, work_dir
 from epilake.sinks.lake import merge_upsert, recover, replace_table, staging_path, swap_in
 from epilake.sources import hadoop
 from epilake.plans.analyses import CASES_LATEST_REVISION_SQL
-from epilake.plans.datasets import fips_sql
+from epilake.plans.datasets import ISO_DATE_SQL, fips_sql
+from epilake.sources.lake import table_exists
+from epilake.streaming.cases import INGEST_COLUMNS, INGEST_KEYS, merge_newest
 
 
 # Folder name Spark gives the partition of rows whose partition value is NULL.
@@ -89,6 +92,66 @@ def cases_upsert_corrections(spark: SparkSession, feed_dir: str) -> DataFrame:
     return upsert_corrections(spark, path, read_feed(spark, feed_dir, "case_corrections"))
 
 
+#: The partition column of the ingested cases table: the first day of the month.
+MONTH_COLUMN = "month_start"
+
+
+def ingest_delivery(spark: SparkSession, table_path: str, delivery: str, states: DataFrame) -> list:
+    """Fold one delivery folder of the cases feed into the cases table.
+
+    ``delivery`` holds Parquet files with the feed's columns.  Rows are typed
+    and coded as :func:`~epilake.operators.datasets.load_cases` does; those
+    with a NULL or invalid date or an unlisted state are dropped.  The table
+    keeps one row per (date, state, county): the latest ``ingested_at``,
+    then the greatest cases, deaths and fips.  So deliveries may be split,
+    repeated or arrive in any order, and a run that stopped is simply run
+    again.  Only the months with delivered rows are read and rewritten.
+
+    Returns the first days of those months.
+    """
+    typed = D.load_cases(spark.read.parquet(delivery), states).where(F.col("date").isNotNull()).persist()
+    try:
+        return merge_newest(spark, typed, table_path, INGEST_KEYS, INGEST_COLUMNS, MONTH_COLUMN)
+    finally:
+        typed.unpersist()
+
+
+def ingested_cases(spark: SparkSession, table_path: str) -> DataFrame:
+    """The cases table that :func:`ingest_delivery` keeps; no rows if none was ingested yet."""
+    recover(spark, table_path)
+    if not table_exists(spark, table_path):
+        types = "date date, county string, state_full string, fips string, cases bigint, deaths bigint, code string, ingested_at timestamp_ntz"
+        return spark.createDataFrame([], f"{types}, {MONTH_COLUMN} date")
+    return spark.read.parquet(table_path).select(*INGEST_COLUMNS, MONTH_COLUMN)
+
+
+def county_cases_partitioned_ingest(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Ingest the cases feed, then its corrections, into one table partitioned by month."""
+    table = f"{work_dir(spark, 'cases-ingest')}/cases"
+    for delivery in ("county_cases", "case_corrections"):
+        ingest_delivery(spark, table, f"{feed_dir.rstrip('/')}/{delivery}.parquet", read_feed(spark, feed_dir, "state_codes"))
+    return ingested_cases(spark, table)
+
+
+_DELIVERED = "date, county, state, fips, cases, deaths, ingested_at"
+
+# SQL (DuckDB dialect) stating the cases table after the feed and its corrections were ingested.
+COUNTY_CASES_PARTITIONED_INGEST_SQL = f"""
+WITH delivered AS (
+  SELECT {ISO_DATE_SQL.format(x='c.date')} AS date, c.county, s.State AS state_full, {fips_sql('c.fips', 5)} AS fips,
+         c.cases, c.deaths, s.Code AS code, c.ingested_at
+  FROM (SELECT {_DELIVERED} FROM county_cases UNION ALL SELECT {_DELIVERED} FROM case_corrections) c
+  JOIN state_codes s ON c.state = s.State),
+ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY date, state_full, county
+    ORDER BY ingested_at DESC, cases DESC NULLS LAST, deaths DESC NULLS LAST, fips DESC NULLS LAST) AS place
+  FROM delivered WHERE date IS NOT NULL)
+SELECT date, county, state_full, fips, cases, deaths, code, ingested_at, CAST(date_trunc('month', date) AS DATE) AS month_start
+FROM ranked WHERE place = 1
+"""
+
+
 # SQL (DuckDB dialect) stating the rows of: each raw cases row with the first failing check, or NULL.
 CASES_FEED_VALIDATION_SQL = f"""
 SELECT c.*, CASE

@@ -175,7 +175,6 @@ def sync_feeds(
     spark: SparkSession,
     on_exists: str = "auto",
     partitions: Mapping[str, str] | None = None,
-    drop_repeats: bool = False,
 ) -> DataFrame:
     """Create, upsert or overwrite one lake table per dataset under ``root``.
 
@@ -187,10 +186,11 @@ def sync_feeds(
     For an existing table ``on_exists`` decides: ``'auto'`` upserts keyed
     tables and overwrites unkeyed ones, ``'skip'`` leaves it, ``'overwrite'``
     replaces its rows keeping its schema, and ``'upsert'`` merges on the
-    dataset's keys (an unkeyed dataset is overwritten).  An ambiguous
-    upsert fails that table only and leaves it unchanged; feeds that repeat
-    rows are ambiguous, unless ``drop_repeats`` first reduces them with
-    :func:`without_repeats`.  Returns dataset, action and rows written.
+    dataset's keys (an unkeyed dataset is overwritten).  A new table keeps
+    the feed's repeated rows; before an upsert they are reduced with
+    :func:`without_repeats`.  An upsert that is still ambiguous fails that
+    table only and leaves it unchanged.  Returns dataset, action and the
+    loaded rows with whole keys (0 if nothing was written).
     """
     if on_exists not in ON_EXISTS:
         raise ValueError(f"on_exists must be one of {ON_EXISTS}")
@@ -200,8 +200,6 @@ def sync_feeds(
         rows = feeds[name]()
         if keys:
             rows = rows.where(reduce(and_, [F.col(k).isNotNull() for k in keys]))
-        if keys and drop_repeats:
-            rows = without_repeats(rows, keys)
         path = f"{root}/{name}"
         part = (partitions or {}).get(name)
         if write_if_absent(rows, path, partition_by=[part] if part else None):
@@ -210,7 +208,7 @@ def sync_feeds(
             return name, "skipped", 0
         if keys and on_exists in ("auto", "upsert"):
             try:
-                merge_upsert(spark, path, rows, keys)
+                merge_upsert(spark, path, without_repeats(rows, keys), keys)
             except AmbiguousMerge:
                 return name, "failed", 0
             return name, "upserted", rows.count()
@@ -227,7 +225,6 @@ def sync_lake(
     root: str,
     on_exists: str = "auto",
     partitions: Mapping[str, str] | None = None,
-    drop_repeats: bool = False,
 ) -> DataFrame:
     """Load all eight feeds into the lake at ``root`` (see :func:`sync_feeds`)."""
     states = read_feed(spark, feed_dir, "state_codes")
@@ -241,7 +238,7 @@ def sync_lake(
         "polls": lambda: D.load_polls(read_feed(spark, feed_dir, "poll_answers")),
         "demographics": lambda: D.load_demographics(read_feed(spark, feed_dir, "county_demographics")),
     }
-    return sync_feeds(feeds, root, spark, on_exists, partitions, drop_repeats)
+    return sync_feeds(feeds, root, spark, on_exists, partitions)
 
 
 def lake_sync(spark: SparkSession, feed_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ staging folder renamed in, and the old folder removed.  A failed write
 therefore leaves the old table untouched and readable, and a plan may
 overwrite the very table it reads.  The old folder is set aside under one fixed
 name; :func:`recover` renames it back if a run stopped between the renames, and
-has to come before any read that feeds a write.  This assumes one writer per
-table and is not atomic for concurrent readers.
+has to come before any read that feeds a write.  Where only some partitions
+are replaced, their new versions first wait together beside the table, so that
+a stopped run can be finished.  This assumes one writer per table and is not
+atomic for concurrent readers.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ def _sibling(path: str, tag: str) -> str:
 
 
 PREVIOUS = ".previous"
+REPLACING = ".replacing"
 
 
 def _aside(path: str) -> str:
@@ -54,12 +57,23 @@ def _aside(path: str) -> str:
     return f"{parent}/.{name}{PREVIOUS}"
 
 
+def _replacing(path: str) -> str:
+    """Where complete new partitions wait to be moved into the table ``path``."""
+    parent, name = _split(path)
+    return f"{parent}/.{name}{REPLACING}"
+
+
 def recover(spark: SparkSession, path: str) -> None:
-    """Undo replacements of a table or its partitions that stopped half-way.
+    """Make a table whole again after a replacement that stopped half-way.
 
-    Where a folder is missing but its previous version was set aside, that
-    version is renamed back, so each folder is wholly old or wholly new.
+    New partitions that were complete are all moved in, so the table is as if
+    that run had ended.  Where a folder is missing but its previous version
+    was set aside, that version is renamed back.  Either way the table is
+    wholly old or wholly new.
     """
+    if hadoop.exists(spark, _replacing(path)):
+        _move_partitions_in(spark, path)
+        hadoop.rename(spark, _replacing(path), _sibling(path, "outdated"))
     if not hadoop.exists(spark, path):
         if hadoop.exists(spark, _aside(path)):
             hadoop.rename(spark, _aside(path), path)
@@ -146,20 +160,30 @@ def replace_partitions(df: DataFrame, path: str, column: str) -> list[str]:
     for which ``df`` holds rows; ``df`` must hold their complete new
     contents.  Other partitions are untouched.
 
-    The rows are staged in full first, then each touched partition folder
-    is swapped in by renames, as :func:`replace_table` does for a whole
-    table.  Returns the partition folder names replaced.
+    The rows are staged in full first.  One rename then gives the staged
+    folder its fixed name, and from that moment the replacement counts as
+    done: the partitions are swapped in one by one, and if the run stops
+    between two of them, :func:`recover` moves in the rest.  Before that
+    moment the table is untouched.  Returns the partition folder names
+    replaced.
     """
     spark = df.sparkSession
     recover(spark, path)
     staging = staging_path(path)
     df.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(staging)
-    names = sorted(n for n in hadoop.children(spark, staging) if n.startswith(f"{column}="))
+    hadoop.rename(spark, staging, _replacing(path))
+    names = _move_partitions_in(spark, path)
+    hadoop.delete_tree(spark, _replacing(path))
+    return names
+
+
+def _move_partitions_in(spark: SparkSession, path: str) -> list[str]:
+    """Swap every partition that waits for the table ``path`` into it."""
+    names = sorted(n for n in hadoop.children(spark, _replacing(path)) if "=" in n)
     if names and not hadoop.exists(spark, path):
         hadoop.mkdirs(spark, path)
     for name in names:
-        swap_in(spark, f"{staging}/{name}", f"{path}/{name}")
-    hadoop.delete_tree(spark, staging)
+        swap_in(spark, f"{_replacing(path)}/{name}", f"{path}/{name}")
     return names
 
 

@@ -43,17 +43,24 @@ def newest_per_key(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -
 PARTITION_COLUMN = "month"
 
 
-def write_months(df: DataFrame, table_path: str) -> None:
+def write_months(df: DataFrame, table_path: str, partition: str = PARTITION_COLUMN) -> None:
     """Replace the month partitions ``df`` covers.
 
     The write rebalances rows by month: small batches produce few files,
     and adaptive execution splits a busy month over several tasks.
     """
-    by_month = df.withColumn(PARTITION_COLUMN, F.trunc("date", "month"))
-    replace_partitions(by_month, table_path, PARTITION_COLUMN)
+    by_month = df.withColumn(partition, F.trunc("date", "month"))
+    replace_partitions(by_month, table_path, partition)
 
 
-def merge_newest(spark: SparkSession, batch: DataFrame, table_path: str, keys: Sequence[str], columns: Sequence[str]) -> list:
+def merge_newest(
+    spark: SparkSession,
+    batch: DataFrame,
+    table_path: str,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    partition: str = PARTITION_COLUMN,
+) -> list:
     """Fold a batch into the month-partitioned table, rewriting touched months only.
 
     Returns the first days of the months the batch touched (gathered on the
@@ -68,20 +75,26 @@ def merge_newest(spark: SparkSession, batch: DataFrame, table_path: str, keys: S
     # A month that a stopped run left aside has to be back before it is read.
     recover(spark, table_path)
     if table_exists(spark, table_path):
-        stored = read_table(spark, table_path, columns, months)
+        stored = read_table(spark, table_path, columns, months, partition)
         batch = newest_per_key(stored.unionByName(batch), keys, columns)
-    write_months(batch, table_path)
+    write_months(batch, table_path, partition)
     return months
 
 
-def read_table(spark: SparkSession, table_path: str, columns: Sequence[str], months: list | None = None) -> DataFrame:
+def read_table(
+    spark: SparkSession,
+    table_path: str,
+    columns: Sequence[str],
+    months: list | None = None,
+    partition: str = PARTITION_COLUMN,
+) -> DataFrame:
     """A month-partitioned lake table in its column order, optionally only some months.
 
     Selecting months prunes partitions, so only their files are read.
     """
     df = spark.read.parquet(table_path)
     if months is not None:
-        df = df.where(F.col(PARTITION_COLUMN).isin(months))
+        df = df.where(F.col(partition).isin(months))
     return df.select(*columns)
 
 

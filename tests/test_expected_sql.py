@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from epilake.plans import analyses, datasets, ingest, lake, relational, scalar, warehouse
+from epilake.plans import analyses, counties, datasets, ingest, lake, relational, scalar, warehouse
 from tests.compare import rows_equal
 from tests.conftest import duck
 
@@ -59,6 +59,12 @@ CASES = [
     ("tests_weekly_positivity", analyses.tests_weekly_positivity, analyses.TESTS_WEEKLY_POSITIVITY_SQL),
     ("education_band_case_rates", analyses.education_band_case_rates, analyses.EDUCATION_BAND_CASE_RATES_SQL),
     ("poll_weekly_averages", analyses.poll_weekly_averages, analyses.POLL_WEEKLY_AVERAGES_SQL),
+    ("poll_weekly_averages_weighted", analyses.poll_weekly_averages_weighted, analyses.POLL_WEEKLY_AVERAGES_WEIGHTED_SQL),
+    ("cases_revision_history", analyses.cases_revision_history, analyses.CASES_REVISION_HISTORY_SQL),
+    ("county_cases_partitioned_ingest", ingest.county_cases_partitioned_ingest, ingest.COUNTY_CASES_PARTITIONED_INGEST_SQL),
+    ("county_outbreaks", counties.county_outbreaks, counties.COUNTY_OUTBREAKS_SQL),
+    ("county_profile", counties.county_profile, counties.COUNTY_PROFILE_SQL),
+    ("county_factor_correlations", counties.county_factor_correlations, counties.COUNTY_FACTOR_CORRELATIONS_SQL),
     ("older_population_case_rates", analyses.older_population_case_rates, analyses.OLDER_POPULATION_CASE_RATES_SQL),
     ("state_hospital_load_weekly", analyses.state_hospital_load_weekly, analyses.STATE_HOSPITAL_LOAD_WEEKLY_SQL),
     ("check_row_count", warehouse.check_row_count, warehouse.CHECK_ROW_COUNT_SQL),

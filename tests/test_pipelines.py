@@ -228,13 +228,29 @@ def test_each_year_check_has_its_own_result(spark, scratch_dir):
         warehouse.build_warehouse(spark, f"{root}/export", database)
 
 
-def test_sync_restores_a_stopped_table_and_can_drop_repeats(spark, scratch_dir):
+def test_sync_restores_a_stopped_table_and_drops_repeats_only_on_upsert(spark, scratch_dir):
     root = os.path.join(scratch_dir, "resync")
     schema = "fips string, n int"
-    old, new = spark.createDataFrame([("01", 1)], schema), spark.createDataFrame([("01", 2), ("01", 2), ("02", 3)], schema)
-    sync = lambda rows, **options: [tuple(r) for r in lake.sync_feeds({"poverty": lambda: rows}, root, spark, **options).collect()]
-    assert sync(old) == [("poverty", "created", 1)]
+    old = spark.createDataFrame([("01", 1), ("01", 1)], schema)
+    new = spark.createDataFrame([("01", 2), ("01", 2), ("02", 3)], schema)
+    unclear = spark.createDataFrame([("01", 4), ("01", 5)], schema)
+    sync = lambda rows: [tuple(r) for r in lake.sync_feeds({"poverty": lambda: rows}, root, spark).collect()]
+    stored = lambda: sorted(tuple(r) for r in spark.read.parquet(f"{root}/poverty").collect())
+    assert sync(old) == [("poverty", "created", 2)]
     os.rename(f"{root}/poverty", f"{root}/.poverty.previous")  # as a run leaves it that stops between its renames
-    assert sync(new) == [("poverty", "failed", 0)]
-    assert sync(new, drop_repeats=True) == [("poverty", "upserted", 2)]
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{root}/poverty").collect()) == [("01", 2), ("02", 3)]
+    assert sync(new) == [("poverty", "upserted", 3)]
+    assert stored() == [("01", 2), ("01", 2), ("02", 3)]
+    assert sync(unclear) == [("poverty", "failed", 0)]
+    assert stored() == [("01", 2), ("01", 2), ("02", 3)]
+
+
+def test_a_later_sync_updates_every_feed(spark, small_feeds, scratch_dir):
+    root = os.path.join(scratch_dir, "sync-twice")
+    first = {r["dataset"]: (r["action"], r["rows"]) for r in lake.sync_lake(spark, small_feeds, root).collect()}
+    counts = {name: spark.read.parquet(f"{root}/{name}").count() for name in first}
+    assert first == {name: ("created", n) for name, n in counts.items()}
+    second = {r["dataset"]: (r["action"], r["rows"]) for r in lake.sync_lake(spark, small_feeds, root).collect()}
+    assert second == {name: ("upserted" if lake.SYNC_KEYS[name] else "overwritten", n) for name, n in counts.items()}
+    assert {name: spark.read.parquet(f"{root}/{name}").count() for name in first} == counts
+    cases = spark.read.parquet(f"{root}/cases")
+    assert cases.count() > cases.select(*lake.SYNC_KEYS["cases"]).distinct().count() == cases.distinct().count()

@@ -82,8 +82,8 @@ def test_ingest_survives_a_failure_after_a_write(spark, scratch_dir, monkeypatch
     real = C.write_months
     calls = {"n": 0}
 
-    def write_then_fail(df, path):
-        real(df, path)
+    def write_then_fail(df, path, partition):
+        real(df, path, partition)
         calls["n"] += 1
         if calls["n"] == 2:
             raise RuntimeError("stopped after writing, before the batch was committed")
