@@ -13,6 +13,7 @@ from epilake.llm.packing import pack_sequences, token_pieces
 from epilake.llm.pages import extract_pages
 from epilake.llm.records import token_starts, write_index, write_records
 from epilake.llm.shards import byte_balanced_shards
+from epilake.llm.simhash import near_copies
 from epilake.llm.suffixes import cut_repeats
 from epilake.llm.templates import find_benchmark_leaks
 from epilake.llm.weak_labels import score_quality
@@ -74,3 +75,8 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages of 400 bytes that occur twice."""
     return cut_repeats(read_feed(spark, sf_dir, "documents"))
+
+
+def fingerprint_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with their fingerprint and the group of documents close to it."""
+    return near_copies(read_feed(spark, sf_dir, "documents"))
