@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epilake.llm.alignment import align_tokens, count_links
 from epilake.llm.common import written
 from epilake.llm.jaccard import similar_documents
 from epilake.llm.lines import repeated_lines
@@ -80,3 +81,11 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fingerprint_copies(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All documents with their fingerprint and the group of documents close to it."""
     return near_copies(read_feed(spark, sf_dir, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents with how two tokenizers' tokens match, and how common those matches are."""
+    aligned = align_tokens(read_feed(spark, sf_dir, "documents"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    found = count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
