@@ -18,6 +18,7 @@ from epilake.llm.simhash import near_copies
 from epilake.llm.suffixes import cut_repeats
 from epilake.llm.templates import find_benchmark_leaks
 from epilake.llm.weak_labels import score_quality
+from epilake.llm.whitening import whiten
 from epilake.session import read_feed, work_dir
 
 
@@ -89,3 +90,8 @@ def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
     found = count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", digest, "links"))
     return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All embeddings along their four leading components, with unit variance."""
+    return whiten(read_feed(spark, sf_dir, "embeddings"))
