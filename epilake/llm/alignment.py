@@ -17,6 +17,7 @@ import os
 import pickle
 import re
 import unicodedata
+from base64 import b64decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache, reduce
@@ -29,7 +30,9 @@ from pyspark.sql import functions as F
 
 from epilake.llm.common import written
 
-BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
+#: How the byte-level tokenizer splits a text before it joins bytes.
+BYTE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters of a text that are encoded at once.
 PART_CHARACTERS = 1 << 16
 #: Neighbouring fragments that one step composes.
@@ -37,6 +40,9 @@ FAN = 16
 #: So many words and links of words are remembered; beyond that, memory is emptied.
 KNOWN_WORDS, KNOWN_LINKS = 400_000, 4_000_000
 
+#: More than either tokenizer has ids.
+MOST_IDS = 1 << 16
+
 _NO_IDS = np.zeros(0, np.int64)
 
 
@@ -93,24 +99,39 @@ def added(pairs: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return pairs, np.bincount(place, times, len(pairs)).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _names() -> list[bytes]:
+    """Every id as text, for either tokenizer inside and at the end of its part of a group."""
+    return [f"{i}{end}".encode() for end in (",", "|", ",", ";") for i in range(MOST_IDS)]
+
+
 def group_rows(run: Run) -> tuple[np.ndarray, list[bytes], np.ndarray, np.ndarray]:
     """Groups and links of a run that starts and ends at common offsets.
 
-    Returns the end of each group, its text ``a1,a2|b1``, the end of each
-    link's byte range, and its id pair as one number.
+    Returns the end of each group; for each token, in the order of the
+    groups' texts ``a1,a2|b1;``, its piece of them; the end of each link's
+    byte range; and its id pair as one number.
     """
     a_ends, b_ends = run.a_bounds[1:], run.b_bounds[1:]
-    ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
-    names = [list(map(str, ids.tolist())) for ids in (run.a, run.b)]
-    cuts = [[0, *(np.searchsorted(own, ends) + 1).tolist()] for own in (a_ends, b_ends)]
-    texts = [
-        f"{','.join(names[0][i:j])}|{','.join(names[1][k:l])}".encode()
-        for (i, j), (k, l) in zip(pairwise(cuts[0]), pairwise(cuts[1]), strict=True)
-    ]
+    if not len(a_ends):
+        return _NO_IDS, [], _NO_IDS, _NO_IDS
+    at = np.searchsorted(b_ends, a_ends)
+    shared = b_ends[at] == a_ends
+    ends = a_ends[shared]
+    own = [np.searchsorted(ends, bounds) for bounds in (a_ends, b_ends)]
+    last = [np.append(groups[1:] != groups[:-1], True) for groups in own]
+    order = np.argsort(np.concatenate((own[0] * 2, own[1] * 2 + 1)), kind="stable")
+    places = np.concatenate((run.a + last[0] * MOST_IDS, run.b + (2 + last[1]) * MOST_IDS))[order]
+    names = list(map(_names().__getitem__, places.tolist()))
     # Between two neighbouring offsets exactly one token of each covers the bytes.
-    pieces = np.union1d(a_ends, b_ends)
-    pairs = run.a[np.searchsorted(a_ends, pieces)] << 32 | run.b[np.searchsorted(b_ends, pieces)]
-    return ends, texts, pieces, pairs
+    apart = np.ones(len(b_ends), bool)
+    apart[at[shared]] = False
+    between = np.flatnonzero(apart)
+    pieces = np.concatenate((a_ends, b_ends[between]))
+    order = np.argsort(pieces, kind="stable")
+    a = np.concatenate((run.a, run.a[np.searchsorted(a_ends, b_ends[between])]))
+    b = np.concatenate((run.b[at], run.b[between]))
+    return ends, names, pieces[order], (a << 32 | b)[order]
 
 
 @dataclass
@@ -150,22 +171,11 @@ def fragment(run: Run) -> Fragment:
     common = np.intersect1d(run.a_bounds, run.b_bounds)
     if not len(common):
         return Fragment(run, Closed(), None, len(run.a), len(run.b))
-    _, texts, _, pairs = group_rows(run.between(common[0], common[-1]))
-    closed = Closed(texts, len(texts), *added(pairs, np.ones(len(pairs))))
+    ends, names, _, pairs = group_rows(run.between(common[0], common[-1]))
+    closed = Closed([b"".join(names)[:-1]] if names else [], len(ends), *added(pairs, np.ones(len(pairs))))
     return Fragment(run.between(None, common[0]), closed, run.between(common[-1], None), len(run.a), len(run.b))
 
 
-def _byte_of_letter() -> dict[str, int]:
-    """The byte that each letter of a byte-level vocabulary stands for.
-
-    Visible Latin-1 characters stand for themselves, the other bytes for the
-    characters from U+0100 on, in order.
-    """
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [byte for byte in range(256) if byte not in visible]
-    return {chr(byte): byte for byte in visible} | {chr(0x100 + k): byte for k, byte in enumerate(others)}
-
-
 class PairEncoder:
     """Encodes texts with both tokenizers and aligns them, remembering words.
 
@@ -175,20 +185,19 @@ class PairEncoder:
     """
 
     def __init__(self, folder: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
+        from tiktoken import Encoding
 
-        self._a = Tokenizer.from_file(os.path.join(folder, BYTE_TOKENIZER))
-        self._a.encode_special_tokens = True
+        with open(os.path.join(folder, BYTE_TOKENIZER), "rb") as lines:
+            ids = {b64decode(token): int(i) for token, i in map(bytes.split, lines)}
+        self._a = Encoding(BYTE_TOKENIZER, pat_str=BYTE_PATTERN, mergeable_ranks=ids, special_tokens={})
         self._b = SentencePieceProcessor(model_file=os.path.join(folder, PIECE_TOKENIZER))
-        letters = _byte_of_letter()
-        tokens = sorted((i, token) for token, i in self._a.get_vocab().items())
-        self._a_bytes = [bytes(letters.get(c, 0) for c in token) for _, token in tokens]
         pieces = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        self._a_bytes = sorted(ids, key=ids.get)
         self._b_bytes = [
             bytes([int(piece[3:5], 16)]) if self._b.is_byte(i) else piece.replace("▁", " ").encode() for i, piece in enumerate(pieces)
         ]
+        self._sizes = [np.array(list(map(len, tokens))) for tokens in (self._a_bytes, self._b_bytes)]
         self._joined = {pair for piece in pieces for pair in pairwise(piece.replace("▁", " "))}
         self._forget()
 
@@ -218,33 +227,39 @@ class PairEncoder:
         before the second one keeps the tokenizer from adding a space; it is
         never joined with anything.
         """
-        a = self._a.encode(a_text, add_special_tokens=False).ids if a_text else []
-        b = self._b.encode("\n" + b_text, num_threads=1)[2:]
-        found = [self._a_bytes[i] for i in a], [self._b_bytes[i] for i in b]
-        same = b"".join(found[0]) == a_text.encode() and b"".join(found[1]) == b_text.encode()
-        ends = [np.cumsum([start, *map(len, parts)]) for start, parts in zip((a_start, b_start), found, strict=True)]
-        return Run(np.array(a, np.int64), ends[0], np.array(b, np.int64), ends[1]), same
+        ids = self._a.encode_ordinary(a_text), self._b.encode("\n" + b_text, num_threads=1)[2:]
+        texts = [b"".join(map(own.__getitem__, i)) for own, i in zip((self._a_bytes, self._b_bytes), ids, strict=True)]
+        a, b = (np.array(i, np.int64) for i in ids)
+        bounds = [np.cumsum(np.append(start, own[i])) for start, own, i in zip((a_start, b_start), self._sizes, (a, b), strict=True)]
+        return Run(a, bounds[0], b, bounds[1]), texts == [a_text.encode(), b_text.encode()]
 
     def _learn(self, words: list[str]) -> None:
-        """Remember words, many at a time if they keep their bytes."""
-        for at in range(0, len(words), 500):
-            group = words[at : at + 500]
-            text = "".join(f" {word}" for word in group)
+        """Remember words, many at a time if they keep their bytes.
+
+        White space at the end of a word, the last of a text, would be taken
+        together with the space before a next one.
+        """
+        alone = [word for word in words if not word or word[-1].isspace()]
+        words = [word for word in words if word and not word[-1].isspace()]
+        for at in range(0, len(words), 2000):
+            group = words[at : at + 2000]
+            text = f" {' '.join(group)}"
             run, same = self.run(text, 0, text, 0)
             if same:
                 self._remember(group, run, True)
             else:
-                for word in group:
-                    run, same = self.run(f" {word}", 0, f" {word}", 0)
-                    self._remember([word], run if same else empty_run(0), same)
+                alone += group
+        for word in alone:
+            run, same = self.run(f" {word}", 0, f" {word}", 0)
+            self._remember([word], run if same else empty_run(0), same)
 
     def _remember(self, words: list[str], run: Run, same: bool) -> None:
         ends = np.cumsum([len(word.encode()) + 1 for word in words]) if same else np.zeros(1, np.int64)
-        group_ends, texts, link_ends, pairs = group_rows(run)
+        group_ends, names, link_ends, pairs = group_rows(run)
         cuts = [np.searchsorted(own, ends, "right") for own in (run.a_bounds[1:], run.b_bounds[1:], group_ends, link_ends)]
         counts = np.stack([np.diff(cut, prepend=0) for cut in cuts[:3]] + [np.full(len(words), int(same))], axis=1)
         self._place.update(zip(words, range(len(self._texts), len(self._texts) + len(words)), strict=True))
-        self._texts += [b";".join(texts[i:j]) for i, j in pairwise([0, *cuts[2].tolist()])]
+        self._texts += [b"".join(names[i:j])[:-1] for i, j in pairwise([0, *(cuts[0] + cuts[1]).tolist()])]
         self._new.append((counts, cuts[3], pairs))
 
     def learn(self, texts: list[list[str]]) -> None:

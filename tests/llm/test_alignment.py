@@ -24,15 +24,17 @@ def whole(folder):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
 
-    first = Tokenizer.from_file(os.path.join(folder, G.BYTE_TOKENIZER))
+    first = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
     first.encode_special_tokens = True
     second = SentencePieceProcessor(model_file=os.path.join(folder, G.PIECE_TOKENIZER))
-    letters = G._byte_of_letter()
+    # A byte-level vocabulary writes visible Latin-1 characters as they are, the other bytes as U+0100 and on.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    letters = {chr(b): b for b in visible} | {chr(0x100 + k): b for k, b in enumerate(b for b in range(256) if b not in visible)}
 
     def align(text):
         if not text:
             return "", Counter(), 0, 0
-        a = [(i, bytes(letters[c] for c in first.id_to_token(i))) for i in first.encode(f" {text}", add_special_tokens=False).ids]
+        a = [(i, bytes([letters[c] for c in first.id_to_token(i)])) for i in first.encode(f" {text}", add_special_tokens=False).ids]
         b = [(i, second.id_to_piece(i)) for i in second.encode(text, num_threads=1)]
         b = [(i, bytes([int(p[3:5], 16)]) if second.is_byte(i) else p.replace("▁", " ").encode()) for i, p in b]
         if any(b"".join(x for _, x in tokens) != f" {text}".encode() for tokens in (a, b)):
@@ -57,7 +59,7 @@ def whole(folder):
 HARD = [
     "two  spaces   and\n lines \n\n  more\t x ", " starts", "ends ", "  ", "don't we'll 'sabc x1y2 3,000.50 (a) [b] a'b",
     "<|endoftext|> and <s> </s> <unk>", "▁ is no space", "日本語のテキスト、です。 漢字", "é ï ﬁ a　b \x1c c\x1c d \u0085 e", "🙂🙂 family👨‍👩‍👧", "a\x00b",
-    "x" * 700, "漢字" * 300 + "。" + "abc1" * 100,
+    "a" + " " * 900 + "b", "\n" * 300 + "x", " " * 77, "x" * 700, "漢字" * 300 + "。" + "abc1" * 100,
 ]
 
 
