@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from epilake.sources import hadoop
+from epilake.sources.remote import RANGE_BYTES, fetch_lines
 
 PathArg = str | Sequence[str]
 
@@ -198,16 +199,17 @@ def scan_matching(
     return reader.json(paths)
 
 
-def scan_url_csv(spark: SparkSession, url: str, landing_dir: str) -> DataFrame:
+def scan_url_csv(spark: SparkSession, url: str, landing_dir: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Fetch a CSV file by URL onto shared storage, then read it with inference.
 
-    The file is copied once, through the Spark driver's Hadoop client, to
-    ``landing_dir`` (a folder every executor can read); the read itself is
-    distributed.  An unreachable URL is an error.
+    The executors fetch byte ranges of the file side by side and write them
+    below ``landing_dir``, a folder that they all can read; a server without
+    ranges is read by one task.  Only the header passes through the Spark
+    driver.  Quoted fields must not hold line breaks.  An unreachable URL is
+    an error.
     """
-    name = url.rstrip("/").rsplit("/", 1)[-1] or "download.csv"
-    target = f"{landing_dir.rstrip('/')}/{uuid.uuid4().hex[:12]}/{name}"
-    hadoop.copy_file(spark, url, target)
+    target = f"{landing_dir.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+    fetch_lines(spark, url, range_bytes).write.text(target)
     return scan_csv_infer(spark, target)
 
 

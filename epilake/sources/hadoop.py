@@ -48,14 +48,3 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 def delete_tree(spark: SparkSession, path: str) -> None:
     filesystem(spark, path).delete(jpath(spark, path), True)
-
-
-def copy_file(spark: SparkSession, src: str, dst: str) -> None:
-    """Copy one file between any two Hadoop file systems (http(s) included)."""
-    conf = spark._jsc.hadoopConfiguration()
-    src_p, dst_p = jpath(spark, src), jpath(spark, dst)
-    ok = spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        src_p.getFileSystem(conf), src_p, dst_p.getFileSystem(conf), dst_p, False, True, conf
-    )
-    if not ok:
-        raise OSError(f"could not copy {src} to {dst}")

@@ -79,6 +79,38 @@ def test_url_scan_lands_then_reads(spark, folder):
         S.scan_url_csv(spark, f"file://{folder}/src/missing.csv", f"{folder}/landing")
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 64, 1 << 20])
+@pytest.mark.parametrize("end", ["\n", "\r\n", ""])
+def test_url_ranges_share_out_all_lines(spark, scratch_dir, range_bytes, end):
+    # Made-up rows with lines shorter and longer than a range, and quoted commas.
+    rows = [(k, "x" * (k * 5 % 23), "é, ñ") for k in range(12)]
+    lines = ["\ufeffid,text,name"] + [f'{a},{b},"{c}"' for a, b, c in rows]
+    folder = f"{scratch_dir}/ranges-{range_bytes}-{len(end)}"
+    path = f"{folder}/source.csv"
+    _write(path, (end or "\n").join(lines) + end)
+    df = S.scan_url_csv(spark, f"file://{path}", f"{folder}/landing", range_bytes)
+    assert df.columns == ["id", "text", "name"]
+    assert sorted(tuple(r) for r in df.collect()) == [(a, b or None, c) for a, b, c in rows]
+
+
+def test_url_without_ranges_is_one_task(spark, folder, monkeypatch):
+    from epilake.sources import remote
+
+    monkeypatch.setattr(remote, "range_size", lambda url: None)
+    _write(f"{folder}/src/stream.csv", "a,b\n" + "".join(f"{k},{k}\n" for k in range(25_000)))
+    lines = remote.fetch_lines(spark, f"file://{folder}/src/stream.csv", 10)
+    assert lines.rdd.getNumPartitions() == 1 and lines.count() == 25_001
+
+
+def test_url_that_ends_early_is_an_error(folder):
+    from epilake.sources import remote
+
+    _write(f"{folder}/src/cut.csv", "a\n1\n2\n")
+    assert list(remote.lines_from(f"file://{folder}/src/cut.csv", 2, None, 6)) == [b"1", b"2"]
+    with pytest.raises(OSError, match="ended after 6 of 9 bytes"):
+        list(remote.lines_from(f"file://{folder}/src/cut.csv", 2, None, 9))
+
+
 def test_table_exists(spark, folder):
     rows = spark.createDataFrame([("Aldora", "AL")], "state_full string, code string")
     replace_table(rows, f"{folder}/plain")
