@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.common import written
+from epilake.llm.common import slices, written
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How the byte-level tokenizer splits a text before it joins bytes.
@@ -323,12 +323,6 @@ FRAGMENTS = "row binary, doc_id long, part long, fragment binary"
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups binary, links array<struct<pair: bigint, times: bigint>>"
 
 
-def _slices(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for at in range(0, batch.num_rows, count):
-            yield batch.slice(at, count)
-
-
 def _aligned_rows(ids: list[int | None], found: list[Fragment]) -> pa.RecordBatch:
     """Rows of `ALIGNED` for fragments of whole texts."""
     closed = [one.closed for one in found]
@@ -352,7 +346,7 @@ def _short_texts(texts: DataFrame, folder: str) -> DataFrame:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pair_encoder(folder)
-        for batch in _slices(batches, 500):
+        for batch in slices(batches, 500):
             words = [words_of(f" {text}") if text else [] for text in batch.column(1).to_pylist()]
             encoder.learn(words)
             yield _aligned_rows(batch.column(0).to_pylist(), [encoder.known(own) for own in words])
@@ -365,7 +359,7 @@ def _long_texts(texts: DataFrame, folder: str, size: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pair_encoder(folder)
-        for batch in _slices(batches, 1):
+        for batch in slices(batches, 1):
             doc_id, text = batch.column(0), f" {batch.column(1)[0].as_py()}"
             row, starts = os.urandom(16), (0, 0)
             stretches = zip(*(pairwise(cuts(text, size, parts)) for parts in (encoder.a_parts, encoder.b_parts)), strict=True)
@@ -378,7 +372,7 @@ def _long_texts(texts: DataFrame, folder: str, size: int) -> DataFrame:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = pair_encoder(folder)
-        for batch in _slices(batches, 1):
+        for batch in slices(batches, 1):
             row, doc_id, part, a, a_start, b, b_start = batch.to_pylist()[0].values()
             if (a, a_start) == (b, b_start) and a.startswith(" "):
                 words = words_of(a)
@@ -390,7 +384,7 @@ def _long_texts(texts: DataFrame, folder: str, size: int) -> DataFrame:
             yield _fragment_row(row, doc_id, part, found)
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches, 1):
+        for batch in slices(batches, 1):
             yield _aligned_rows(batch.column(1).to_pylist(), [pickle.loads(batch.column(3)[0].as_py())])
 
     parts = written(texts.mapInArrow(cut, PARTS), "text-parts")
@@ -406,7 +400,7 @@ def _composed(fragments: DataFrame) -> DataFrame:
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, None
-        for batch in _slices(batches, 1):
+        for batch in slices(batches, 1):
             row = batch.to_pylist()[0]
             own, found = (row["row"], row["doc_id"], row["part"]), pickle.loads(row["fragment"])
             if own == key:

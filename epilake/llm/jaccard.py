@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.llm.common import keep_maybe, mix, text_bytes, written
+from epilake.llm.common import keep_maybe, mix, slices, text_bytes, written
 from epilake.llm.components import connected_components
 
 #: Elements that a signature covers on average, where small sets allow it.
@@ -30,7 +30,9 @@ LEAST_COVERED = 8
 MANY_PARTS = 16
 #: A block of documents that is compared at once has at most so many documents
 #: and about so many shingles.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 2048, 2_000_000
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 1024, 500_000
+#: Documents whose signatures a task holds at a time.
+SIGNED_DOCUMENTS = 2000
 _WORD_SEEDS = np.array([0xA0761D6478BD642F, 0xE7037ED1A0B428DB], np.uint64)
 
 
@@ -116,7 +118,7 @@ def _signature_rows(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, SIGNED_DOCUMENTS):
             ids, nodes, sizes, keys = batch.column(0), [], [], {}
             for text in batch.column(1):
                 hashes = shingle_hashes(text.as_py(), size)

@@ -77,7 +77,8 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 24) -> Dat
 
     Result per document with a repeat: ``doc_id`` and ``repeats``, the sorted
     line numbers from 0.  Null texts have no lines; rows without a ``doc_id``
-    are left out.
+    are left out.  Rows repeated with one ``doc_id`` are one document, whose
+    lines do not repeat those of its copy.
     """
     lines = text_lines(documents.where("doc_id is not null")).withColumn("line_id", F.xxhash64("line"))
     # The text is part of the one aggregate, so that all uses below share one shuffle of it.
@@ -91,7 +92,7 @@ def repeated_lines(documents: DataFrame, edits: int = 2, least: int = 24) -> Dat
     marked = kinds.select("line_id", F.struct("first.doc_id", "first.line_no").alias("first")).join(later, "line_id", "left")
     found = lines.select("doc_id", "line_no", "line_id").join(marked, "line_id")
     found = found.where(F.col("near").isNotNull() | (F.struct("doc_id", "line_no") != F.col("first")))
-    return found.groupBy("doc_id").agg(F.sort_array(F.collect_list("line_no")).alias("repeats"))
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("repeats"))
 
 
 def without_lines(text: Column, repeats: Column) -> Column:

@@ -136,11 +136,14 @@ def quality_verdicts(documents: DataFrame, core: float = 0.75, steps: int = 4, z
 
     Result per document: ``doc_id``, `COUNTS`, ``base_failed``, ``distance``
     (null if not within the limits) and ``kept``.  Null texts count as empty,
-    null languages and sources as one of their own.
+    null languages and sources as one of their own.  Repeated rows and rows
+    without a ``doc_id`` are each judged.
     """
     failed = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    counted = written(count_texts(documents).withColumn("base_failed", failed).withColumn("x", statistic_vector()), "text-counts")
-    within = written(with_pools(counted.where("not base_failed").select("doc_id", "lang", "source", "x"), least_pool).select("doc_id", "pool", "x"), "pools")
+    # Rows are told apart by a number of their own, since an id may be missing or repeated.
+    numbered = count_texts(documents).withColumn("row", F.monotonically_increasing_id())
+    counted = written(numbered.withColumn("base_failed", failed).withColumn("x", statistic_vector()), "text-counts")
+    within = written(with_pools(counted.where("not base_failed").select("row", "lang", "source", "x"), least_pool).select("row", "pool", "x"), "pools")
     size = len(STATISTICS)
     middle = [F.percentile_approx(F.col("x")[k], 0.5).alias(f"m{k}") for k in range(size)]
     medians = within.groupBy("pool").agg(*middle).select("pool", F.array(*[f"m{k}" for k in range(size)]).alias("mean"))
@@ -152,12 +155,13 @@ def quality_verdicts(documents: DataFrame, core: float = 0.75, steps: int = 4, z
         far = within.join(estimates, "pool").select("pool", "x", _distance().alias("far"))
         edge = far.groupBy("pool").agg(F.percentile_approx("far", core).alias("edge"))
         estimates = written(_estimates(far.join(edge, "pool").where("far <= edge")), "estimates")
-    far = within.join(estimates, "pool").select("doc_id", "pool", _distance().alias("far"))
+    far = within.join(estimates, "pool").select("row", "pool", _distance().alias("far"))
     # The nearest texts understate the spread: scale so that the median distance is the expected one.
     scale = far.groupBy("pool").agg((F.percentile_approx("far", 0.5) / chi_square(0, size)).alias("scale"))
-    judged = far.join(scale, "pool").select("doc_id", (F.col("far") / F.greatest("scale", F.lit(1.0))).alias("distance"))
+    judged = far.join(scale, "pool").select("row", (F.col("far") / F.greatest("scale", F.lit(1.0))).alias("distance"))
     return (
-        counted.select("doc_id", *COUNTS, "base_failed")
-        .join(judged, "doc_id", "left")
+        counted.select("row", "doc_id", *COUNTS, "base_failed")
+        .join(judged, "row", "left")
+        .drop("row")
         .withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= chi_square(z, size)))
     )

@@ -239,11 +239,16 @@ def cut_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
     or another; all its occurrences go, the first included.  Texts are taken
     as UTF-8 bytes, and strings are judged on the input.
 
-    Result per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
-    (unbroken removed runs) and ``kept_sha256`` of the remaining bytes.  Null
-    texts count as empty; rows without a ``doc_id`` are left out.
+    Result per row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``
+    (unbroken removed runs), ``kept_sha256`` of the remaining bytes, and
+    ``text``, those bytes as text, without characters that were cut apart.  Null
+    texts count as empty.  Repeated rows repeat each other's strings, and rows
+    without a ``doc_id`` stay.
     """
-    texts = text_bytes(documents.where("doc_id is not null"))
+    # Rows are told apart by a number of their own, since an id may be missing or repeated.
+    held = text_bytes(documents).withColumn("row", F.monotonically_increasing_id())
+    held = written(held, "numbered-texts")
+    texts = held.select(F.col("row").alias("doc_id"), "text")
     judged = written(_judged(_spans(texts, length)), "spans")
     partly = written(_partly_repeated(texts, judged.where("anchor is not null"), length), "partly")
     runs = judged.where("anchor is null").union(partly).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))
@@ -260,15 +265,19 @@ def cut_repeats(documents: DataFrame, length: int = 400) -> DataFrame:
                 gone = np.cumsum(steps)[:-1] > 0
                 spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
                 kept = np.frombuffer(text, np.uint8)[~gone].tobytes()
-                rows.append((doc_id, int(gone.sum()), spans, hashlib.sha256(kept).hexdigest()))
+                rows.append((doc_id, int(gone.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
             if rows:
-                yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["doc_id", "n_removed", "n_spans", "kept_sha256"])
+                yield pa.record_batch([pa.array(x) for x in zip(*rows)], ["row", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     runs = written(runs, "runs")
     cut = keep_maybe(texts, "doc_id", runs).join(runs, "doc_id").select("doc_id", "text", "runs")
-    cut = cut.mapInArrow(removed, "doc_id long, n_removed long, n_spans long, kept_sha256 string")
-    plain = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("whole"))
+    cut = cut.mapInArrow(removed, "row long, n_removed long, n_spans long, kept_sha256 string, kept string")
     none = F.lit(0).cast("long")
-    return plain.join(cut, "doc_id", "left").select(
-        "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"), F.coalesce("kept_sha256", "whole").alias("kept_sha256")
+    return held.join(cut, "row", "left").select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.coalesce("n_removed", none).alias("n_removed"),
+        F.coalesce("n_spans", none).alias("n_spans"),
+        F.coalesce("kept_sha256", F.sha2("text", 256)).alias("kept_sha256"),
+        F.coalesce("kept", F.col("text").cast("string")).alias("text"),
     )

@@ -97,7 +97,8 @@ def score_quality(documents: DataFrame, sample: int = 4000) -> DataFrame:
     hashes of their id, and then applied to every whole text.
 
     Result per document: ``doc_id``, ``weak_label`` (chance of being good by
-    the votes), ``score`` (by the scorer) and ``kept`` (score of 0.5 or more).
+    the votes, the mean over rows with one id), ``score`` (by the scorer) and
+    ``kept`` (score of 0.5 or more).
     Null texts count as empty; if nothing can be learnt all are kept.  Rows
     without a ``doc_id`` are left out.
     """
@@ -110,7 +111,7 @@ def score_quality(documents: DataFrame, sample: int = 4000) -> DataFrame:
     votes = np.array([row[: len(names)] for row in patterns])
     good = estimate_labellers(votes, np.array([row["n"] for row in patterns], float))[1]
     chances = documents.sparkSession.createDataFrame([(*map(int, v), float(g)) for v, g in zip(votes, good, strict=True)], ", ".join(f"{n} int" for n in names) + ", weak_label double")
-    labelled = voted.join(F.broadcast(chances), names).select("doc_id", "weak_label")
+    labelled = voted.join(F.broadcast(chances), names).groupBy("doc_id").agg(F.avg("weak_label").alias("weak_label"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

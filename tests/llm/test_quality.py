@@ -33,6 +33,17 @@ def test_quality_rules_reject_junk_and_odd_texts(make_documents, odd_texts):
     assert quality_verdicts(make_documents([])).count() == 0
 
 
+def test_each_row_is_judged_once(make_documents, odd_texts):
+    draw = random.Random(6)
+    prose = [(i % 150, " ".join(f"{draw.choice('some plain words that people write'.split())}{draw.randrange(900)}" for _ in range(90))) for i in range(300)]
+    rows = prose + [(None, prose[0][1])] * 2 + odd_texts
+    judged = quality_verdicts(make_documents(rows)).collect()
+    assert len(judged) == len(rows) and sum(row.doc_id is None for row in judged) == 2
+    assert all((row.distance is None) == row.base_failed for row in judged)
+    scored = score_quality(make_documents(rows)).collect()
+    assert len(scored) == len(rows) - 2
+
+
 def test_labellers_are_weighed_by_how_often_they_agree():
     draw = np.random.default_rng(3)
     truth = draw.random(5000) < 0.5
@@ -113,6 +124,21 @@ def test_pipeline_removes_repeated_lines_whatever_their_share(spark, make_docume
     assert {row.doc_id: (row.text, row.n_chars) for row in got} == {1: (rows[0][1], len(rows[0][1])), 2: ("Second", 6), 4: (None, None), 5: ("", 0)}
 
 
+def test_pipeline_keeps_one_row_for_each_id(spark, make_documents):
+    corpus_pipeline = pytest.importorskip("corpus_pipeline")
+    draw = random.Random(7)
+    prose = [(i, " ".join(f"{draw.choice('some plain words that people write'.split())}{draw.randrange(900)}" for _ in range(90))) for i in range(40)]
+    docs = make_documents([*prose, prose[3], (4, "Not first " + prose[4][1]), (None, prose[5][1]), (50, None), (50, "")]).withColumnRenamed("key", "repeats")
+    kept = corpus_pipeline.drop_poor_documents(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id, row.text) for row in kept.collect()) == [(i, min(text, "Not first " + text) if i == 4 else text) for i, text in prose]
+    assert corpus_pipeline.drop_repeated_lines(spark, kept, "").count() == 40
+    none = docs.limit(0)
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        none = stage(spark, none, "")
+        assert none.columns == docs.columns and none.count() == 0
+
+
 def test_pipeline_keeps_good_documents_once(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     root = os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")

@@ -105,10 +105,19 @@ def test_cut_repeats(make_documents, odd_texts):
             if counts[text[k : k + 60]] > 1:
                 gone[k : k + 60] = b"\1" * 60
         kept = bytes(x for x, out in zip(text, gone, strict=True) if not out)
-        expected[i] = (len(text), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest())
+        expected[i] = (len(text), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore"))
     assert {row[0]: tuple(row[1:]) for row in cut_repeats(make_documents(rows), 60).collect()} == expected
 
 
+def test_rows_that_share_an_id_or_have_none(make_documents):
+    passage = "".join(chr(97 + k * k % 23) for k in range(90))
+    rows = [(1, f"one {passage}"), (1, f"one {passage}"), (1, "short"), (None, passage), (2, "other text")]
+    got = sorted((str(row.doc_id), row.n_removed, row.text) for row in cut_repeats(make_documents(rows), 60).collect())
+    assert got == [("1", 0, "short"), ("1", 94, ""), ("1", 94, ""), ("2", 0, "other text"), ("None", 90, "")]
+    lines = {row.doc_id: row.repeats for row in repeated_lines(make_documents([(1, "a\nb\na"), (1, "a\nb\na"), (2, "b")])).collect()}
+    assert lines == {1: [2], 2: [0]}
+
+
 def test_empty_tables(make_documents):
     none = make_documents([])
     assert [f(none).count() for f in (repeated_lines, similar_documents, cut_repeats)] == [0, 0, 0]
