@@ -21,8 +21,19 @@ from epilake.session import read_feed
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
-    return docs.join(quality_verdicts(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep the documents that pass the quality rules, one row for each id.
+
+    Later stages name documents by their id, so rows without one go, and of
+    rows that share one the first by text, then by the other columns, stays.
+    """
+    known = docs.where("doc_id is not null")
+    repeated = known.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    others = [name for name in docs.columns if name not in ("doc_id", "text")]
+    first = F.min(F.struct("text", *others)).alias("first")
+    single = known.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("doc_id", "first.*")
+    once = known.join(repeated, "doc_id", "left_anti").unionByName(single)
+    rejected = quality_verdicts(once).where("not kept").select("doc_id")
+    return once.join(rejected, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +41,9 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A document that has lost all its lines is dropped.
     """
-    found = docs.join(repeated_lines(docs), "doc_id", "left").withColumn("text", without_lines(F.col("text"), F.col("repeats")))
-    left = found.where(F.col("repeats").isNull() | (F.btrim("text", F.lit(" \t\n\r\f\x0b")) != ""))
+    repeats = repeated_lines(docs).withColumnRenamed("repeats", "_repeats")
+    found = docs.join(repeats, "doc_id", "left").withColumn("text", without_lines(F.col("text"), F.col("_repeats")))
+    left = found.where(F.col("_repeats").isNull() | (F.btrim("text", F.lit(" \t\n\r\f\x0b")) != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
