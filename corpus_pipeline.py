@@ -17,6 +17,7 @@ from epilake.llm.lines import repeated_lines, without_lines
 from epilake.llm.outliers import quality_verdicts
 from epilake.llm.packing import pack_sequences, token_pieces
 from epilake.llm.templates import find_benchmark_leaks
+from epilake.operators.relational import bounded_broadcast
 from epilake.session import read_feed
 
 
@@ -27,7 +28,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     rows that share one the first by text, then by the other columns, stays.
     """
     known = docs.where("doc_id is not null")
-    repeated = known.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = bounded_broadcast(known.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
     first = F.min(F.struct("text", *others)).alias("first")
     single = known.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("doc_id", "first.*")
