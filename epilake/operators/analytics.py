@@ -30,6 +30,18 @@ def rate(count: Column, population: Column, per: int = PER_100K) -> Column:
     return F.when(population != 0, count.cast("double") * F.lit(per) / population.cast("double"))
 
 
+def pearson(x: Column, y: Column, least: int = 2) -> tuple[Column, Column]:
+    """Two aggregates: the rows that have both values, and their correlation.
+
+    The correlation is NULL for fewer than ``least`` such rows or if either
+    side is constant over them.
+    """
+    both = x.isNotNull() & y.isNotNull()
+    x, y = (F.when(both, side.cast("double")) for side in (x, y))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y)) & (F.count(x) >= least)
+    return F.count(x), F.try_divide(F.covar_pop(x, y), F.when(varies, F.stddev_pop(x) * F.stddev_pop(y)))
+
+
 def daily_increase(
     df: DataFrame,
     keys: Sequence[str] = ("state", "county"),
@@ -127,6 +139,38 @@ def hospital_load_weekly(tests: DataFrame) -> DataFrame:
     )
 
 
+#: Days by which a measure may follow new positive tests, and the least pairs of days for a correlation.
+LAG_DAYS, LEAST_PAIRS = 42, 30
+
+
+def wave_lags(tests: DataFrame, lag_days: int = LAG_DAYS, least_pairs: int = LEAST_PAIRS) -> DataFrame:
+    """How hospital load and deaths follow new positive tests, by state and lag.
+
+    The rise of positives over seven days is paired with people in hospital,
+    and with the rise of deaths, 0 to ``lag_days`` days later.  ``best`` marks
+    the lag with the greatest correlation, the smallest if tied.  Exact
+    repeats count once; a state has one row per day otherwise.  Each day
+    meets ``lag_days`` + 1 others, so the pairs grow with the days.
+    """
+    cols = ["date", "state", "positive", "death", "hospitalizedCurrently"]
+    days = tests.select(*[_c(tests, c).alias(c) for c in cols]).distinct()
+    days = days.withColumn("date", parse_compact_date("date")).where(F.col("date").isNotNull())
+    week_before = Window.partitionBy("state").orderBy(F.unix_date("date")).rangeBetween(-7, -7)
+    rises = {name: F.col(name) - F.max(name).over(week_before) for name in ("positive", "death")}
+    days = days.select("state", "date", rises["positive"].alias("rise"), rises["death"].alias("death"), "hospitalizedCurrently")
+    lags = F.explode(F.sequence(F.lit(0), F.lit(lag_days))).alias("lag_days")
+    earlier = days.select("state", "date", "rise", lags).withColumn("date", F.date_add("date", F.col("lag_days")))
+    paired = earlier.join(days.drop("rise"), ["state", "date"], "left")
+    found = []
+    for measure in ("hospitalizedCurrently", "death"):
+        pairs, correlation = pearson(F.col("rise"), F.col(measure), least_pairs)
+        found.append(F.struct(F.lit(measure).alias("measure"), pairs.alias("pairs"), correlation.alias("correlation")))
+    rows = paired.groupBy("state", "lag_days").agg(F.array(*found).alias("found")).select("state", "lag_days", F.inline("found"))
+    ranked = Window.partitionBy("state", "measure").orderBy(F.col("correlation").desc_nulls_last(), "lag_days")
+    best = (F.row_number().over(ranked) == 1) & F.col("correlation").isNotNull()
+    return rows.select("state", "measure", "lag_days", "pairs", "correlation", best.alias("best"))
+
+
 def weekly_positivity(tests: DataFrame) -> DataFrame:
     """Share of new tests that were positive, per state code and week.
 
@@ -471,6 +515,55 @@ def poll_weekly_averages(polls: DataFrame) -> DataFrame:
     )
 
 
+def polls_with_case_rates(
+    polls: DataFrame, increases: DataFrame, populations: DataFrame, states: DataFrame, per: int = PER_100K
+) -> DataFrame:
+    """Every poll answer with the new cases per resident where and while the poll was taken.
+
+    A poll's area is its state, or every state of the lookup for a national
+    poll.  ``new_cases`` adds up the area's daily increases from ``start_date``
+    to ``end_date``: the difference of two running totals, looked up by day,
+    so no answer meets more than two rows.  Without valid dates the cases are
+    NULL.  Exact repeats count once; no answer is dropped.
+
+    Running totals have one row per state and day, so they are broadcast
+    after a check of their number.
+    """
+    listed = states.select(_c(states, "State").alias("state")).distinct()
+    # The area of a national poll is the null state, which no row of the feeds has.
+    national = lambda rows: rows.join(bounded_broadcast(listed), "state", "left_semi").withColumn("state", F.lit(None).cast("string"))
+    daily = increases.where(F.col("state").isNotNull() & F.col("date").isNotNull()).groupBy("state", "date").agg(F.sum("new_cases").alias("n"))
+    people = populations.select(F.col("State").alias("state"), "pop_estimate_2018").where(F.col("state").isNotNull())
+    people = people.unionByName(national(people)).groupBy("state").agg(F.sum("pop_estimate_2018").alias("population"))
+
+    first, last = daily.agg(F.min("date"), F.max("date")).first()
+    answers = polls.select(*POLL_ANSWER_COLUMNS).distinct()
+    valid = F.col("end_date") >= F.col("start_date")
+    field_days = F.when(valid, F.datediff("end_date", "start_date") + 1)
+    found = answers.withColumn("field_days", field_days).withColumn("new_cases", F.when(valid, F.lit(0).cast("long")))
+    if first is not None:
+        areas = daily.unionByName(national(daily))
+        calendar = areas.select("state").distinct().select("state", F.explode(F.sequence(F.lit(first), F.lit(last))).alias("date"))
+        same_day = F.col("d.state").eqNullSafe(F.col("a.state")) & (F.col("d.date") == F.col("a.date"))
+        by_day = areas.groupBy("state", "date").agg(F.sum("n").alias("n"))
+        dense = calendar.alias("d").join(by_day.alias("a"), same_day, "left").select("d.state", "d.date", "n")
+        so_far = F.sum("n").over(Window.partitionBy("state").orderBy("date"))
+        totals = bounded_broadcast(dense.select(F.col("state").alias("area"), F.col("date").alias("day"), F.coalesce(so_far, F.lit(0)).alias("total")))
+        for name, day in (("before", F.date_sub("start_date", 1)), ("until", F.col("end_date"))):
+            side = totals.withColumnsRenamed({"area": f"{name}_area", "day": f"{name}_day", "total": name})
+            met = F.col("state").eqNullSafe(F.col(f"{name}_area")) & (F.least(day, F.lit(last)) == F.col(f"{name}_day"))
+            found = found.join(side, met, "left").drop(f"{name}_area", f"{name}_day")
+        cases = F.coalesce("until", F.lit(0)) - F.coalesce("before", F.lit(0))
+        found = found.withColumn("new_cases", F.when(valid, cases)).drop("before", "until")
+    people = bounded_broadcast(people.withColumnRenamed("state", "area"))
+    joined = found.join(people, F.col("state").eqNullSafe(F.col("area")), "left")
+    daily_rate = rate(F.col("new_cases"), F.col("population"), per) / F.col("field_days")
+    return joined.select(*POLL_ANSWER_COLUMNS, "field_days", "new_cases", "population", daily_rate.alias("daily_cases_per_100k"))
+
+
+POLL_ANSWER_COLUMNS = ["question_id", "candidate_id", "state", "candidate_party", "pct", "start_date", "end_date"]
+
+
 def pollster_weighted_averages(polls: DataFrame) -> DataFrame:
     """Average candidate share per state, week and party, every pollster weighing the same.
 
@@ -588,11 +681,13 @@ __all__ = [
     "hospital_load_weekly",
     "late_arrivals",
     "latest_per_capita",
+    "pearson",
     "per_capita",
     "OLDER_AGE_GROUPS",
     "older_band",
     "older_population_rates",
     "older_share",
+    "polls_with_case_rates",
     "pollster_weighted_averages",
     "poll_weekly_averages",
     "poverty_band",
@@ -603,6 +698,7 @@ __all__ = [
     "rolling_average",
     "state_trend",
     "tests_weekly",
+    "wave_lags",
     "weekly_positivity",
     "top_counties",
     "total_test_results",

@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epilake.functions import fips_string
-from epilake.operators.analytics import OLDER_AGE_GROUPS, PER_100K, rate
+from epilake.operators.analytics import OLDER_AGE_GROUPS, PER_100K, pearson, rate
 from epilake.operators.relational import resolve_column
 from epilake.operators.revisions import typed_cases
 
@@ -187,26 +189,124 @@ def correlations(profile: DataFrame, factors: Sequence[str] = FACTORS, outcomes:
     aggregates, rows = [], []
     for i, factor in enumerate(factors):
         for j, outcome in enumerate(outcomes):
-            both = F.col(factor).isNotNull() & F.col(outcome).isNotNull()
-            x, y = (F.when(both, F.col(c).cast("double")) for c in (factor, outcome))
-            varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-            spread = F.when(varies, F.stddev_pop(x) * F.stddev_pop(y))
+            counties, correlation = pearson(F.col(factor), F.col(outcome))
             name = f"pair_{i}_{j}"
-            aggregates.append(F.struct(F.count(x).alias("counties"), F.try_divide(F.covar_pop(x, y), spread).alias("r")).alias(name))
+            aggregates.append(F.struct(counties.alias("counties"), correlation.alias("r")).alias(name))
             rows.append(F.struct(F.lit(factor).alias("factor"), F.lit(outcome).alias("outcome"), F.col(name).alias("found")))
     pairs = profile.agg(*aggregates).select(F.inline(F.array(*rows)))
     return pairs.select("factor", "outcome", "found.counties", F.col("found.r").alias("correlation"))
 
 
+#: The most counties whose distances to each other are worked out at once.
+PEER_BLOCK = 2000
+_COUNTY = "state string, county string, fips string, cases_per_100k double, deaths_per_100k double"
+_PEERS = f"own_state string, own_county string, distance double, {_COUNTY}"
+
+
+def _scaled(profile: DataFrame, factors: Sequence[str]) -> DataFrame:
+    """Counties with all values; ``x`` has each factor with mean 0 and standard deviation 1."""
+    known = profile.dropna(subset=[*OUTCOMES, *factors])
+    spread = [F.struct(F.avg(f).alias("mean"), F.stddev_pop(f).alias("sd"), (F.min(f) < F.max(f)).alias("varies")) for f in factors]
+    scales = known.agg(F.array(*spread).alias("scales"))
+    scale = [F.col("scales")[k] for k in range(len(factors))]
+    x = [F.when(s["varies"], (F.col(f) - s["mean"]) / s["sd"]).otherwise(0.0) for f, s in zip(factors, scale, strict=True)]
+    # The scales are one row.
+    return known.join(F.broadcast(scales)).select("state", "county", "fips", *OUTCOMES, F.array(*x).alias("x"))
+
+
+def nearest_counties(profile: DataFrame, peers: int = 10, factors: Sequence[str] = FACTORS, block: int = PEER_BLOCK) -> DataFrame:
+    """Each county's nearest others by scaled factors: a row per pair, with ``distance``.
+
+    Every county is compared with every other, in pairs of blocks of at most
+    about ``block`` counties, each a task of its own that passes on only the
+    nearest; the nearest of those are the result.  Ties go to the smaller
+    state, then county.
+    """
+    scaled = _scaled(profile, factors)
+    count = -(-scaled.count() // block) or 1
+    number = F.pmod(F.xxhash64("state", "county"), F.lit(count))
+    others = F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    rows = scaled.withColumn("number", number)
+    own = rows.select(F.col("number").alias("i"), others.alias("j"), "*")
+    other = rows.select(others.alias("i"), F.col("number").alias("j"), "*")
+    other = other.toDF(*other.columns)  # columns of its own, apart from the other side's
+
+    def compared(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        right = right.sort_values(["state", "county"], key=lambda names: names.str.encode("utf-8"), ignore_index=True)
+        a, b = (np.array(side["x"].tolist()).reshape(len(side), len(factors)) for side in (left, right))
+        found = []
+        for k, (state, county) in enumerate(zip(left["state"], left["county"], strict=True)):
+            distance = np.sqrt(((b - a[k]) ** 2).sum(axis=1)) if len(b) else np.zeros(0)
+            distance[(right["state"] == state) & (right["county"] == county)] = np.inf
+            near = np.argsort(distance, kind="stable")[:peers]
+            near = near[np.isfinite(distance[near])]
+            found.append(right.iloc[near].assign(own_state=state, own_county=county, distance=distance[near]))
+        names = [field.split()[0] for field in _PEERS.split(", ")]
+        return pd.concat(found)[names] if found else pd.DataFrame({name: [] for name in names})
+
+    near = own.groupBy("i", "j").cogroup(other.groupBy("i", "j")).applyInPandas(compared, _PEERS)
+    ranked = Window.partitionBy("own_state", "own_county").orderBy("distance", "state", "county")
+    return near.withColumn("place", F.row_number().over(ranked)).where(F.col("place") <= peers)
+
+
+def county_peers(profile: DataFrame, peers: int = 10, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """Each county's rates beside those of the counties most like it.
+
+    ``profile`` comes from :func:`county_profile`.  ``peer_fips`` lists the
+    ``peers`` nearest counties (see :func:`nearest_counties`), nearest first;
+    a ratio above 1 says that the county is hit harder than they are.  A
+    county that lacks a rate or a factor has no peers and is nobody's peer.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct("place", "fips")))
+    means = [F.avg(outcome).alias(f"peer_{outcome}") for outcome in OUTCOMES]
+    found = nearest_counties(profile, peers, factors).groupBy(F.col("own_state").alias("state"), F.col("own_county").alias("county"))
+    joined = profile.select("state", "county", *OUTCOMES).join(found.agg(in_order["fips"].alias("peer_fips"), *means), ["state", "county"], "left")
+    ratios = [F.try_divide(outcome, f"peer_{outcome}").alias(outcome.replace("per_100k", "ratio")) for outcome in OUTCOMES]
+    peer_fips = F.coalesce("peer_fips", F.array().cast("array<string>")).alias("peer_fips")
+    return joined.select("state", "county", *OUTCOMES, peer_fips, *[f"peer_{outcome}" for outcome in OUTCOMES], *ratios)
+
+
+#: Days that are forecast, and days over which growth is measured.
+FORECAST_DAYS, GROWTH_DAYS = 7, 14
+
+
+def forecast_totals(revisions: DataFrame, days: int = FORECAST_DAYS, growth_days: int = GROWTH_DAYS) -> DataFrame:
+    """Each county's cumulative cases and deaths on the ``days`` days after the latest date.
+
+    A total goes on growing as it did on average over the ``growth_days``
+    days before its last known value, and never falls.  A county without any
+    known deaths gets no forecast of them.
+    """
+    last_day = revisions.agg(F.max("date").alias("last_day"))
+    until = Window.partitionBy("state", "county").orderBy(F.unix_date("date")).rangeBetween(Window.unboundedPreceding, -growth_days)
+    totals = ["cases", "deaths"]
+    before = {f"{t}_before": F.coalesce(F.last(t, ignorenulls=True).over(until), F.lit(0)) for t in totals}
+    known = [F.max(F.when(F.col(t).isNotNull(), F.struct("date", t, f"{t}_before"))).alias(f"last_{t}") for t in totals]
+    counties = revisions.select("state", "county", "date", *totals).withColumns(before).groupBy("state", "county").agg(*known)
+    ahead = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("ahead")
+    dated = counties.join(F.broadcast(last_day)).select("*", ahead).withColumn("date", F.date_add("last_day", F.col("ahead")))
+    forecasts = []
+    for t in totals:
+        last = F.col(f"last_{t}")
+        growth = F.greatest(last[t] - last[f"{t}_before"], F.lit(0)) / growth_days
+        forecasts.append((last[t] + growth * F.datediff("date", last["date"])).alias(f"forecast_{t}"))
+    return dated.select("state", "county", "date", *forecasts)
+
+
 __all__ = [
     "FACTORS",
+    "FORECAST_DAYS",
+    "GROWTH_DAYS",
     "GAP_DAYS",
     "HIGH_RATE",
     "OUTCOMES",
     "correlations",
     "county_codes",
+    "county_peers",
     "county_profile",
+    "forecast_totals",
     "latest_counts",
+    "nearest_counties",
     "outbreaks",
     "population_by_code",
     "resident_shares",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from epilake.functions import month_of, year_of
 from epilake.operators import analytics as A
 from epilake.operators import datasets as D
+from epilake.operators import profiles as P
 from epilake.operators import revisions as R
 from epilake.operators.relational import bounded_broadcast
 from epilake.plans.datasets import ISO_DATE_SQL, LOAD_CASES_SQL, US_DATE_SQL, fips_sql
@@ -178,6 +179,41 @@ def poll_weekly_averages_weighted(spark: SparkSession, feed_dir: str) -> DataFra
     return A.pollster_weighted_averages(D.load_polls(read_feed(spark, feed_dir, "poll_answers")))
 
 
+def polls_with_case_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Every poll answer beside the new cases per resident where and while the poll was taken."""
+    return A.polls_with_case_rates(
+        D.load_polls(read_feed(spark, feed_dir, "poll_answers")),
+        A.daily_increase(_revisions(spark, feed_dir, with_fips=False), measures={"cases": "new_cases"}),
+        _populations(spark, feed_dir),
+        read_feed(spark, feed_dir, "state_codes"),
+    )
+
+
+def state_wave_lags(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """By how many days hospital load and deaths follow new positive tests in each state."""
+    return A.wave_lags(read_feed(spark, feed_dir, "state_tests"))
+
+
+#: The feeds that a profile covers.
+FEEDS = [
+    "state_codes",
+    "county_cases",
+    "case_corrections",
+    "state_tests",
+    "county_population",
+    "county_forecasts",
+    "poverty_estimates",
+    "education_levels",
+    "county_demographics",
+    "poll_answers",
+]
+
+
+def feeds_profile(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Missing, distinct, dominant and extreme values of every column of all feeds."""
+    return P.profile_tables({name: read_feed(spark, feed_dir, name) for name in FEEDS})
+
+
 def cases_revision_history(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Every version of each county-day, from the feed and its later corrections."""
     feeds = [read_feed(spark, feed_dir, name) for name in ("county_cases", "case_corrections")]
@@ -474,6 +510,63 @@ SELECT state, week_start, candidate_party, avg(CASE WHEN place = 1 THEN mean END
 FROM weighted GROUP BY state, week_start, candidate_party
 """
 
+# SQL (DuckDB dialect) stating each poll answer with the cases of its area on its field days.
+POLLS_WITH_CASE_RATES_SQL = f"""
+WITH inc AS ({DAILY_INCREASE_SQL}),
+daily AS (SELECT state, date, sum(new_cases) AS n FROM inc GROUP BY state, date),
+answer AS (
+  SELECT CAST(question_id AS VARCHAR) AS question_id, candidate_id, state, candidate_party, pct,
+         {US_DATE_SQL.format(x='start_date')} AS start_date, {US_DATE_SQL.format(x='end_date')} AS end_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY question_id, candidate_id ORDER BY poll_id) AS place FROM poll_answers)
+  WHERE place = 1),
+field AS (SELECT DISTINCT state, start_date, end_date FROM answer WHERE end_date >= start_date),
+met AS (
+  SELECT f.state, f.start_date, f.end_date, sum(d.n) AS new_cases
+  FROM field f JOIN daily d ON d.date BETWEEN f.start_date AND f.end_date
+   AND (d.state = f.state OR (f.state IS NULL AND d.state IN (SELECT State FROM state_codes)))
+  GROUP BY f.state, f.start_date, f.end_date),
+people AS (
+  SELECT State AS state, sum(Population_Estimate_2018) AS population FROM county_population GROUP BY State
+  UNION ALL
+  SELECT NULL, sum(Population_Estimate_2018) FROM county_population WHERE State IN (SELECT State FROM state_codes)),
+joined AS (
+  SELECT a.*, CAST(CASE WHEN a.end_date >= a.start_date THEN a.end_date - a.start_date + 1 END AS INTEGER) AS field_days,
+         CAST(CASE WHEN a.end_date >= a.start_date THEN coalesce(m.new_cases, 0) END AS BIGINT) AS new_cases,
+         CAST(p.population AS BIGINT) AS population
+  FROM answer a
+  LEFT JOIN met m ON a.state IS NOT DISTINCT FROM m.state AND a.start_date = m.start_date AND a.end_date = m.end_date
+  LEFT JOIN people p ON a.state IS NOT DISTINCT FROM p.state)
+SELECT *, CASE WHEN population <> 0 THEN CAST(new_cases AS DOUBLE) * 100000 / population / field_days END AS daily_cases_per_100k
+FROM joined
+"""
+
+_COMPACT_SQL = "TRY_CAST(substr({x}, 1, 4) || '-' || substr({x}, 5, 2) || '-' || substr({x}, 7, 2) AS DATE)".format(x="CAST(date AS VARCHAR)")
+
+# SQL (DuckDB dialect) stating the correlation of each state's new positive tests with later load and deaths.
+STATE_WAVE_LAGS_SQL = f"""
+WITH t AS (
+  SELECT DISTINCT state, {_COMPACT_SQL} AS d, positive, death, hospitalizedCurrently AS load FROM state_tests
+  WHERE {_COMPACT_SQL} IS NOT NULL),
+day AS (
+  SELECT t.state, t.d, t.positive - b.positive AS rise, t.death - b.death AS death, t.load
+  FROM t LEFT JOIN t b ON t.state = b.state AND b.d = t.d - 7),
+pair AS (
+  SELECT a.state, l.range AS lag_days, a.rise, b.death, b.load
+  FROM day a CROSS JOIN range(43) l LEFT JOIN day b ON a.state = b.state AND b.d = a.d + CAST(l.range AS INTEGER)),
+long AS (
+  SELECT state, 'hospitalizedCurrently' AS measure, lag_days, rise AS x, load AS y FROM pair
+  UNION ALL SELECT state, 'death', lag_days, rise, death FROM pair),
+checked AS (SELECT state, measure, lag_days, x, y, x IS NOT NULL AND y IS NOT NULL AS ok FROM long),
+found AS (
+  SELECT state, measure, lag_days, count(CASE WHEN ok THEN 1 END) AS pairs,
+         CASE WHEN count(CASE WHEN ok THEN 1 END) >= 30 AND min(CASE WHEN ok THEN x END) < max(CASE WHEN ok THEN x END)
+               AND min(CASE WHEN ok THEN y END) < max(CASE WHEN ok THEN y END) THEN corr(x, y) END AS correlation
+  FROM checked GROUP BY state, measure, lag_days)
+SELECT state, measure, CAST(lag_days AS INTEGER) AS lag_days, pairs, correlation,
+       correlation IS NOT NULL AND row_number() OVER (PARTITION BY state, measure ORDER BY correlation DESC NULLS LAST, lag_days) = 1 AS best
+FROM found
+"""
+
 _DELIVERY_COLUMNS = "date, county, state, cases, deaths, ingested_at"
 
 # SQL (DuckDB dialect) stating every version of each county-day and when it was current.

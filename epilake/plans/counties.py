@@ -43,6 +43,16 @@ def county_factor_correlations(spark: SparkSession, feed_dir: str) -> DataFrame:
     return C.correlations(county_profile(spark, feed_dir))
 
 
+def county_peers(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Each county's rates beside those of the ten counties most like it."""
+    return C.county_peers(county_profile(spark, feed_dir))
+
+
+def county_cases_forecast(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Cumulative cases and deaths of each county on the seven days after the feed ends."""
+    return C.forecast_totals(R.latest_revision(read_feed(spark, feed_dir, "county_cases"), with_fips=False))
+
+
 _CODES_SQL = f"SELECT state, county, max({fips_sql('fips', 5)}) AS fips FROM county_cases GROUP BY state, county"
 _POPULATION_SQL = f"""
 SELECT {fips_sql('Id2', 5)} AS fips, CAST(sum(Population_Estimate_2018) AS BIGINT) AS population

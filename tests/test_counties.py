@@ -120,3 +120,79 @@ def test_answers_that_equal_a_pollsters_mean_change_nothing(spark):
     few, many = (A.pollster_weighted_averages(spark.createDataFrame(r, schema)).first() for r in (rows, more))
     assert few["avg_pct"] == many["avg_pct"] == 53.0
     assert (few["answers"], many["answers"]) == (3, 23) and few["polls"] == many["polls"] == 3 and many["pollsters"] == 2
+
+
+def _plain_peers(rows, peers):
+    """The nearest others of each complete county, by comparing all of them."""
+    whole = [r for r in rows if all(r[c] is not None for c in C.FACTORS + C.OUTCOMES)]
+    x = np.array([[float(r[f]) for f in C.FACTORS] for r in whole]).reshape(len(whole), 7)
+    spread = x.std(axis=0)
+    x = (x - x.mean(axis=0)) / np.where(x.max(axis=0) > x.min(axis=0), spread, np.inf) if len(x) else x
+    found = {}
+    for k, own in enumerate(whole):
+        order = sorted((round(float(np.sqrt(((x[k] - x[i]) ** 2).sum())), 9), r["state"], r["county"], i) for i, r in enumerate(whole) if i != k)
+        found[own["state"], own["county"]] = [whole[i] for *_, i in order[:peers]]
+    return found
+
+
+@pytest.mark.parametrize("block", [2000, 9])
+def test_peers_are_the_nearest_counties(spark, monkeypatch, block):
+    monkeypatch.setattr(C, "PEER_BLOCK", block)
+    rng = np.random.default_rng(block)
+    values = rng.normal(size=(50, 9)).round(3) + 5
+    values[:, 2] = 1.0  # a constant factor
+    values[10:14] = values[9]  # counties that are all alike
+    rows = [(f"{'AÉz'[k % 3]}", f"county {k}", f"{k:05d}", *(None if rng.random() < 0.02 else float(v) for v in row)) for k, row in enumerate(values)]
+    columns = C.FACTORS + C.OUTCOMES
+    profile = spark.createDataFrame(rows, "state string, county string, fips string, " + ", ".join(f"{c} double" for c in columns)).persist()
+    rows = profile.collect()
+    want = _plain_peers(rows, 4)
+    near = C.nearest_counties(profile, 4, block=block).orderBy("place").collect()
+    got = {}
+    for r in near:
+        got.setdefault((r["own_state"], r["own_county"]), []).append(r["fips"])
+    assert len(want) > 20 and got == {k: [r["fips"] for r in v] for k, v in want.items()}
+    found = C.county_peers(profile, 4).collect()
+    assert len(found) == len(rows)
+    for r in found:
+        own = want.get((r["state"], r["county"]), [])
+        assert r["peer_fips"] == [p["fips"] for p in own]
+        if own:
+            mean = sum(p["cases_per_100k"] for p in own) / len(own)
+            assert r["peer_cases_per_100k"] == pytest.approx(mean) and r["cases_ratio"] == pytest.approx(r["cases_per_100k"] / mean)
+        else:
+            assert r["peer_cases_per_100k"] is None is r["cases_ratio"]
+    # Another unit of a factor changes nothing.
+    scaled = profile.withColumn("median_income", F.col("median_income") / 1000 + 7)
+    assert {tuple(r)[:2]: r["peer_fips"] for r in C.county_peers(scaled, 4).collect()} == {tuple(r)[:2]: r["peer_fips"] for r in found}
+    profile.unpersist()
+
+
+def test_forecasts_never_fall_and_beat_the_last_total(spark, feeds):
+    from epilake.plans.counties import county_cases_forecast
+
+    forecast = county_cases_forecast(spark, feeds).persist()
+    latest = R.latest_revision(spark.read.parquet(f"{feeds}/county_cases.parquet"), with_fips=False)
+    last = {(r["state"], r["county"]): r for r in latest.groupBy("state", "county").agg(
+        F.max_by("cases", F.when(F.col("cases").isNotNull(), F.col("date"))).alias("cases"),
+        F.max_by("deaths", F.when(F.col("deaths").isNotNull(), F.col("date"))).alias("deaths"),
+    ).collect()}
+    series = {}
+    for r in forecast.orderBy("date").collect():
+        series.setdefault((r["state"], r["county"]), []).append(r)
+    assert series.keys() == last.keys()
+    for key, days in series.items():
+        assert len(days) == 7
+        for total in ("cases", "deaths"):
+            values = [r[f"forecast_{total}"] for r in days]
+            if last[key][total] is None:
+                assert values == [None] * 7
+            else:
+                assert values == sorted(values) and values[0] >= last[key][total]
+    later = R.typed_cases(spark.read.parquet(f"{feeds}/case_corrections.parquet"))
+    rows = later.select("state", "county", "date", "cases", "deaths").join(forecast, ["state", "county", "date"]).collect()
+    assert rows
+    error = {t: sum(abs(r[f"forecast_{t}"] - r[t]) for r in rows if r[t] is not None and r[f"forecast_{t}"] is not None) for t in ("cases", "deaths")}
+    plain = {t: sum(abs(last[r["state"], r["county"]][t] - r[t]) for r in rows if r[t] is not None and r[f"forecast_{t}"] is not None) for t in ("cases", "deaths")}
+    assert error["cases"] <= plain["cases"] / 2 and error["deaths"] < plain["deaths"]
+    forecast.unpersist()

@@ -60,6 +60,8 @@ CASES = [
     ("education_band_case_rates", analyses.education_band_case_rates, analyses.EDUCATION_BAND_CASE_RATES_SQL),
     ("poll_weekly_averages", analyses.poll_weekly_averages, analyses.POLL_WEEKLY_AVERAGES_SQL),
     ("poll_weekly_averages_weighted", analyses.poll_weekly_averages_weighted, analyses.POLL_WEEKLY_AVERAGES_WEIGHTED_SQL),
+    ("polls_with_case_rates", analyses.polls_with_case_rates, analyses.POLLS_WITH_CASE_RATES_SQL),
+    ("state_wave_lags", analyses.state_wave_lags, analyses.STATE_WAVE_LAGS_SQL),
     ("cases_revision_history", analyses.cases_revision_history, analyses.CASES_REVISION_HISTORY_SQL),
     ("county_cases_partitioned_ingest", ingest.county_cases_partitioned_ingest, ingest.COUNTY_CASES_PARTITIONED_INGEST_SQL),
     ("county_outbreaks", counties.county_outbreaks, counties.COUNTY_OUTBREAKS_SQL),
