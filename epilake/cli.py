@@ -68,6 +68,11 @@ JOBS: dict[str, Job] = {
     "county_outbreaks": counties.county_outbreaks,
     "county_profile": counties.county_profile,
     "county_factor_correlations": counties.county_factor_correlations,
+    "county_peers": counties.county_peers,
+    "county_cases_forecast": counties.county_cases_forecast,
+    "polls_with_case_rates": analyses.polls_with_case_rates,
+    "state_wave_lags": analyses.state_wave_lags,
+    "feeds_profile": analyses.feeds_profile,
 }
 
 

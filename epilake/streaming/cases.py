@@ -98,7 +98,7 @@ def read_table(
     return df.select(*columns)
 
 
-def _start(
+def start_stream(
     spark: SparkSession,
     source_glob: str,
     schema: StructType,
@@ -106,6 +106,7 @@ def _start(
     handle,
     files_per_batch: int | None,
 ):
+    """Start a stream over the files that are there, handled batch by batch."""
     reader = spark.readStream.schema(schema)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -142,7 +143,7 @@ def ingest_cases_stream(
         finally:
             typed.unpersist()
 
-    query = _start(spark, source_glob, schema, checkpoint, handle, files_per_batch)
+    query = start_stream(spark, source_glob, schema, checkpoint, handle, files_per_batch)
     query.awaitTermination()
     return read_table(spark, table_path, INGEST_COLUMNS)
 
@@ -188,7 +189,7 @@ def stream_state_totals(
             current = read_table(spark, revisions_path, REVISION_COLUMNS, months)
             write_months(state_totals(current).select(*TOTALS_COLUMNS), totals_path)
 
-    query = _start(spark, source_glob, schema, checkpoint, handle, files_per_batch)
+    query = start_stream(spark, source_glob, schema, checkpoint, handle, files_per_batch)
     query.awaitTermination()
     return read_table(spark, totals_path, TOTALS_COLUMNS)
 
@@ -200,6 +201,7 @@ __all__ = [
     "merge_newest",
     "newest_per_key",
     "read_table",
+    "start_stream",
     "state_totals",
     "stream_state_totals",
 ]
