@@ -277,15 +277,15 @@ class PairEncoder:
 
     def known(self, words: list[str], start: int = 0, end: int = 0) -> Fragment:
         """The fragment of remembered words in a row, from one offset to another."""
-        places = np.fromiter(map(self._place.__getitem__, words), np.int64, len(words))
-        n_a, n_b, n_groups, faithful = self._counts[places].sum(axis=0).tolist()
+        places = list(map(self._place.__getitem__, words))
+        once, times = np.unique(np.array(places, np.int64), return_counts=True)
+        n_a, n_b, n_groups, faithful = (times @ self._counts[once]).tolist()
         if faithful < len(words):
             return UNFAITHFUL
-        once, times = np.unique(places, return_counts=True)
         starts, sizes = self._starts[once], self._starts[once + 1] - self._starts[once]
         inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         pairs, times = added(self._pairs[np.repeat(starts, sizes) + inside], np.repeat(times, sizes))
-        closed = Closed([self._texts[k] for k in places.tolist()], n_groups, pairs, times)
+        closed = Closed(list(map(self._texts.__getitem__, places)), n_groups, pairs, times)
         return Fragment(empty_run(start), closed, empty_run(end), n_a, n_b)
 
 

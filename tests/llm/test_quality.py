@@ -111,6 +111,9 @@ def test_shards_are_contiguous_and_balanced(make_documents, odd_texts):
     got = sorted(byte_balanced_shards(make_documents(rows), 8).collect())
     assert [(row.doc_id, row.size, row.text_crc32) for row in got] == [(i, len(texts[i]) + 1, zlib.crc32(texts[i])) for i in sorted(texts)]
     assert [row.shard for row in got] == sorted(row.shard for row in got)
+    # A cut falls between two documents, so a shard misses its share by less than the largest one.
+    sizes = [sum(row.size for row in got if row.shard == shard) for shard in range(8)]
+    assert max(abs(size - sum(sizes) / 8) for size in sizes) <= max(row.size for row in got)
     for shard in range(8):
         assert [row.slot for row in got if row.shard == shard] == list(range(sum(row.shard == shard for row in got)))
     assert byte_balanced_shards(make_documents([])).count() == 0

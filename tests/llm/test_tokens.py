@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import struct
 import zlib
 
@@ -55,6 +56,14 @@ def test_packed_sequences_hold_every_id_once(spark, make_documents, odd_texts, t
         assert [offset for offset, _ in sorted(own)] == ends[:-1] and ends[-1] <= 64
 
 
+def test_packing_needs_hardly_more_sequences_than_full_ones(make_documents, tokenizer):
+    draw = random.Random(2)
+    rows = [(k, " ".join("word" for _ in range(min(900, int(draw.expovariate(1 / 60)))))) for k in range(600)]
+    packed = pack_sequences(token_pieces(make_documents(rows), 512, tokenizer=tokenizer), 512).collect()
+    least = -(-sum(row.length for row in packed) // 512)
+    assert len({row.sequence_id for row in packed}) <= least * 1.02 + 1
+
+
 def test_no_documents_no_sequences(make_documents, tokenizer):
     assert pack_sequences(token_pieces(make_documents([]), tokenizer=tokenizer)).count() == 0
 
