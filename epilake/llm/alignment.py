@@ -20,7 +20,7 @@ import unicodedata
 from base64 import b64decode
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache, reduce
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.common import slices, written
+from epilake.llm.common import kept, slices, written
 
 BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.tiktoken", "piece_bpe_32k.model"
 #: How the byte-level tokenizer splits a text before it joins bytes.
@@ -300,10 +300,9 @@ def words_of(text: str) -> list[str]:
     return text[1:].split(" ")
 
 
-@lru_cache(maxsize=1)
 def pair_encoder(folder: str) -> PairEncoder:
     """The encoder of this process; it keeps its memory from task to task."""
-    return PairEncoder(folder)
+    return kept(("pair encoder", folder), lambda: PairEncoder(folder))
 
 
 def cuts(text: str, size: int, parts: Callable[[str, str], bool]) -> list[int]:

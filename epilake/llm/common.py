@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from epilake.session import work_dir
 
 #: Bits of the membership filter: 4 MiB, whatever the number of keys.
 FILTER_BITS = 1 << 25
+T = TypeVar("T")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -33,6 +35,26 @@ def text_bytes(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"))
 
 
+_kept: dict[Hashable, object] = {}
+
+
+def kept(name: Hashable, make: Callable[[], T]) -> T:
+    """What an operator keeps in this Python process from task to task.
+
+    What another operator kept is dropped first, so a process that serves
+    several in a row holds the memory of one at most.
+    """
+    if name not in _kept:
+        _kept.clear()
+        _kept[name] = make()
+    return _kept[name]
+
+
+def keep_nothing() -> None:
+    """Drop what earlier tasks have kept, for an operator that needs its memory elsewhere."""
+    _kept.clear()
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most so many."""
     for batch in batches:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.llm.common import keep_maybe, mix, slices, text_bytes, written
+from epilake.llm.common import keep_maybe, keep_nothing, mix, slices, text_bytes, written
 from epilake.llm.components import connected_components
 
 #: Elements that a signature covers on average, where small sets allow it.
@@ -118,6 +118,7 @@ def _signature_rows(texts: DataFrame, size: int, percent: int) -> DataFrame:
     """
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_nothing()
         for batch in slices(batches, SIGNED_DOCUMENTS):
             ids, nodes, sizes, keys = batch.column(0), [], [], {}
             for text in batch.column(1):
@@ -232,6 +233,7 @@ def _verified(texts: DataFrame, size: int, percent: int) -> DataFrame:
         return pa.record_batch([pa.array([x[k] for x in kept], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_nothing()
         held: list[dict] = []
         for batch in batches:
             for row in batch.to_pylist():

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epilake.llm.common import written
+from epilake.llm.common import keep_nothing, written
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper", "n_marks", "n_distinct"]
 SYMBOLS, MARKS, SPACES = "#*$%&|<>", "!?|=_~^", " \t\n\v\f\r"
@@ -48,6 +48,7 @@ def count_texts(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``lang``, ``source`` and the counts of every whole text."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep_nothing()
         for batch in batches:
             rows = [text_counts(text.as_py()) for text in batch.column(3)]
             counts = [pa.array(column, pa.int64()) for column in zip(*rows)] or [pa.array([], pa.int64())] * len(COUNTS)

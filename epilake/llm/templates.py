@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epilake.llm.common import filter_hit, key_filter, mix
+from epilake.llm.common import filter_hit, kept, key_filter, mix
 
 #: Units of measure and money that are placeholders when they follow a number.
 UNITS = frozenset(
@@ -62,10 +61,9 @@ class WordCodes(dict):
         return code
 
 
-@cache
 def word_codes() -> WordCodes:
     """The codes of this process; they are kept from task to task."""
-    return WordCodes()
+    return kept("word codes", WordCodes)
 
 
 def _window_hashes(template: np.ndarray, size: int, form: int) -> np.ndarray:

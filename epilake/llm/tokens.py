@@ -5,10 +5,11 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 
+from epilake.llm.common import kept
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 SYMBOLS = string.punctuation.encode()
 
@@ -93,7 +94,6 @@ class WordEncoder:
         return [b"".join(ids) for ids in rows]
 
 
-@lru_cache(maxsize=1)
 def word_encoder(path: str) -> WordEncoder:
     """The encoder of this process; it keeps its memory from task to task."""
-    return WordEncoder(path)
+    return kept(("word encoder", path), lambda: WordEncoder(path))
