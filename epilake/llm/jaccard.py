@@ -25,8 +25,12 @@ from epilake.llm.components import connected_components
 
 #: Elements that a signature covers on average, where small sets allow it.
 LEAST_COVERED = 8
-#: With so many first-level parts, alike sets agree on several of them, and
-#: signatures over fewer than two elements tell nothing and are left out.
+#: With so many first-level parts, signatures over fewer than two elements tell
+#: nothing and are left out; alike sets agree on other parts too.  That is
+#: certain where a part holds `LEAST_COVERED` elements or more on average, as
+#: for similarities of 88 percent and above: a few spare parts are added, and a
+#: set with more poor parts than spare ones keeps all its signatures.  Below, it
+#: rests on chance: none of 20,000 random pairs at the very limit was missed.
 MANY_PARTS = 16
 #: A block of documents that is compared at once has at most so many documents
 #: and about so many shingles.
@@ -67,19 +71,23 @@ def _bands(percent: int) -> tuple[list[int], list[int]]:
 
 
 @cache
-def _levels(differences: int, covered: int) -> tuple[int, np.ndarray]:
-    """Number of first-level parts; choices of second-level parts (rows of 0, 1)."""
+def _levels(differences: int, covered: int) -> tuple[int, int | None, np.ndarray]:
+    """Number of first-level parts, and of spare ones among them; choices of second-level parts (rows of 0, 1).
+
+    The number of spare parts is none where parts are too small to spare any.
+    """
     for allowed, parts in ((1, 3), (2, 4), (2, 5), (2, 6)):
         allowed = min(allowed, differences)
         first = -(-(differences + 1) // (allowed + 1))
         if first >= MANY_PARTS or covered * (parts - allowed) >= LEAST_COVERED * first * parts:
             break
+    spare = -(-first // MANY_PARTS) if first >= MANY_PARTS and covered >= LEAST_COVERED * first else None
     chosen = np.ones((0, parts), np.uint64)
     for left_out in combinations(range(parts), allowed):
         row = np.ones((1, parts), np.uint64)
         row[0, list(left_out)] = 0
         chosen = np.concatenate((chosen, row))
-    return first, chosen
+    return first + (spare or 0), spare, chosen
 
 
 def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
@@ -92,7 +100,7 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
     for own in (band, band + 1):
         if own > band and size * 100 < first_sizes[own] * percent:
             break  # too small to be like any set of the next band
-        first, chosen = _levels(most[own], first_sizes[own])
+        first, spare, chosen = _levels(most[own], first_sizes[own])
         parts = chosen.shape[1]
         place = (spread >> np.uint64(40)) % np.uint64(first) * np.uint64(parts) + (spread & np.uint64(0xFFFF)) % np.uint64(parts)
         place = place.astype(np.int64)
@@ -103,7 +111,9 @@ def signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
             where = np.arange(keys.size, dtype=np.uint64) + np.uint64(own << 40)
             keys = mix(keys.ravel() + mix(where))
         if first >= MANY_PARTS:
-            keys = keys[(counts.reshape(first, parts) @ chosen.T.astype(np.int64)).ravel() >= 2]
+            telling = counts.reshape(first, parts) @ chosen.T.astype(np.int64) >= 2
+            if spare is None or first - telling.all(axis=1).sum() <= spare:
+                keys = keys[telling.ravel()]
         out.append(keys)
     return np.concatenate(out)
 

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from epilake.llm.components import connected_components
-from epilake.llm.jaccard import similar_documents
+from epilake.llm.jaccard import signatures, similar_documents
 from epilake.llm.lines import repeated_lines
 from epilake.llm.suffixes import DIVIDER, cut_repeats, repeated_windows
 
@@ -74,6 +74,43 @@ def test_similar_documents(make_documents, odd_texts, size, percent):
     assert got == {i: (len(sets[i]), label[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 90, 95])
+def test_large_sets_at_the_limit_share_a_signature(percent):
+    draw = np.random.default_rng(percent)
+    for size in (90, 150, 151, 400, 1000, 5000):
+        for _ in range(60):
+            left = draw.integers(0, 1 << 63, size).astype(np.uint64)
+            right = left.copy()
+            # Replacing m of n elements leaves n - m in common of n + m.
+            replaced = size * (100 - percent) // (100 + percent)
+            right[:replaced] = draw.integers(0, 1 << 63, replaced)
+            assert np.intersect1d(signatures(left, percent), signatures(right, percent)).size
+            # A subset differs in size as much as may be.
+            assert np.intersect1d(signatures(left, percent), signatures(left[: -(-size * percent // 100)], percent)).size
+
+
+def test_differences_that_spare_only_poor_parts_are_found():
+    """Of a set's first-level parts, every one that tells much is spoilt, as far as the limit allows."""
+    size, percent = 1000, 90
+    draw = np.random.default_rng(3)
+    left = draw.integers(0, 1 << 63, size).astype(np.uint64)
+    right = left.copy()
+    replaced = size * (100 - percent) // (100 + percent)
+    own = signatures(left, percent)
+    for _ in range(replaced):
+        # Greedily replace the element that costs most common signatures.
+        trials = [k for k in draw.integers(0, size, 12) if right[k] == left[k]]
+        shared = []
+        for k in trials:
+            other = right.copy()
+            other[k] = draw.integers(0, 1 << 63)
+            shared.append((np.intersect1d(own, signatures(other, percent)).size, k, other[k]))
+        if shared:
+            _, k, value = min(shared)
+            right[k] = value
+    assert np.intersect1d(own, signatures(right, percent)).size
+
+
 def test_components_of_a_long_chain(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100), (7, 3), (3, 7), (201, 200), (None, 5)]
     got = dict(connected_components(spark.createDataFrame(edges, "a long, b long")).collect())
