@@ -29,6 +29,8 @@ NUMBER = re.compile(r"[$€£]?[+-]?\d+(?:[.,:/]\d+)*%?")
 WINDOWS = "window long, id long, form int, position int, slots array<long>"
 #: A window needs so many words that are not placeholders to count as evidence.
 LEAST_LITERAL = 3
+#: Forms from here on are word for word; what they exceed it by is the length of their windows.
+VERBATIM = 2
 
 # A word is kept as one integer: 60 bits of hash, two of kind, one that says
 # whether a sentence ends here.
@@ -78,11 +80,13 @@ def _window_hashes(template: np.ndarray, size: int, form: int) -> np.ndarray:
     return mix(hashes).view(np.int64)
 
 
-def template_windows(text: bytes, codes: WordCodes, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def template_windows(text: bytes, codes: WordCodes, size: int, verbatim: list[int] | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Form, hash of each window, whether it counts as evidence, slot flags, slot values.
 
     A capital at the start of a sentence may or may not be that of a name, so
     there are two forms: such words are plain in form 0, and names in form 1.
+    Windows of the lengths in ``verbatim`` follow, without slots.  If none are
+    given, a text without a window that counts has those of its own length.
     """
     words = text.split()
     code = np.fromiter(map(codes.__getitem__, words), np.uint64, len(words))
@@ -94,13 +98,23 @@ def template_windows(text: bytes, codes: WordCodes, size: int) -> Iterator[tuple
     kind, value = code & _KIND, code & _HASH
     after_number = np.concatenate(([False], kind[:-1] == _NUMBER)) if len(kind) else kind != 0
     measure, capital = (kind == _NUMBER) | ((kind == _UNIT) & after_number), kind == _CAPITAL
+    telling = False
     for form, names in enumerate((capital & ~starts, capital)):
         slot = measure | names
         hashes = _window_hashes(np.where(slot, kind, value), size, form)
         literal = np.zeros(len(hashes), np.int64)
         for k in range(size):
             literal += ~slot[k : k + len(hashes)]
-        yield form, hashes, literal >= min(LEAST_LITERAL, size), slot, value.view(np.int64)
+        counts = literal >= min(LEAST_LITERAL, size)
+        telling |= bool(counts.any())
+        yield form, hashes, counts, slot, value.view(np.int64)
+    if verbatim is None:
+        verbatim = [] if telling or not len(value) else [min(size, len(value))]
+    for length in verbatim:
+        hashes = _window_hashes(value, length, VERBATIM + length)
+        # One or two words are no evidence, unless the text has no others.
+        counts = np.full(len(hashes), length >= min(LEAST_LITERAL, size) or length == len(value))
+        yield VERBATIM + length, hashes, counts, np.zeros(len(value), bool), value.view(np.int64)
 
 
 def _texts(frame: DataFrame, key: str) -> DataFrame:
@@ -108,7 +122,7 @@ def _texts(frame: DataFrame, key: str) -> DataFrame:
     return held.select(F.col(key).cast("long").alias("id"), F.col("text").cast("binary").alias("text"))
 
 
-def _windows(texts: DataFrame, size: int, known: np.ndarray | None = None) -> DataFrame:
+def _windows(texts: DataFrame, size: int, known: np.ndarray | None = None, verbatim: list[int] | None = None) -> DataFrame:
     """Window rows of texts (``id``, ``text`` as bytes), if given only those in a filter."""
     bitmap = texts.sparkSession.sparkContext.broadcast(known)
 
@@ -117,7 +131,7 @@ def _windows(texts: DataFrame, size: int, known: np.ndarray | None = None) -> Da
         for batch in batches:
             rows: list[tuple] = []
             for own, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                for form, hashes, counts, slot, value in template_windows(text.as_py(), codes, size):
+                for form, hashes, counts, slot, value in template_windows(text.as_py(), codes, size, verbatim):
                     if bitmap.value is not None:
                         counts &= filter_hit(hashes, bitmap.value)
                     for at in np.flatnonzero(counts):
@@ -140,15 +154,21 @@ def find_benchmark_leaks(documents: DataFrame, benchmark: DataFrame, window: int
     that start a sentence are first taken as they are, then as names; one of
     the two has to reach the share.
 
+    Items without a telling window, because they have fewer than ``window``
+    words or hardly any but values, are looked for word for word.  Of these,
+    items of one or two words match only documents that hold nothing else.
+
     Result per document and item: ``doc_id``, ``item_id``, ``n_windows``,
     ``n_matched`` and ``same_values`` (false if values were swapped).  Null and
-    empty texts, and items with fewer than ``window`` words, match nothing.
+    empty texts match nothing.
     Equal items are each reported; rows without an id are left out.
     """
     items = _windows(_texts(benchmark, "item_id"), window).select(
         "window", "form", F.col("id").alias("item_id"), F.col("position").alias("item_position"), F.col("slots").alias("item_slots")
     )
-    found = _windows(_texts(documents, "doc_id"), window, key_filter(items, "window")).drop("form")
+    # There are no more lengths than a window has words.
+    verbatim = [row["form"] - VERBATIM for row in items.where(F.col("form") > VERBATIM).select("form").distinct().collect()]
+    found = _windows(_texts(documents, "doc_id"), window, key_filter(items, "window"), verbatim).drop("form")
     paired = found.join(items, "window").withColumn("pairs", F.arrays_zip("item_slots", "slots"))
     lined_up = paired.groupBy(F.col("id").alias("doc_id"), "item_id", "form", (F.col("position") - F.col("item_position")).alias("shift")).agg(
         F.collect_set("item_position").alias("positions"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")

@@ -75,7 +75,7 @@ def test_leaks_with_swapped_values_are_found(spark, make_documents):
         (4, filler * 50), (5, None), (6, ""), (7, "A farmer named Alice has 12 cows."), (8, "Too short"),
     ]
     found = find_benchmark_leaks(make_documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {(row.doc_id, row.item_id, row.same_values) for row in found} == {(1, 1, True), (2, 1, False)}
+    assert {(row.doc_id, row.item_id, row.same_values) for row in found} == {(1, 1, True), (2, 1, False), (8, 3, True)}
 
 
 def test_leaks_with_names_that_start_sentences_are_found(spark, make_documents):
@@ -87,6 +87,17 @@ def test_leaks_with_names_that_start_sentences_are_found(spark, make_documents):
     assert {(row.doc_id, row.same_values) for row in found} == {(1, True), (2, False)}
 
 
+def test_short_items_and_items_of_values_are_found_word_for_word(spark, make_documents):
+    # Invented questions.
+    items = [(1, "Who wrote Hamlet?"), (2, "12 * 7 + 30 - 5 / 2 = 9"), (3, "Yes."), (4, "Who is Ada Byron?"), (5, "...")]
+    rows = [
+        (1, "It rained. Who wrote Hamlet? It rained."), (2, "Who wrote Faust? Yes. It rained."), (3, "So 12 * 7 + 30 - 5 / 2 = 9 it is"),
+        (4, "So 13 * 7 + 31 - 5 / 2 = 9 it is"), (5, "yes"), (6, "who is Ada Byron"), (7, "Who is Ada Lovelace?"), (8, "..."), (9, None),
+    ]
+    found = find_benchmark_leaks(make_documents(rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(row.doc_id, row.item_id, row.same_values) for row in found} == {(1, 1, True), (3, 2, True), (5, 3, True), (6, 4, True)}
+
+
 def test_page_text(spark):
     # An invented page with unclosed tags.
     page = """<!DOCTYPE html><html><head><title>No</title><script>var a = "<p>no</p>";</script></head><body>
