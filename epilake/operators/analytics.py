@@ -393,6 +393,44 @@ def forecast_vs_actual(predictions: DataFrame, revisions: DataFrame) -> DataFram
     )
 
 
+def forecast_comparison(
+    predictions: DataFrame, revisions: DataFrame, lead_days: int = 5, growth_days: int = 14
+) -> DataFrame:
+    """How far published death forecasts and the county's own trend miss, per county.
+
+    The trend of a day starts from the last total known ``lead_days`` days
+    before, and goes on growing as it did on average over the ``growth_days``
+    days up to then.  Only days with a forecast, a trend and a reported total
+    count, so both are scored on the same days.
+
+    Result: ``countyfips``, ``days``, the mean absolute errors
+    ``published_error`` and ``trend_error``, and ``published_closer``, the
+    number of days on which the published forecast missed by less.
+    """
+    county = Window.partitionBy("state", "county").orderBy(F.unix_date("date"))
+
+    def known(days_ago: int) -> Column:
+        return F.last("deaths", ignorenulls=True).over(county.rangeBetween(Window.unboundedPreceding, -days_ago))
+
+    last, before = known(lead_days), F.coalesce(known(lead_days + growth_days), F.lit(0))
+    trend = last + F.greatest(last - before, F.lit(0)) * lead_days / growth_days
+    reported = revisions.where("fips is not null and date is not null").select(
+        F.col("fips").alias("countyfips"), F.col("date").alias("predicted_date"), "deaths", trend.alias("trend")
+    )
+    published = predictions.select("countyfips", "predicted_date", "predicted_deaths").distinct()
+    misses = published.join(reported, ["countyfips", "predicted_date"]).select(
+        "countyfips",
+        F.abs(F.col("predicted_deaths") - F.col("deaths")).alias("published"),
+        F.abs(F.col("trend") - F.col("deaths")).alias("own"),
+    )
+    return misses.where("published is not null and own is not null").groupBy("countyfips").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("published").alias("published_error"),
+        F.avg("own").alias("trend_error"),
+        F.count_if(F.col("published") < F.col("own")).alias("published_closer"),
+    )
+
+
 def poverty_band(pct: Column) -> Column:
     """'low' below 10, 'mid' from 10 to below 20, 'high' from 20."""
     return F.when(pct < 10, "low").when(pct < 20, "mid").when(pct >= 20, "high")
@@ -677,6 +715,7 @@ __all__ = [
     "education_band",
     "education_band_rates",
     "enrich_facts",
+    "forecast_comparison",
     "forecast_vs_actual",
     "hospital_load_weekly",
     "late_arrivals",

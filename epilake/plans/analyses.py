@@ -151,6 +151,12 @@ def forecast_vs_actual(spark: SparkSession, feed_dir: str) -> DataFrame:
     return A.forecast_vs_actual(predictions, revisions)
 
 
+def forecast_model_comparison(spark: SparkSession, feed_dir: str) -> DataFrame:
+    """Errors of the published death forecasts beside those of each county's own trend."""
+    predictions = D.load_predictions(read_feed(spark, feed_dir, "county_forecasts"))
+    return A.forecast_comparison(predictions, _revisions(spark, feed_dir))
+
+
 def poverty_band_case_rates(spark: SparkSession, feed_dir: str) -> DataFrame:
     """Latest case rates of counties grouped by their poverty rate."""
     poverty = D.load_poverty(read_feed(spark, feed_dir, "poverty_estimates"))
@@ -390,6 +396,24 @@ LEFT JOIN {_REV} r ON r.fips = f.countyfips AND r.date = f.predicted_date
 WHERE f.countyfips IS NOT NULL AND f.predicted_date IS NOT NULL
 """
 
+# SQL (DuckDB dialect) stating the errors of published forecasts and of the counties' own trends.
+FORECAST_MODEL_COMPARISON_SQL = f"""
+WITH known AS (
+  SELECT fips, date, deaths,
+         last_value(deaths IGNORE NULLS) OVER (PARTITION BY state, county ORDER BY date
+           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 5 DAYS PRECEDING) AS last,
+         coalesce(last_value(deaths IGNORE NULLS) OVER (PARTITION BY state, county ORDER BY date
+           RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 19 DAYS PRECEDING), 0) AS before
+  FROM {_REV} WHERE date IS NOT NULL),
+miss AS (
+  SELECT f.countyfips, abs(f.error) AS published,
+         abs(k.last + greatest(k.last - k.before, 0) * 5 / 14.0::DOUBLE - k.deaths) AS own
+  FROM ({FORECAST_VS_ACTUAL_SQL}) f JOIN known k ON k.fips = f.countyfips AND k.date = f.predicted_date)
+SELECT countyfips, count(*) AS days, avg(published) AS published_error, avg(own) AS trend_error,
+       count(*) FILTER (published < own) AS published_closer
+FROM miss WHERE published IS NOT NULL AND own IS NOT NULL GROUP BY countyfips
+"""
+
 # SQL (DuckDB dialect) stating the rows of latest case rates by poverty band.
 POVERTY_BAND_CASE_RATES_SQL = f"""
 SELECT band, count(*) AS counties, CAST(sum(population) AS BIGINT) AS population, CAST(sum(cases) AS BIGINT) AS cases,

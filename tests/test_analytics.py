@@ -148,3 +148,14 @@ def test_daily_counts_need_no_differencing(spark):
     df = spark.createDataFrame([(_day(i), "S", "C", v) for i, v in enumerate([3, 5, None])], "date date, state string, county string, cases bigint")
     out = A.daily_increase(df, measures={"cases": "new_cases"}, cumulative=False).orderBy("date")
     assert [r["new_cases"] for r in out.collect()] == [3, 5, None]
+
+
+def test_forecasts_and_trends_are_scored_on_the_same_days(spark):
+    # An invented county that gains two deaths a day, with one day unreported.
+    days = [(_day(k), None if k == 25 else 2 * k) for k in range(30)]
+    revisions = spark.createDataFrame([("S", "C", "01001", day, deaths) for day, deaths in days], "state string, county string, fips string, date date, deaths long")
+    published = [("01001", days[k][0], float(2 * k + miss)) for k, miss in ((2, 9), (24, 3), (25, 0), (28, -1))] + [("01003", days[24][0], 5.0), ("01001", None, 1.0)]
+    predictions = spark.createDataFrame(published, "countyfips string, predicted_date date, predicted_deaths double")
+    (row,) = A.forecast_comparison(predictions, revisions).collect()
+    # Day 2 has no total from five days before; on days 24 and 28 the trend is right.
+    assert (row.countyfips, row.days, row.published_error, row.trend_error, row.published_closer) == ("01001", 2, 2.0, 0.0, 0)

@@ -13,6 +13,7 @@ CASES = [
     ("cases_latest_revision", analyses.cases_latest_revision, analyses.CASES_LATEST_REVISION_SQL),
     ("cases_upsert_corrections", ingest.cases_upsert_corrections, ingest.CASES_UPSERT_CORRECTIONS_SQL),
     ("cases_feed_validation", ingest.cases_feed_validation, ingest.CASES_FEED_VALIDATION_SQL),
+    ("forecast_model_comparison", analyses.forecast_model_comparison, analyses.FORECAST_MODEL_COMPARISON_SQL),
     ("load_states", datasets.load_states, datasets.LOAD_STATES_SQL),
     ("load_cases", datasets.load_cases, datasets.LOAD_CASES_SQL),
     ("time_dimension", datasets.time_dimension, datasets.TIME_DIMENSION_SQL),
