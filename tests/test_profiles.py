@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from epilake.operators.profiles import profile_tables
 from epilake.plans.analyses import FEEDS, feeds_profile
@@ -36,3 +37,11 @@ def test_odd_values_and_empty_tables(spark):
     assert found["some", "flag"] == (5, 2, 2, 2, None, None, None, None)
     assert found["some", "at"] == (5, 3, 1, 2, None, None, "2021-01-02 03:04:05", "2021-01-02 03:04:05")
     assert found["none", "n"] == (0, 0, 0, 0, None, None, None, None)
+
+
+def test_rows_are_counted_without_sorting_them(spark, capsys):
+    table = spark.createDataFrame([("a", 1, 0.5), ("b", None, 0.5)], "name string, n long, share double")
+    profile_tables({"some": table}).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"HashAggregate\(keys=\[[^]]*value#", plan)
+    assert not re.search(r"SortAggregate\(key=\[[^]]*value#", plan)
