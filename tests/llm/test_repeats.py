@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from epilake.llm import suffixes
 from epilake.llm.components import connected_components
 from epilake.llm.jaccard import signatures, similar_documents
 from epilake.llm.lines import repeated_lines
@@ -146,6 +147,18 @@ def test_cut_repeats(make_documents, odd_texts):
     assert {row[0]: tuple(row[1:]) for row in cut_repeats(make_documents(rows), 60).collect()} == expected
 
 
+def test_text_dealt_to_several_blocks_does_not_repeat_itself(make_documents, monkeypatch):
+    """Texts share one short passage, too short to be cut, and repeat nothing else but one pair."""
+    monkeypatch.setattr(suffixes, "SHARD_BYTES", 2000)
+    draw = random.Random(5)
+    texts = ["".join(draw.choice("abcdefgh") for _ in range(50)) + "one passage that all of them hold, but not long enough" + "".join(draw.choice("abcdefgh") for _ in range(50)) for _ in range(60)]
+    texts[7] = texts[31][:130] + texts[7][130:]
+    counts = Counter(text[k : k + 60] for text in texts for k in range(len(text) - 59))
+    expected = {i: len({k + j for k in range(len(text) - 59) if counts[text[k : k + 60]] > 1 for j in range(60)}) for i, text in enumerate(texts)}
+    assert {i for i, removed in expected.items() if removed} == {7, 31}
+    assert {row.doc_id: row.n_removed for row in cut_repeats(make_documents(list(enumerate(texts))), 60).collect()} == expected
+
+
 def test_rows_that_share_an_id_or_have_none(make_documents):
     passage = "".join(chr(97 + k * k % 23) for k in range(90))
     rows = [(1, f"one {passage}"), (1, f"one {passage}"), (1, "short"), (None, passage), (2, "other text")]
